@@ -42,6 +42,12 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(bronze_rows(spark, data_dir))
 
 
+def shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows for queries that read silver several times: checkpointed once into the
+    session's checkpoint folder (lineage cut, survives executor loss) and read back."""
+    return silver_rows(spark, data_dir).checkpoint(eager=True)
+
+
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop rows with missing-value tokens as nulls, not priced."""
     return map_missing_tokens(read_ad_records(spark, data_dir))
@@ -147,7 +153,7 @@ def gold_ad_type_performance(spark, data_dir):
 
 
 def gold_executive_summary(spark, data_dir):
-    silver = silver_rows(spark, data_dir)
+    silver = shared_silver(spark, data_dir)
     return G.executive_summary(silver, G.platform_performance(silver))
 
 
@@ -156,7 +162,7 @@ def best_platform(spark, data_dir):
 
 
 def best_demographics(spark, data_dir):
-    silver = silver_rows(spark, data_dir)
+    silver = shared_silver(spark, data_dir)
     return G.best_demographics(
         G.segment_table(silver, "age_group_performance"),
         G.segment_table(silver, "gender_performance"),
@@ -181,7 +187,7 @@ def rank_platforms_by_roi(spark, data_dir):
 
 
 def gold_reconciliation(spark, data_dir):
-    return I.gold_reconciliation(silver_rows(spark, data_dir))
+    return I.gold_reconciliation(shared_silver(spark, data_dir))
 
 
 def kpi_anomalies(spark, data_dir):

@@ -37,4 +37,6 @@ def title_case(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     pieces = F.split(c, _RUN_START)
-    return F.when(c.isNotNull(), F.array_join(F.transform(pieces, _title_piece), ""))
+    general = F.array_join(F.transform(pieces, _title_piece), "")
+    # ASCII letters and spaces only: words are space-delimited, so the built-in initcap agrees and is cheaper.
+    return F.when(c.rlike("^[A-Za-z ]*$"), F.initcap(c)).when(c.isNotNull(), general)

@@ -1,15 +1,17 @@
 """Silver cleaning: keep-first de-duplication, validation, text standardisation and
 the audit, quarantine and per-drop quality reports built on them.
 
-Keep-first is an aggregation, not a window: each (user_id, ad_id) keeps the
-minimum of (export_file, line_no, row...) — a partial aggregate combines rows of a
-hot key on the map side, so one ad holding a third of all rows never lands in a
-single task.
+Keep-first never gathers a key's rows in one task.  The rows themselves go through
+``row_number() = 1`` over (user_id, ad_id) ordered by (export_file, line_no): Spark
+plans it with a group limit before and after the shuffle, so a hot key sends at
+most one row per map task, and unused columns are pruned below the window.  The
+reports only need each key's first position and validity, which a partial +
+final aggregate of a narrow struct gives, together with the key's row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import CAMPAIGN_KEY, ORDER_COLUMNS, VALIDATION_RULES
@@ -38,21 +40,28 @@ def first_failed_rule(rules=VALIDATION_RULES) -> Column:
     return expr
 
 
-def first_rows(bronze: DataFrame) -> DataFrame:
-    """One row per (user_id, ad_id) — null matching null — holding the key's first bronze row
-    by (export_file, line_no) and ``_key_rows``, the number of bronze rows of the key."""
-    rest = [c for c in bronze.columns if c not in CAMPAIGN_KEY and c not in ORDER_COLUMNS]
+# Columns the validation rules read.
+RULE_COLUMNS = ("age", "impressions", "clicks", "amount_spent")
+
+
+def first_rows(bronze: DataFrame, columns=RULE_COLUMNS) -> DataFrame:
+    """One row per (user_id, ad_id) — null matching null — with the key's first position
+    (export_file, line_no), the given ``columns`` of that first row, and ``_key_rows``,
+    the number of bronze rows of the key."""
+    rest = [c for c in columns if c not in CAMPAIGN_KEY and c not in ORDER_COLUMNS]
     grouped = bronze.groupBy(*CAMPAIGN_KEY).agg(
         F.min(F.struct(*ORDER_COLUMNS, *rest)).alias("_first"),
         F.count(F.lit(1)).alias("_key_rows"),
     )
-    cols = [F.col(c) if c in CAMPAIGN_KEY else F.col(f"_first.{c}").alias(c) for c in bronze.columns]
-    return grouped.select(*cols, "_key_rows")
+    cols = [F.col(f"_first.{c}").alias(c) for c in (*ORDER_COLUMNS, *rest)]
+    return grouped.select(*CAMPAIGN_KEY, *cols, "_key_rows")
 
 
 def dedup_keep_first(bronze: DataFrame) -> DataFrame:
-    """The first bronze row of every (user_id, ad_id) pair, validity ignored."""
-    return first_rows(bronze).select(*bronze.columns)
+    """The first bronze row of every (user_id, ad_id) pair by (export_file, line_no), validity
+    ignored.  Identical copies tie; any one of them is the same row."""
+    first = Window.partitionBy(*CAMPAIGN_KEY).orderBy(*ORDER_COLUMNS)
+    return bronze.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def filter_valid_rows(deduped: DataFrame) -> DataFrame:

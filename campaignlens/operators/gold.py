@@ -7,7 +7,7 @@ left out, then a partial + final hash aggregate.  Sums and means are exact
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import SUMMARY_METRICS, WEEKDAYS
@@ -120,9 +120,11 @@ def segment_table(silver: DataFrame, table: str) -> DataFrame:
 def with_budget_advice(platforms: DataFrame) -> DataFrame:
     """Add the recommendation and each platform's share of the summed rounded average ROI (1 dp).
 
-    The total is a scalar subquery over the platform rows, not a window over one partition.
+    The total is a window over the aggregated platform rows (one row per platform
+    spelling), so only those rows meet in one task; the total is summed in exact cents.
     """
-    total_cents = platforms.select(F.sum(F.rint(F.col("avg_roi") * 100.0).cast("long"))).scalar()
+    everything = Window.partitionBy()
+    total_cents = F.sum(F.rint(F.col("avg_roi") * 100.0).cast("long")).over(everything)
     total = total_cents / 100.0
     share = F.when((total_cents != 0) & F.col("avg_roi").isNotNull(), r1(F.col("avg_roi") / total * 100.0))
     return platforms.withColumns(
@@ -192,9 +194,13 @@ def executive_summary(silver: DataFrame, platforms: DataFrame) -> DataFrame:
         sum_int("conversion").alias("conversions"),
         mean2("cost_per_conversion").alias("cpa"),
     )
-    best = best_platform(platforms)
-    best_name = best.select("ad_platform").scalar()
-    best_advice = best.select("budget_recommendation").scalar()
+    # One totals row and at most one best-platform row, merged into one row without a join.
+    best = best_platform(platforms).select(
+        F.col("ad_platform").alias("best_name"), F.col("budget_recommendation").alias("best_advice")
+    )
+    merged = totals.unionByName(best, allowMissingColumns=True)
+    totals = merged.agg(*[F.max(c).alias(c) for c in merged.columns])
+    best_name, best_advice = F.col("best_name"), F.col("best_advice")
     values = [
         F.col("rows").cast("string"),
         money(F.col("spend")),

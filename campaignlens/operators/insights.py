@@ -255,25 +255,36 @@ _RECONCILED = [(table, SEGMENT_TABLES[table][0]) for table in SEGMENT_TABLES]
 
 
 def gold_reconciliation(silver: DataFrame, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Check per segment table that its campaigns plus the null-key campaigns equal all campaigns."""
+    """Check per segment table that its campaigns plus the null-key campaigns equal all campaigns.
+
+    Segment counts and campaign sums come from the gold tables themselves; the
+    null-key and overall campaign counts from one aggregate over silver.  The
+    nine one-row results are merged by a union, never a join.
+    """
     counted = silver.where(F.col("user_id").isNotNull())
-    all_campaigns = counted.select(F.count(F.lit(1))).scalar()
-    parts = []
+    totals = counted.agg(
+        F.count(F.lit(1)).alias("all_campaigns"),
+        *[F.count_if(F.col(key).isNull()).alias(f"null_{key}") for _, key in _RECONCILED],
+    )
+    stacked = totals.selectExpr(
+        f"stack({len(_RECONCILED)}, "
+        + ", ".join(f"'{table}', null_{key}" for table, key in _RECONCILED)
+        + ") as (table_name, null_key_campaigns)",
+        "all_campaigns",
+    )
+    parts = None
     for table, key in _RECONCILED:
         gold = tables[table] if tables else segment_table(silver, table)
         measure = SEGMENT_TABLES[table][1][0]
-        null_keys = counted.where(F.col(key).isNull()).select(F.count(F.lit(1))).scalar()
-        parts.append(
-            gold.agg(
-                F.lit(table).alias("table_name"),
-                F.lit(key).alias("key_column"),
-                F.count(F.lit(1)).alias("segments"),
-                F.coalesce(F.sum(measure), F.lit(0)).cast("long").alias("campaigns_in_segments"),
-            ).select("*", null_keys.alias("null_key_campaigns"), all_campaigns.alias("all_campaigns"))
+        one = gold.agg(
+            F.lit(table).alias("table_name"),
+            F.lit(key).alias("key_column"),
+            F.count(F.lit(1)).alias("segments"),
+            F.coalesce(F.sum(measure), F.lit(0)).cast("long").alias("campaigns_in_segments"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
-        "balanced", (F.col("campaigns_in_segments") + F.col("null_key_campaigns")) == F.col("all_campaigns")
+        parts = one if parts is None else parts.unionByName(one)
+    out = parts.join(stacked, "table_name")
+    return out.select(
+        "table_name", "key_column", "segments", "campaigns_in_segments", "null_key_campaigns", "all_campaigns",
+        ((F.col("campaigns_in_segments") + F.col("null_key_campaigns")) == F.col("all_campaigns")).alias("balanced"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from campaignlens.config import LABEL_COLUMNS, KPI_COLUMNS
-from campaignlens.operators.cleaning import filter_valid_rows, first_rows, normalize_columns
+from campaignlens.operators.cleaning import dedup_keep_first, filter_valid_rows, normalize_columns
 from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.operators.bronze import BRONZE_COLUMNS
 
@@ -13,7 +13,7 @@ SILVER_COLUMNS = BRONZE_COLUMNS + KPI_COLUMNS + LABEL_COLUMNS
 
 
 def silver_from_firsts(firsts: DataFrame) -> DataFrame:
-    """Keep-first rows → silver: validate, standardise text, add KPIs and labels."""
+    """Keep-first bronze rows → silver: validate, standardise text, add KPIs and labels."""
     valid = filter_valid_rows(firsts)
     return add_labels(add_kpis(normalize_columns(valid))).select(*SILVER_COLUMNS)
 
@@ -21,4 +21,4 @@ def silver_from_firsts(firsts: DataFrame) -> DataFrame:
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Bronze → silver in the business order: keep first per (user_id, ad_id), then validate,
     then standardise text, then KPIs and labels.  Pricing is not redone after title-casing."""
-    return silver_from_firsts(first_rows(bronze))
+    return silver_from_firsts(dedup_keep_first(bronze))

@@ -16,7 +16,7 @@ from campaignlens.config import BRONZE_NAME, GOLD_TABLES, SILVER_NAME
 from campaignlens.functions import sum2, sum_int
 from campaignlens.operators import gold as G
 from campaignlens.operators.bronze import to_bronze
-from campaignlens.operators.cleaning import first_rows, is_valid, rejected_rows
+from campaignlens.operators.cleaning import dedup_keep_first, is_valid, rejected_rows
 from campaignlens.operators.insights import rank_platforms_by_roi, silver_summary
 from campaignlens.operators.silver import silver_from_firsts
 from campaignlens.plans import storage as S
@@ -55,15 +55,12 @@ def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str
     """Read the newest complete bronze snapshot, clean it and land ``silver/clean_campaigns_<stamp>``
     plus the quarantined rows beside it (``silver/rejected_campaigns_<stamp>``)."""
     bronze_path, bronze = read_latest(spark, root, "bronze", BRONZE_NAME, fmt)
-    audit = Observation("cleaning_audit")
-    firsts = first_rows(bronze).observe(
-        audit,
-        F.coalesce(F.sum("_key_rows"), F.lit(0)).cast("long").alias("rows_in"),
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(is_valid()).alias("rows_remaining"),
+    received, kept = Observation("rows_in"), Observation("cleaning_audit")
+    firsts = dedup_keep_first(bronze.observe(received, F.count(F.lit(1)).alias("rows_in"))).observe(
+        kept, F.count(F.lit(1)).alias("pairs"), F.count_if(is_valid()).alias("rows_remaining")
     )
     path = S.write_snapshot(silver_from_firsts(firsts), root, "silver", SILVER_NAME, stamp, fmt)
-    m = dict(audit.get)
+    m = {**received.get, **kept.get}
     metrics = {
         "rows_in": m["rows_in"],
         "duplicate_rows": m["rows_in"] - m["pairs"],

@@ -45,9 +45,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan whose files split into fewer partitions than the cluster has cores.
+
+    A large drop set splits into many partitions and is returned as is; a few big
+    row groups would otherwise leave all pre-shuffle work to a handful of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_ad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows of the raw export drops, exactly as stored."""
-    return spark.read.schema(AD_RECORDS_SCHEMA).parquet(table_path(data_dir, "ad_records"))
+    return spread(spark.read.schema(AD_RECORDS_SCHEMA).parquet(table_path(data_dir, "ad_records")))
 
 
 def read_platform_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +74,7 @@ def read_object_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of partner CSV drops, as received."""
-    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, "export_lines"))
+    return spread(spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, "export_lines")))
 
 
 def map_missing_tokens(df: DataFrame, columns=TEXT_AD_COLUMNS) -> DataFrame:
