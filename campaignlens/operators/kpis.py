@@ -26,7 +26,8 @@ def add_kpis(df: DataFrame, weights=QUALITY_WEIGHTS) -> DataFrame:
     w_ctr, w_conv, w_eng = weights
     df = df.withColumns(
         {
-            "ctr": r2(clicks.cast("double") / impressions.cast("double") * 100.0),
+            # Validation guarantees impressions > 0; try_divide keeps unvalidated rows from failing the job.
+            "ctr": r2(F.try_divide(clicks.cast("double"), impressions.cast("double")) * 100.0),
             "conversion_rate": r2(conversion.cast("double") / nz(clicks).cast("double") * 100.0),
             "cost_per_click": r2(spent / nz(clicks).cast("double")),
             "cost_per_conversion": r2(spent / nz(conversion).cast("double")),
