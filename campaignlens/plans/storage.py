@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 _STAMP_RE = re.compile(r"^(?P<name>.+)_(?P<stamp>\d{8}_\d{6})$")
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# Quote with doubled quotes, keep surrounding spaces (Spark trims them by default), allow line breaks.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def run_stamp(now: datetime | None = None) -> str:
