@@ -15,11 +15,16 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order of the rows."""
+    """Add ``name`` = 1..n following ``order``, which must be a total order of the rows.
+
+    The input is checkpointed first: range partitioning samples it, and the offsets
+    and the numbering read it again, so it is computed once.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
@@ -36,7 +41,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    return df.checkpoint(eager=True).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
 
 
 def _offsets(per_partition: DataFrame, value: str) -> DataFrame:

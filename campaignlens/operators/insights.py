@@ -108,12 +108,14 @@ def segment_grouping_sets(silver: DataFrame) -> DataFrame:
 
 
 def ad_level_performance(silver: DataFrame) -> DataFrame:
-    """Per ad across all its users and platforms.  Distinct users per ad are counted by first
-    de-duplicating (ad, user) pairs in a map-side-combined aggregate, so the hottest ad is
-    spread over many tasks instead of one set in one task."""
+    """Per ad across all its users and platforms, in one pass.  Spark plans the distinct
+    counts as an aggregate keyed by (ad, distinct value) before the one keyed by ad, so
+    the hottest ad is spread over many tasks instead of one set in one task."""
     rows = silver.where(F.col("ad_id").isNotNull())
-    totals = rows.groupBy("ad_id").agg(
+    return rows.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("campaigns"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("ad_platform").alias("platforms"),
         sum_int("impressions").alias("total_impressions"),
         sum_int("clicks").alias("total_clicks"),
         sum_int("conversion").alias("total_conversions"),
@@ -122,51 +124,19 @@ def ad_level_performance(silver: DataFrame) -> DataFrame:
         sum2("profit").alias("total_profit"),
         mean2("roi_percentage").alias("avg_roi"),
     )
-    users = distinct_count(rows, "ad_id", "user_id", "users")
-    platforms = distinct_count(rows, "ad_id", "ad_platform", "platforms")
-    return totals.join(users, "ad_id", "left").join(platforms, "ad_id", "left").select(
-        "ad_id",
-        "campaigns",
-        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
-        F.coalesce("platforms", F.lit(0)).cast("long").alias("platforms"),
-        "total_impressions",
-        "total_clicks",
-        "total_conversions",
-        "total_spend",
-        "total_revenue",
-        "total_profit",
-        "avg_roi",
-    )
-
-
-def distinct_count(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Exact distinct non-null ``value`` count per ``key`` as two aggregates: (key, value) pairs
-    first, then a count per key.  Both combine on the map side, so a skewed key stays spread."""
-    pairs = rows.where(F.col(value).isNotNull()).select(key, value).distinct()
-    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
 def user_level_summary(silver: DataFrame) -> DataFrame:
     rows = silver.where(F.col("user_id").isNotNull())
-    totals = rows.groupBy("user_id").agg(
+    return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ads"),
+        F.count_distinct("ad_platform").alias("platforms"),
         sum_int("clicks").alias("total_clicks"),
         sum_int("conversion").alias("total_conversions"),
         sum2("amount_spent").alias("total_spend"),
         sum2("conversion_value").alias("total_revenue"),
         sum2("profit").alias("total_profit"),
     )
-    platforms = distinct_count(rows, "user_id", "ad_platform", "platforms")
-    return totals.join(platforms, "user_id", "left").select(
-        "user_id",
-        "ads",
-        F.coalesce("platforms", F.lit(0)).cast("long").alias("platforms"),
-        "total_clicks",
-        "total_conversions",
-        "total_spend",
-        "total_revenue",
-        "total_profit",
-    )
 
 
 def top_users_by_conversions(users: DataFrame, k: int = 100) -> DataFrame:
@@ -195,15 +165,10 @@ def top_ads_per_platform(silver: DataFrame, k: int = 10) -> DataFrame:
 
 
 def user_reach_by_platform(silver: DataFrame) -> DataFrame:
-    rows = silver.where(F.col("ad_platform").isNotNull())
-    totals = rows.groupBy("ad_platform").agg(F.count(F.lit(1)).alias("rows"))
-    users = distinct_count(rows, "ad_platform", "user_id", "users")
-    ads = distinct_count(rows, "ad_platform", "ad_id", "ads")
-    return totals.join(users, "ad_platform", "left").join(ads, "ad_platform", "left").select(
-        "ad_platform",
-        "rows",
-        F.coalesce("users", F.lit(0)).cast("long").alias("users"),
-        F.coalesce("ads", F.lit(0)).cast("long").alias("ads"),
+    return silver.where(F.col("ad_platform").isNotNull()).groupBy("ad_platform").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("ad_id").alias("ads"),
     )
 
 

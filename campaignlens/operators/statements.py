@@ -503,3 +503,218 @@ STATEMENTS = {
     "ingest_raw_to_bronze": INGEST_RAW_TO_BRONZE_SQL,
     "write_layer_snapshot": INGEST_RAW_TO_BRONZE_SQL,
 }
+
+
+# Raw-drop profiles and quality ---------------------------------------------------------------
+
+RAW_CTE = "WITH raw AS (SELECT export_file, line_no, " + ", ".join(_null_token(c) for c in _TEXT) + (
+    ", age, impressions, clicks, conversion, engagement_score FROM ad_records)"
+)
+
+NORMALIZE_TEXT_SQL = RAW_CTE + f""",
+cells AS (
+  SELECT 'gender' AS column_name, gender AS raw_value FROM raw
+  UNION ALL SELECT 'location', location FROM raw
+  UNION ALL SELECT 'ad_platform', ad_platform FROM raw
+)
+SELECT column_name, raw_value,
+  CASE WHEN column_name = 'gender' THEN upper(raw_value) ELSE {_title("raw_value")} END AS normalized_value,
+  count(*) AS rows
+FROM cells WHERE raw_value IS NOT NULL GROUP BY column_name, raw_value"""
+
+BRONZE_DISTINCT_PLATFORMS_SQL = RAW_CTE + """,
+firsts AS (
+  SELECT ad_platform, export_file, line_no FROM raw
+  QUALIFY row_number() OVER (PARTITION BY ad_platform ORDER BY export_file, line_no) = 1
+)
+SELECT ad_platform, CAST(row_number() OVER (ORDER BY export_file, line_no) AS BIGINT) AS position FROM firsts"""
+
+DEFAULT_PRICED_ROWS_SQL = "WITH " + BRONZE_SQL.strip() + f""",
+card AS (SELECT ad_platform AS card_platform, cost_per_click, {_title("ad_platform")} AS t FROM platform_rates)
+SELECT b.ad_platform, c.card_platform, count(*) AS rows, {isum("b.clicks")} AS total_clicks,
+  {sum2("b.amount_spent")} AS spend_at_default, {sum2(_r2("b.clicks * c.cost_per_click"))} AS spend_at_card
+FROM bronze b JOIN card c ON {_title("b.ad_platform")} = c.t
+WHERE b.ad_platform IS NOT NULL AND b.ad_platform NOT IN (SELECT ad_platform FROM platform_rates)
+GROUP BY b.ad_platform, c.card_platform"""
+
+_CENSUS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM ad_records" for c in _TEXT
+)
+NULL_TOKEN_CENSUS_SQL = f"""
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS null_values,
+  count(*) FILTER (WHERE value IN ({_TOKENS})) AS token_values,
+  count(*) FILTER (WHERE value IS NOT NULL AND regexp_matches(value, '^[ \\t]|[ \\t]$')) AS padded_values,
+  count(DISTINCT value) FILTER (WHERE value NOT IN ({_TOKENS})) AS distinct_values
+FROM ({_CENSUS}) GROUP BY column_name"""
+
+_AD_TYPES = (
+    ("user_id", "string"), ("ad_id", "string"), ("age", "bigint"), ("gender", "string"), ("location", "string"),
+    ("ad_platform", "string"), ("ad_category", "string"), ("ad_type", "string"), ("device_type", "string"),
+    ("day_of_week", "string"), ("impressions", "bigint"), ("clicks", "bigint"), ("conversion", "bigint"),
+    ("engagement_score", "double"),
+)
+PROFILE_RAW_COLUMNS_SQL = RAW_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS BIGINT) AS position, '{t}' AS data_type, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS missing FROM raw"
+    for i, (c, t) in enumerate(_AD_TYPES, start=1)
+)
+
+PREVIEW_HEAD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY export_file, line_no) AS BIGINT) AS position, *
+FROM (SELECT * FROM ad_records ORDER BY export_file, line_no LIMIT 5)"""
+
+_AD_COLS = ", ".join(c for c, _ in _AD_TYPES)
+EXACT_DUPLICATE_ROWS_SQL = RAW_CTE + f"""
+SELECT {_AD_COLS}, count(*) AS copies, count(DISTINCT export_file) AS drops
+FROM raw GROUP BY ALL HAVING count(*) > 1"""
+
+_COMPARED = [c for c, _ in _AD_TYPES if c not in ("user_id", "ad_id")]
+CROSS_FILE_DUPLICATES_SQL = RAW_CTE + f"""
+SELECT user_id, ad_id, count(DISTINCT export_file) AS files, count(*) AS rows,
+  arg_min(export_file, (export_file, line_no)) AS first_file,
+  count(DISTINCT ({", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in _COMPARED)})) > 1 AS differing
+FROM raw WHERE user_id IS NOT NULL AND ad_id IS NOT NULL
+GROUP BY user_id, ad_id HAVING count(DISTINCT export_file) >= 2"""
+
+AD_ROW_SKEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, ad_id) AS BIGINT) AS rank, ad_id, rows,
+  round_even(CAST(rows AS DOUBLE) / (SELECT count(*) FROM ad_records) * 100 * 100, 0) / 100 + 0.0::DOUBLE
+  AS share_pct
+FROM (SELECT ad_id, count(*) AS rows FROM ad_records WHERE ad_id IS NOT NULL GROUP BY ad_id)
+QUALIFY rank <= 10"""
+
+REJECTED_ROWS_QUARANTINE_SQL = "WITH " + BRONZE_SQL.strip() + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY export_file, line_no) AS rn FROM bronze
+)
+SELECT export_file, line_no, user_id, ad_id,
+  CASE WHEN rn > 1 THEN 'duplicate'
+       WHEN NOT coalesce(age >= 18 AND age <= 100, false) THEN 'age'
+       WHEN NOT coalesce(impressions > 0, false) THEN 'impressions'
+       WHEN NOT coalesce(clicks <= impressions, false) THEN 'clicks'
+       ELSE 'spend' END AS reason
+FROM ranked
+WHERE rn > 1 OR NOT coalesce(age >= 18 AND age <= 100 AND impressions > 0 AND clicks <= impressions
+                             AND amount_spent >= 0, false)"""
+
+# Storage listing -----------------------------------------------------------------------------
+
+SNAPSHOT_INVENTORY_SQL = """
+SELECT split_part(object_key, '/', 1) AS folder, count(*) AS objects,
+  count(*) FILTER (WHERE suffix(object_key, '.csv')) AS csv_objects,
+  count(*) FILTER (WHERE size_bytes = 0) AS empty_objects, CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS total_bytes,
+  CAST(min(modified_at) AS TIMESTAMP) AS oldest_modified_at, CAST(max(modified_at) AS TIMESTAMP) AS newest_modified_at
+FROM object_listing GROUP BY 1"""
+
+_PREFIXES = ["raw/", "landing/", "bronze/", "silver/"] + [
+    f"gold/{t}/" for t in (
+        "platform_performance", "age_group_performance", "gender_performance", "location_performance",
+        "device_performance", "day_of_week_performance", "category_performance", "ad_type_performance",
+        "executive_summary",
+    )
+]
+PICK_LATEST_SNAPSHOT_SQL = f"""
+WITH prefixes AS (SELECT unnest([{", ".join(f"'{p}'" for p in _PREFIXES)}]) AS prefix),
+c AS (
+  SELECT p.prefix, o.object_key, CAST(o.modified_at AS TIMESTAMP) AS modified_at
+  FROM prefixes p JOIN object_listing o
+    ON starts_with(o.object_key, p.prefix) AND o.object_key <> p.prefix
+  WHERE suffix(o.object_key, '.csv') AND o.size_bytes > 0
+)
+SELECT p.prefix, CAST(count(c.object_key) AS BIGINT) AS candidates,
+  arg_max(c.object_key, (c.modified_at, c.object_key)) AS object_key, max(c.modified_at) AS modified_at
+FROM prefixes p LEFT JOIN c USING (prefix) GROUP BY p.prefix"""
+
+LATE_DROPS_REPORT_SQL = """
+WITH drops AS (
+  SELECT object_key, regexp_extract(object_key, '^(raw|landing)/', 1) AS folder,
+    strptime(regexp_extract(object_key, '_(\\d{8}_\\d{6})\\.csv$', 1), '%Y%m%d_%H%M%S') AS name_stamp,
+    CAST(modified_at AS TIMESTAMP) AS modified_at
+  FROM object_listing WHERE regexp_matches(object_key, '^(raw|landing)/[^/]*_\\d{8}_\\d{6}\\.csv$')
+)
+SELECT d.object_key, d.name_stamp, d.modified_at,
+  (epoch_us(d.modified_at) - epoch_us(d.name_stamp)) / 3600000000.0 AS delay_hours,
+  (SELECT count(*) FROM drops o WHERE o.folder = d.folder AND o.name_stamp > d.name_stamp
+     AND o.modified_at < d.modified_at) AS overtaken_by
+FROM drops d WHERE (epoch_us(d.modified_at) - epoch_us(d.name_stamp)) / 3600000000.0 > 24"""
+
+# Partner CSV lines ---------------------------------------------------------------------------
+
+_EXPECTED = ("user_id", "ad_id", "age", "gender", "location", "ad_platform", "ad_category", "ad_type", "device_type",
+             "day_of_week", "impressions", "clicks", "conversion", "engagement_score")
+_EXPECTED_LIST = "[" + ", ".join(f"'{c}'" for c in _EXPECTED) + "]"
+CSV_SCHEMA_DRIFT_SQL = f"""
+WITH h AS (
+  SELECT file_name, regexp_replace(line, '\\r$', '') AS l FROM export_lines WHERE line_no = 1
+), n AS (
+  SELECT file_name, starts_with(l, chr(65279)) AS has_bom,
+    string_split(CASE WHEN starts_with(l, chr(65279)) THEN substr(l, 2) ELSE l END, ',') AS names
+  FROM h
+)
+SELECT file_name, CAST(len(names) AS BIGINT) AS header_fields,
+  list_filter({_EXPECTED_LIST}, lambda x: NOT list_contains(names, x)) AS missing,
+  list_filter(names, lambda x: NOT list_contains({_EXPECTED_LIST}, x)) AS extra,
+  list_filter(names, lambda x: list_contains({_EXPECTED_LIST}, x))
+    <> list_filter({_EXPECTED_LIST}, lambda x: list_contains(names, x)) AS reordered,
+  has_bom
+FROM n"""
+
+_FIELD_RE = ',("(?:[^"]|"")*"|[^,]*)'
+_UNQUOTE = (
+    "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND suffix(f, '\"') "
+    "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END"
+)
+_SPLIT_LINES = f"""
+WITH heads AS (
+  SELECT file_name, list_transform(regexp_extract_all(',' || regexp_replace(regexp_replace(line, '\\r$', ''),
+    '^' || chr(65279), ''), '{_FIELD_RE}', 1), {_UNQUOTE}) AS names
+  FROM export_lines WHERE line_no = 1
+), data AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM export_lines WHERE line_no > 1
+), split AS (
+  SELECT d.file_name, d.line_no, d.line, h.names,
+    list_transform(regexp_extract_all(',' || d.text, '{_FIELD_RE}', 1), {_UNQUOTE}) AS fields
+  FROM data d JOIN heads h USING (file_name) WHERE d.text <> ''
+)"""
+
+MALFORMED_LINES_QUARANTINE_SQL = _SPLIT_LINES + """
+SELECT file_name, line_no, CAST(len(names) AS BIGINT) AS expected_fields, CAST(len(fields) AS BIGINT) AS found_fields,
+  line
+FROM split WHERE len(fields) <> len(names)"""
+
+
+def _bound(c: str, kind: str) -> str:
+    raw = f"(CASE WHEN list_position(names, '{c}') > 0 THEN fields[list_position(names, '{c}')] END)"
+    val = f"(CASE WHEN {raw} IN ({_TOKENS}) THEN NULL ELSE {raw} END)"
+    if kind == "bigint":
+        return (f"CASE WHEN regexp_full_match({val}, '-?[0-9]+(\\.0+)?') "
+                f"THEN TRY_CAST(regexp_extract({val}, '^(-?[0-9]+)', 1) AS BIGINT) END AS {c}")
+    if kind == "double":
+        return f"TRY_CAST({val} AS DOUBLE) AS {c}"
+    return f"{val} AS {c}"
+
+
+PARSE_PARTNER_CSV_DROPS_SQL = _SPLIT_LINES + "\nSELECT file_name, line_no, " + ", ".join(
+    _bound(c, k) for c, k in _AD_TYPES
+) + "\nFROM split WHERE len(fields) = len(names)"
+
+STATEMENTS.update(
+    {
+        "normalize_text": NORMALIZE_TEXT_SQL,
+        "bronze_distinct_platforms": BRONZE_DISTINCT_PLATFORMS_SQL,
+        "default_priced_rows": DEFAULT_PRICED_ROWS_SQL,
+        "null_token_census": NULL_TOKEN_CENSUS_SQL,
+        "profile_raw_columns": PROFILE_RAW_COLUMNS_SQL,
+        "preview_head": PREVIEW_HEAD_SQL,
+        "exact_duplicate_rows": EXACT_DUPLICATE_ROWS_SQL,
+        "cross_file_duplicates": CROSS_FILE_DUPLICATES_SQL,
+        "ad_row_skew": AD_ROW_SKEW_SQL,
+        "rejected_rows_quarantine": REJECTED_ROWS_QUARANTINE_SQL,
+        "snapshot_inventory": SNAPSHOT_INVENTORY_SQL,
+        "pick_latest_snapshot": PICK_LATEST_SNAPSHOT_SQL,
+        "late_drops_report": LATE_DROPS_REPORT_SQL,
+        "csv_schema_drift": CSV_SCHEMA_DRIFT_SQL,
+        "malformed_lines_quarantine": MALFORMED_LINES_QUARANTINE_SQL,
+        "parse_partner_csv_drops": PARSE_PARTNER_CSV_DROPS_SQL,
+    }
+)

@@ -53,7 +53,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash a per-row id rather than round-robin: no pre-shuffle sort, and a scan replays
+        # the same ids, so a retried task sends the same rows to the same partitions.
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
