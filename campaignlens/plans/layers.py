@@ -7,6 +7,7 @@ the write itself, so no stage makes a second pass over its input to report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,7 +60,14 @@ def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str
     firsts = dedup_keep_first(bronze.observe(received, F.count(F.lit(1)).alias("rows_in"))).observe(
         kept, F.count(F.lit(1)).alias("pairs"), F.count_if(is_valid()).alias("rows_remaining")
     )
-    path = S.write_snapshot(silver_from_firsts(firsts), root, "silver", SILVER_NAME, stamp, fmt)
+    # Silver and the quarantined rows are independent jobs over the same bronze snapshot.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        silver_job = pool.submit(S.write_snapshot, silver_from_firsts(firsts), root, "silver", SILVER_NAME, stamp, fmt)
+        rejected_job = pool.submit(
+            S.write_snapshot, rejected_rows(bronze), root, "silver", "rejected_campaigns", stamp, fmt
+        )
+        path = silver_job.result()
+        rejected_job.result()
     m = {**received.get, **kept.get}
     metrics = {
         "rows_in": m["rows_in"],
@@ -68,7 +76,6 @@ def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str
         "rows_removed": m["rows_in"] - m["rows_remaining"],
         "rows_remaining": m["rows_remaining"],
     }
-    S.write_snapshot(rejected_rows(bronze), root, "silver", "rejected_campaigns", stamp, fmt)
     silver = S.read_snapshot(spark, path, fmt=fmt)
     tables = {"silver_summary": silver_summary(silver), "rank_platforms_by_roi": rank_platforms_by_roi(silver)}
     return StageReport("silver", path, metrics, tables)
@@ -115,9 +122,15 @@ def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "par
     under one stamp; mark the run complete (``gold/_SUCCESS_<stamp>``) only after all nine writes."""
     silver_path, silver = read_latest(spark, root, "silver", SILVER_NAME, fmt)
     tables = gold_tables(silver)
-    for name in GOLD_TABLES:
+
+    def write(name: str) -> str:
         out = tables[name].drop("position")
-        S.write_snapshot(serving_types(out), f"{root}/gold", name, name, stamp, "csv")
+        return S.write_snapshot(serving_types(out), f"{root}/gold", name, name, stamp, "csv")
+
+    # The nine writes are independent Spark jobs over one silver snapshot; submitting them
+    # together lets the scheduler overlap them.  Any failure propagates before the marker.
+    with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
+        list(pool.map(write, GOLD_TABLES))
     S.touch(spark, gold_marker(root, stamp))
     reports = {
         "best_demographics": G.best_demographics(

@@ -14,8 +14,9 @@ _STAMP = r"(\d{8}_\d{6})"
 
 
 def stamp_to_timestamp(stamp):
-    """'YYYYMMDD_HHMMSS' read as a UTC timestamp (null when it is no valid time)."""
-    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss"))
+    """'YYYYMMDD_HHMMSS' read as a UTC timestamp whatever the session time zone
+    (null when it is no valid time)."""
+    return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
 
 
 def snapshot_prefixes() -> list[str]:
@@ -26,12 +27,13 @@ def pick_latest_snapshot(listing: DataFrame) -> DataFrame:
     """For each snapshot folder, the newest non-empty CSV object (ties to the greatest key)."""
     spark = listing.sparkSession
     prefixes = spark.createDataFrame([(p,) for p in snapshot_prefixes()], "prefix string")
-    candidates = listing.where(F.col("object_key").endswith(".csv") & (F.col("size_bytes") > 0))
-    # Each key lies under at most one prefix; the prefix list is fixed (13 rows) and broadcast.
-    matched = candidates.join(
-        F.broadcast(prefixes), F.col("object_key").startswith(F.col("prefix")) & (F.col("object_key") != F.col("prefix"))
+    key = F.col("object_key")
+    # The folder a key would be a snapshot of: gold/<table>/ under gold, else its first segment.
+    folder = F.when(key.startswith("gold/"), F.regexp_extract(key, r"^(gold/[^/]+/)", 1)).otherwise(
+        F.regexp_extract(key, r"^([^/]+/)", 1)
     )
-    best = matched.groupBy("prefix").agg(
+    candidates = listing.where(key.endswith(".csv") & (F.col("size_bytes") > 0)).withColumn("prefix", folder)
+    best = candidates.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("candidates"),
         F.max_by(F.struct("object_key", "modified_at"), F.struct("modified_at", "object_key")).alias("best"),
     )

@@ -120,3 +120,19 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
             "line",
         )
     )
+
+
+def land_partner_drops(lines: DataFrame, root: str, stamp: str) -> dict[str, str]:
+    """Land parsed partner rows (with their extra columns) and the quarantined lines, with a
+    reason, as two stamped snapshots beside each other."""
+    from campaignlens.plans import storage as S
+
+    parsed = parse_partner_lines(lines, keep_extra=True)
+    quarantined = malformed_lines(lines).withColumn(
+        "reason",
+        F.format_string("expected %d fields, found %d", F.col("expected_fields"), F.col("found_fields")),
+    )
+    return {
+        "parsed": S.write_snapshot(parsed, root, "landing_parsed", "partner_rows", stamp),
+        "quarantine": S.write_snapshot(quarantined, root, "landing_parsed", "partner_quarantine", stamp),
+    }
