@@ -25,6 +25,7 @@ from campaignlens.plans import layers as LY
 from campaignlens.plans import refresh as RF
 from campaignlens.plans import serving as SV
 from campaignlens.plans import storage as ST
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.sources.tables import (
     map_missing_tokens,
     read_ad_records,
@@ -45,7 +46,7 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows for queries that read silver several times: checkpointed once into the
     session's checkpoint folder (lineage cut, survives executor loss) and read back."""
-    return silver_rows(spark, data_dir).checkpoint(eager=True)
+    return cut_lineage(silver_rows(spark, data_dir))
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:

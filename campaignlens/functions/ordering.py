@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from campaignlens.functions.lineage import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -23,7 +24,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.checkpoint(eager=True)
+        cut_lineage(df)
         .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
@@ -41,7 +42,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.checkpoint(eager=True).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    return cut_lineage(df).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
 
 
 def _offsets(per_partition: DataFrame, value: str) -> DataFrame:

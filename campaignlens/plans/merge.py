@@ -22,6 +22,7 @@ from campaignlens.operators.bronze import BRONZE_COLUMNS
 from campaignlens.operators.cleaning import dedup_keep_first, is_valid, normalize_columns
 from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.plans import storage as S
+from campaignlens.functions.lineage import cut_lineage
 
 DEFAULT_BUCKETS = 64
 
@@ -107,7 +108,7 @@ class FirstRowTable:
             "key_bucket", key_bucket(self.buckets)
         )
         if not self.exists():
-            merged = batch_first.checkpoint(eager=True)
+            merged = cut_lineage(batch_first)
             changes = merged.withColumn("_sign", F.lit(1))
             touched = self.buckets
         else:
@@ -115,7 +116,7 @@ class FirstRowTable:
             # Buckets this batch touches: at most ``buckets`` rows, a bound known in advance.
             buckets = batch_first.select("key_bucket").distinct()
             old = state.join(F.broadcast(buckets), "key_bucket", "left_semi")
-            merged = dedup_keep_first(old.unionByName(batch_first)).checkpoint(eager=True)
+            merged = cut_lineage(dedup_keep_first(old.unionByName(batch_first)))
             keys = batch_first.select(*CAMPAIGN_KEY)
             before = old.join(keys, _same_key(old, keys), "left_semi")
             after = merged.join(keys, _same_key(merged, keys), "left_semi")
@@ -134,7 +135,7 @@ class FirstRowTable:
             lost = before.join(
                 gained.select(*CAMPAIGN_KEY), _same_key(before, gained.select(*CAMPAIGN_KEY)), "left_semi"
             ).withColumn("_sign", F.lit(-1))
-            changes = gained.unionByName(lost).checkpoint(eager=True)
+            changes = cut_lineage(gained.unionByName(lost))
             touched = buckets.count()
         return MergeResult(merged, changes, touched)
 

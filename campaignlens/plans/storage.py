@@ -14,6 +14,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campaignlens.functions.lineage import checkpoint_dir
+
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 _STAMP_RE = re.compile(r"^(?P<name>.+)_(?P<stamp>\d{8}_\d{6})$")
 
@@ -35,16 +37,11 @@ def run_stamp(now: datetime | None = None) -> str:
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder the jobs land snapshots in: ``campaignlens.storage.root`` when set,
-    otherwise a folder under the cluster's ``spark.checkpoint.dir``."""
+    otherwise a folder beside the session's checkpoint folder."""
     root = spark.conf.get("campaignlens.storage.root", None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not checkpoint:
-        raise RuntimeError("set campaignlens.storage.root or spark.checkpoint.dir to a shared folder")
-    return checkpoint.rstrip("/") + "/campaignlens"
+    return checkpoint_dir(spark).rstrip("/") + "/campaignlens"
 
 
 def fresh_store(spark: SparkSession) -> str:

@@ -25,6 +25,7 @@ from campaignlens.operators.gold import with_budget_advice
 from campaignlens.plans import storage as S
 from campaignlens.plans.merge import FirstRowTable
 from campaignlens.sources.tables import AD_RECORDS_SCHEMA
+from campaignlens.functions.lineage import cut_lineage
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -152,7 +153,7 @@ class _CounterStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.committed():
             return
-        bronze = to_bronze(batch, self.rates).checkpoint(eager=True)
+        bronze = cut_lineage(to_bronze(batch, self.rates))
         done_path = self._batch_path(batch_id)
         # The merge is idempotent, so preparing it again after a stop gives the same buckets.
         result = self.table.prepare(bronze)
