@@ -255,6 +255,14 @@ def approx_kpi_quantiles_by_platform(spark, data_dir):
     return I.approx_kpi_quantiles_by_platform(silver_rows(spark, data_dir))
 
 
+def platform_roi_by_drop(spark, data_dir):
+    return I.platform_roi_by_drop(silver_rows(spark, data_dir))
+
+
+def location_alias_groups(spark, data_dir):
+    return I.location_alias_groups(C.normalize_text(raw_rows(spark, data_dir)))
+
+
 # Raw profiles and quality --------------------------------------------------------------------
 
 def profile_raw_columns(spark, data_dir):

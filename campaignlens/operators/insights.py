@@ -253,3 +253,21 @@ def gold_reconciliation(silver: DataFrame, tables: dict[str, DataFrame] | None =
         "table_name", "key_column", "segments", "campaigns_in_segments", "null_key_campaigns", "all_campaigns",
         ((F.col("campaigns_in_segments") + F.col("null_key_campaigns")) == F.col("all_campaigns")).alias("balanced"),
     )
+
+
+def platform_roi_by_drop(silver: DataFrame) -> DataFrame:
+    """Rounded mean ROI and campaigns per standardised platform per export drop, to see how a
+    platform's return moves from drop to drop."""
+    return rollup(silver, ["ad_platform", "export_file"], ("campaigns", "total_spend", "avg_roi"))
+
+
+def location_alias_groups(normalized: DataFrame) -> DataFrame:
+    """Raw spellings of standardised locations that several spellings collapse into: one row
+    per (location, raw spelling) with its rows and the location's spelling count."""
+    locations = normalized.where(F.col("column_name") == "location").select(
+        F.col("normalized_value").alias("location"), "raw_value", "rows"
+    )
+    counts = locations.groupBy("location").agg(F.count(F.lit(1)).alias("spellings"))
+    return locations.join(counts.where(F.col("spellings") > 1), "location").select(
+        "location", "raw_value", "rows", "spellings"
+    )
