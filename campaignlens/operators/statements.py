@@ -718,3 +718,18 @@ STATEMENTS.update(
         "parse_partner_csv_drops": PARSE_PARTNER_CSV_DROPS_SQL,
     }
 )
+
+PLATFORM_ROI_BY_DROP_SQL = _rollup(
+    "ad_platform, export_file",
+    f"count(user_id) AS campaigns, {sum2('amount_spent')} AS total_spend, {mean2('roi_percentage')} AS avg_roi",
+)
+
+LOCATION_ALIAS_GROUPS_SQL = f"""
+WITH n AS ({NORMALIZE_TEXT_SQL}),
+l AS (SELECT normalized_value AS location, raw_value, rows FROM n WHERE column_name = 'location'),
+c AS (SELECT location, count(*) AS spellings FROM l GROUP BY location HAVING count(*) > 1)
+SELECT l.location, l.raw_value, l.rows, c.spellings FROM l JOIN c USING (location)"""
+
+STATEMENTS.update(
+    {"platform_roi_by_drop": PLATFORM_ROI_BY_DROP_SQL, "location_alias_groups": LOCATION_ALIAS_GROUPS_SQL}
+)
