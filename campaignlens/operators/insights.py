@@ -142,9 +142,12 @@ def user_level_summary(silver: DataFrame) -> DataFrame:
 def top_users_by_conversions(users: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the most conversions (ties by user id): a global top-k, which Spark
     runs as a per-partition top-k and a merge of k rows per partition."""
-    top = users.orderBy(F.col("total_conversions").desc(), F.col("user_id")).limit(k)
-    return with_position(top, [F.col("total_conversions").desc(), F.col("user_id")], name="rank").select(
-        "rank", "user_id", "total_conversions", "total_spend"
+    order = [F.col("total_conversions").desc(), F.col("user_id")]
+    top = users.orderBy(*order).limit(k)
+    # Numbering the k kept rows needs no distributed machinery: k is the report's size.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
+        "user_id", "total_conversions", "total_spend",
     )
 
 

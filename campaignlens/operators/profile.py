@@ -3,7 +3,7 @@ missing-value token census and a preview in drop order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import AD_COLUMNS, MISSING_TOKENS, NUMERIC_AD_COLUMNS, ORDER_COLUMNS, TEXT_AD_COLUMNS, AD_COLUMN_NAMES
@@ -29,9 +29,13 @@ def _describe_aggs(c: str, exact_quartiles: bool, accuracy: int):
         quartiles = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     else:
         quartiles = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+    # The mean divides an exact sum (integers, or decimals for fractional columns), so it does
+    # not depend on how rows are split into partitions.
+    exact = F.col(c) if dict(AD_COLUMNS)[c] == "bigint" else F.col(c).cast("decimal(28,12)")
+    mean = F.when(F.count(x) > 0, F.sum(exact).cast("double") / F.count(x))
     return [
         F.count(x).alias(f"n_{c}"),
-        F.avg(x).alias(f"mean_{c}"),
+        mean.alias(f"mean_{c}"),
         F.stddev_samp(x).alias(f"std_{c}"),
         F.min(x).alias(f"min_{c}"),
         quartiles.alias(f"q_{c}"),
@@ -88,9 +92,6 @@ def preview_head(stored: DataFrame, n: int = 5) -> DataFrame:
     order = [F.col(c) for c in ORDER_COLUMNS]
     head = stored.orderBy(*order).limit(n)
     # Identical copies share (export_file, line_no); positions among them are interchangeable.
-    numbered = head.withColumn("_tie", F.monotonically_increasing_id())
-    from campaignlens.functions import with_position
-
-    return with_position(numbered, order + [F.col("_tie")], partitions=1).select(
-        "position", *ORDER_COLUMNS, *AD_COLUMN_NAMES
+    return head.select(
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *ORDER_COLUMNS, *AD_COLUMN_NAMES
     )

@@ -3,11 +3,11 @@ and key skew."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import AD_COLUMN_NAMES, CAMPAIGN_KEY
-from campaignlens.functions import r2, with_position
+from campaignlens.functions import r2
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
@@ -53,6 +53,8 @@ def ad_row_skew(raw: DataFrame, k: int = 10) -> DataFrame:
     per_ad = raw.where(F.col("ad_id").isNotNull()).groupBy("ad_id").agg(F.count(F.lit(1)).alias("rows"))
     order = [F.col("rows").desc(), F.col("ad_id")]
     top = per_ad.orderBy(*order).limit(k)
-    return with_position(top, order, name="rank", partitions=1).select(
-        "rank", "ad_id", "rows", r2(F.col("rows") / total * 100.0).alias("share_pct")
+    # Numbering the k kept rows needs no distributed machinery: k is the report's size.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
+        "ad_id", "rows", r2(F.col("rows") / total * 100.0).alias("share_pct"),
     )
