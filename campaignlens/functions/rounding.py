@@ -1,7 +1,7 @@
 """Rounding and exact aggregation.
 
-Row values are doubles rounded the way pandas rounds: scale, round half to even
-with ``rint``, unscale.  Aggregates must not depend on how rows are split into
+Row values are doubles rounded by scaling, rounding half to even with ``rint``
+and unscaling.  Aggregates must not depend on how rows are split into
 partitions, so sums and means work on exact integers (cents) instead of adding
 doubles: the result is the same on 8 cores or 8,000.
 """
