@@ -59,8 +59,23 @@ def round_ratio_half_even(s: Column, n: Column) -> Column:
     )
 
 
-# Exact decimal type for values of unknown precision (engagement scores).
-_FINE = "decimal(28,12)"
+# Exact decimal type for values of unknown precision (engagement scores): 12 decimals kept,
+# up to 8 integer digits, so sums of a trillion values still fit without losing a digit.
+FINE = "decimal(20,12)"
+
+
+def round_decimal_ratio_half_even(s100: Column, n: Column) -> Column:
+    """Integer nearest to s100 / n, ties to even, for an exact decimal s100 and a long n > 0;
+    no step rounds before the comparison that decides the result."""
+    q = F.call_function("div", s100, n)  # truncated toward zero, exact
+    r = s100 - (q * n).cast("decimal(30,12)")  # same sign as s100, |r| < n
+    twice = F.abs(r) * 2
+    step = F.when(s100 < 0, F.lit(-1)).otherwise(F.lit(1))
+    return (
+        F.when(twice > n, q + step)
+        .when((twice == n) & (F.pmod(q, F.lit(2)) == 1), q + step)
+        .otherwise(q)
+    )
 
 
 def mean2(c: Column | str, precise: bool = False) -> Column:
@@ -75,8 +90,12 @@ def mean2(c: Column | str, precise: bool = False) -> Column:
     if not precise:
         s = F.sum(cents(c))
         return F.when(n > 0, round_ratio_half_even(s, n) / 100.0 + 0.0)
-    s = F.sum(c.cast(_FINE))
-    return F.when(n > 0, F.bround(s / n.cast("decimal(20,0)"), 2).cast("double") + 0.0)
+    return F.when(n > 0, fine_mean2(F.sum(c.cast(FINE)), n))
+
+
+def fine_mean2(total: Column, n: Column) -> Column:
+    """Half-even 2-decimal mean from an exact decimal sum and a positive count, as a double."""
+    return round_decimal_ratio_half_even(total.cast("decimal(30,12)") * 100, n) / 100.0 + 0.0
 
 
 def mean_exact(c: Column | str) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.functions import round_ratio_half_even
+from campaignlens.functions.rounding import FINE, fine_mean2
 from campaignlens.operators.bronze import to_bronze
 from campaignlens.operators.gold import with_budget_advice
 from campaignlens.plans import storage as S
@@ -80,7 +81,7 @@ def _platform_terms() -> list[tuple[str, Column]]:
         ("spend_cents", F.coalesce(_cents("amount_spent"), F.lit(0))),
         ("revenue_cents", F.coalesce(_cents("conversion_value"), F.lit(0))),
         ("profit_cents", F.coalesce(_cents("profit"), F.lit(0))),
-        ("engagement_sum", F.coalesce(F.col("engagement_score").cast("decimal(28,12)"), F.lit(0).cast("decimal(28,12)"))),
+        ("engagement_sum", F.coalesce(F.col("engagement_score").cast(FINE), F.lit(0).cast(FINE))),
         ("engagement_n", F.col("engagement_score").isNotNull().cast("long")),
     ]
     for name, source in _MEAN_COLUMNS.items():
@@ -111,10 +112,9 @@ def platform_table_from_counters(counters: DataFrame) -> DataFrame:
         _mean2("avg_roi_cents", "avg_roi_n").alias("avg_roi"),
         _mean2("avg_roas_cents", "avg_roas_n").alias("avg_roas"),
         (F.col("profit_cents") / 100.0 + 0.0).alias("total_profit"),
-        F.when(
-            F.col("engagement_n") > 0,
-            F.bround(F.col("engagement_sum") / F.col("engagement_n").cast("decimal(20,0)"), 2).cast("double") + 0.0,
-        ).alias("avg_engagement"),
+        F.when(F.col("engagement_n") > 0, fine_mean2(F.col("engagement_sum"), F.col("engagement_n"))).alias(
+            "avg_engagement"
+        ),
         _mean2("avg_quality_score_cents", "avg_quality_score_n").alias("avg_quality_score"),
     )
     return with_budget_advice(table)

@@ -83,3 +83,23 @@ def test_with_position_is_a_dense_total_order(spark):
     by_key = {r["k"]: r["position"] for r in rows}
     assert sorted(by_key.values()) == list(range(1, 5001))
     assert all(by_key[k] == 5000 - k for k in by_key)
+
+
+def test_decimal_mean_rounds_half_to_even_exactly(spark):
+    from decimal import Decimal
+
+    from campaignlens.functions.rounding import FINE, fine_mean2
+
+    rng = random.Random(5)
+    groups = [[round(rng.uniform(-2, 2), rng.choice([2, 3, 6])) for _ in range(rng.randint(1, 9))] for _ in range(300)]
+    groups += [[0.125, 0.125], [0.135], [-0.125], [0.005, 0.005, 0.005, 0.005], [1e-12, 0.015]]
+    rows = [(g, v) for g, values in enumerate(groups) for v in values]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {
+        r["g"]: r["m"]
+        for r in df.groupBy("g").agg(fine_mean2(F.sum(F.col("v").cast(FINE)), F.count("v")).alias("m")).collect()
+    }
+    for g, values in enumerate(groups):
+        exact = sum(Fraction(Decimal(repr(v))) for v in values) / len(values)
+        want = float(Fraction(round(exact * 100), 100)) + 0.0
+        assert got[g] == want, (values, got[g], want)
