@@ -8,7 +8,6 @@ snapshots write under the storage root of the session (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaignlens.operators import bronze as B
 from campaignlens.operators import cleaning as C
