@@ -153,8 +153,7 @@ def gold_ad_type_performance(spark, data_dir):
 
 
 def gold_executive_summary(spark, data_dir):
-    silver = shared_silver(spark, data_dir)
-    return G.executive_summary(silver, G.platform_performance(silver))
+    return G.executive_summary(silver_rows(spark, data_dir))
 
 
 def best_platform(spark, data_dir):
@@ -162,12 +161,7 @@ def best_platform(spark, data_dir):
 
 
 def best_demographics(spark, data_dir):
-    silver = shared_silver(spark, data_dir)
-    return G.best_demographics(
-        G.segment_table(silver, "age_group_performance"),
-        G.segment_table(silver, "gender_performance"),
-        G.segment_table(silver, "location_performance"),
-    )
+    return G.best_demographics_from_silver(silver_rows(spark, data_dir))
 
 
 def best_day(spark, data_dir):

@@ -179,20 +179,34 @@ def best_day(days: DataFrame) -> DataFrame:
     return argmax_row(days, "avg_roi", ["day_of_week", "avg_roi", "total_conversions"], [F.col("position")])
 
 
-def executive_summary(silver: DataFrame, platforms: DataFrame) -> DataFrame:
+def executive_summary(silver: DataFrame) -> DataFrame:
     """Eleven formatted headline rows (metric, value, position).  Sums and means are exact and
-    rounded half to even only when formatted; the best platform comes from the platform table."""
-    n = F.count(F.lit(1))
-    totals = silver.agg(
-        n.alias("rows"),
-        sum2("amount_spent").alias("spend"),
-        sum2("conversion_value").alias("revenue"),
-        sum2("profit").alias("profit"),
+    rounded half to even only when formatted.
+
+    One ``rollup`` over the platform gives both the platform rows (for the best platform
+    and its advice) and the grand total row, so silver is read once.
+    """
+    key, measures = SEGMENT_TABLES["platform_performance"]
+    grouped = silver.rollup(key).agg(
+        *[measure(m) for m in measures],
+        F.count(F.lit(1)).alias("rows"),
         mean2("roi_percentage").alias("roi"),
-        mean2("ctr").alias("ctr"),
-        mean2("conversion_rate").alias("conversion_rate"),
-        sum_int("conversion").alias("conversions"),
+        mean2("ctr").alias("ctr_mean"),
+        mean2("conversion_rate").alias("conversion_rate_mean"),
         mean2("cost_per_conversion").alias("cpa"),
+        F.grouping_id().alias("_gid"),
+    )
+    platforms = with_budget_advice(grouped.where((F.col("_gid") == 0) & F.col(key).isNotNull()).select(key, *measures))
+    totals = grouped.where(F.col("_gid") == 1).select(
+        "rows",
+        F.col("total_spend").alias("spend"),
+        F.col("total_revenue").alias("revenue"),
+        F.col("total_profit").alias("profit"),
+        "roi",
+        F.col("ctr_mean").alias("ctr"),
+        F.col("conversion_rate_mean").alias("conversion_rate"),
+        F.col("total_conversions").alias("conversions"),
+        "cpa",
     )
     # One totals row and at most one best-platform row, merged into one row without a join.
     best = best_platform(platforms).select(
@@ -200,7 +214,6 @@ def executive_summary(silver: DataFrame, platforms: DataFrame) -> DataFrame:
     )
     merged = totals.unionByName(best, allowMissingColumns=True)
     totals = merged.agg(*[F.max(c).alias(c) for c in merged.columns])
-    best_name, best_advice = F.col("best_name"), F.col("best_advice")
     values = [
         F.col("rows").cast("string"),
         money(F.col("spend")),
@@ -211,8 +224,8 @@ def executive_summary(silver: DataFrame, platforms: DataFrame) -> DataFrame:
         percent(F.col("conversion_rate")),
         F.col("conversions").cast("string"),
         plain_money(F.col("cpa")),
-        best_name,
-        best_advice,
+        F.col("best_name"),
+        F.col("best_advice"),
     ]
     rows = F.array(
         *[
@@ -223,12 +236,34 @@ def executive_summary(silver: DataFrame, platforms: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def best_demographics_from_silver(silver: DataFrame) -> DataFrame:
+    """Best age group, gender and location in one pass: grouping sets over the three keys give
+    the three segment tables' average ROI at once."""
+    keys = ("age_group", "gender", "location")
+    grouped = silver.groupingSets([[k] for k in keys], *keys).agg(
+        measure("avg_roi"), F.grouping_id().alias("_gid")
+    )
+    # grouping_id bits: age_group (4), gender (2), location (1); a set bit means "not grouped".
+    tables = {
+        "age_group": grouped.where(F.col("_gid") == 3),
+        "gender": grouped.where(F.col("_gid") == 5),
+        "location": grouped.where(F.col("_gid") == 6),
+    }
+    parts = []
+    for dimension in keys:
+        table = tables[dimension].where(F.col(dimension).isNotNull())
+        best = argmax_row(table, "avg_roi", [dimension, "avg_roi"], [F.col(dimension)])
+        parts.append(best.select(F.lit(dimension).alias("dimension"), F.col(dimension).alias("best_value"), "avg_roi"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 __all__ = [
     "MEASURES",
     "SEGMENT_TABLES",
     "argmax_row",
     "best_day",
     "best_demographics",
+    "best_demographics_from_silver",
     "best_platform",
     "day_of_week_performance",
     "executive_summary",

@@ -109,7 +109,7 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
             tables[name] = G.day_of_week_performance(silver)
         else:
             tables[name] = G.segment_table(silver, name)
-    tables["executive_summary"] = G.executive_summary(silver, platforms)
+    tables["executive_summary"] = G.executive_summary(silver)
     return tables
 
 

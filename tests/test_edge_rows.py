@@ -43,14 +43,14 @@ def test_platform_table(spark):
 
 def test_executive_summary_uses_mean_of_row_roi(spark):
     silver = _silver(spark)
-    rows = G.executive_summary(silver, G.platform_performance(silver)).orderBy("position").collect()
+    rows = G.executive_summary(silver).orderBy("position").collect()
     assert [r["value"] for r in rows] == EXPECTED_SUMMARY
     assert [r["position"] for r in rows] == list(range(1, 12))
 
 
 def test_empty_input_gives_zero_totals(spark):
     silver = _silver(spark).limit(0)
-    rows = G.executive_summary(silver, G.platform_performance(silver)).orderBy("position").collect()
+    rows = G.executive_summary(silver).orderBy("position").collect()
     values = [r["value"] for r in rows]
     assert values[0] == "0" and values[1] == "$0.00" and values[7] == "0"
     assert values[9] is None and values[10] is None
