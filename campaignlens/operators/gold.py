@@ -213,7 +213,12 @@ def executive_summary(silver: DataFrame) -> DataFrame:
         F.col("ad_platform").alias("best_name"), F.col("budget_recommendation").alias("best_advice")
     )
     merged = totals.unionByName(best, allowMissingColumns=True)
-    totals = merged.agg(*[F.max(c).alias(c) for c in merged.columns])
+    # Empty silver has no grand-total group: counts and sums are then zero, means stay null.
+    zero = {"rows": F.lit(0).cast("long"), "spend": F.lit(0.0), "revenue": F.lit(0.0), "profit": F.lit(0.0),
+            "conversions": F.lit(0).cast("long")}
+    totals = merged.agg(
+        *[(F.coalesce(F.max(c), zero[c]) if c in zero else F.max(c)).alias(c) for c in merged.columns]
+    )
     values = [
         F.col("rows").cast("string"),
         money(F.col("spend")),
