@@ -93,3 +93,22 @@ def test_bronze_stage_reports_totals(spark):
     assert report.metrics["rows"] == 16
     back = S.read_snapshot(spark, report.path)
     assert back.count() == 16 and back.where(F.col("amount_spent") < 0).count() == 1
+
+
+def test_refresh_resumes_after_a_failed_stage(spark, monkeypatch):
+    root = S.fresh_store(spark)
+    raw, rates = edge_frame(spark), rate_card(spark)
+    real_gold = RF.build_gold_layer
+
+    def failing_gold(*args, **kwargs):
+        raise RuntimeError("simulated failure while writing gold")
+
+    monkeypatch.setattr(RF, "build_gold_layer", failing_gold)
+    with pytest.raises(RuntimeError):
+        RF.run_all_layers(spark, raw, rates, root, stamp="20260105_000000")
+    assert RF.completed_layers(spark, root, "20260105_000000") == {"bronze": True, "silver": True, "gold": False}
+    monkeypatch.setattr(RF, "build_gold_layer", real_gold)
+    resumed = RF.run_all_layers(spark, raw, rates, root, stamp="20260105_000000")
+    assert set(resumed) == {"gold", "served", "stamp"}
+    summary = {r["metric"]: r["value"] for r in SV.sql_executive_summary(spark).collect()}
+    assert summary["Total Profit"] == "$292.20"
