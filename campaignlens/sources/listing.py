@@ -26,7 +26,7 @@ def snapshot_prefixes() -> list[str]:
 def pick_latest_snapshot(listing: DataFrame) -> DataFrame:
     """For each snapshot folder, the newest non-empty CSV object (ties to the greatest key)."""
     spark = listing.sparkSession
-    prefixes = spark.createDataFrame([(p,) for p in snapshot_prefixes()], "prefix string")
+    prefixes = spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in snapshot_prefixes()])).alias("prefix"))
     key = F.col("object_key")
     # The folder a key would be a snapshot of: gold/<table>/ under gold, else its first segment.
     folder = F.when(key.startswith("gold/"), F.regexp_extract(key, r"^(gold/[^/]+/)", 1)).otherwise(
