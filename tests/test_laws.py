@@ -73,3 +73,11 @@ def test_normalized_values_are_fixed_points(spark, odd_dir):
         "normalized_value", title_case("normalized_value").alias("twice")
     )
     assert again.where(F.col("normalized_value") != F.col("twice")).count() == 0
+
+
+def test_cleaning_is_idempotent(spark, odd_dir):
+    from campaignlens.operators.bronze import BRONZE_COLUMNS
+
+    silver = to_silver(_bronze(spark, odd_dir))
+    again = to_silver(silver.select(*BRONZE_COLUMNS))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, silver.collect()))
