@@ -733,3 +733,57 @@ SELECT l.location, l.raw_value, l.rows, c.spellings FROM l JOIN c USING (locatio
 STATEMENTS.update(
     {"platform_roi_by_drop": PLATFORM_ROI_BY_DROP_SQL, "location_alias_groups": LOCATION_ALIAS_GROUPS_SQL}
 )
+
+_RECONCILED_KEYS = (
+    ("platform_performance", "ad_platform"), ("age_group_performance", "age_group"),
+    ("gender_performance", "gender"), ("location_performance", "location"),
+    ("device_performance", "device_type"), ("day_of_week_performance", "day_of_week"),
+    ("category_performance", "ad_category"), ("ad_type_performance", "ad_type"),
+)
+GOLD_RECONCILIATION_SQL = _with_silver(
+    " UNION ALL ".join(
+        f"""SELECT '{t}' AS table_name, '{k}' AS key_column, count(DISTINCT {k}) AS segments,
+  count(user_id) FILTER (WHERE {k} IS NOT NULL) AS campaigns_in_segments,
+  count(user_id) FILTER (WHERE {k} IS NULL) AS null_key_campaigns, count(user_id) AS all_campaigns,
+  count(user_id) FILTER (WHERE {k} IS NOT NULL) + count(user_id) FILTER (WHERE {k} IS NULL) = count(user_id)
+    AS balanced
+FROM silver"""
+        for t, k in _RECONCILED_KEYS
+    )
+)
+
+RESUME_POINT_PER_RUN_SQL = r"""
+WITH runs AS (
+  SELECT regexp_extract(object_key, '^bronze/raw_campaigns_(\d{8}_\d{6})\.csv$', 1) AS run_stamp,
+         size_bytes > 0 AS bronze_ok, modified_at AS bronze_at
+  FROM object_listing WHERE regexp_matches(object_key, '^bronze/raw_campaigns_\d{8}_\d{6}\.csv$')
+), silver AS (
+  SELECT regexp_extract(object_key, '^silver/clean_campaigns_(\d{8}_\d{6})\.csv$', 1) AS run_stamp,
+         bool_or(size_bytes > 0) AS silver_ok, min(modified_at) AS silver_at
+  FROM object_listing WHERE regexp_matches(object_key, '^silver/clean_campaigns_\d{8}_\d{6}\.csv$') GROUP BY 1
+), markers AS (
+  SELECT DISTINCT regexp_extract(object_key, '^gold/_SUCCESS_(\d{8}_\d{6})$', 1) AS run_stamp
+  FROM object_listing WHERE regexp_matches(object_key, '^gold/_SUCCESS_\d{8}_\d{6}$')
+), gold AS (
+  SELECT regexp_extract(object_key, '^gold/([^/]+)/([^/]+)_\d{8}_\d{6}\.csv$', 1) AS tbl,
+         regexp_extract(object_key, '^gold/([^/]+)/([^/]+)_\d{8}_\d{6}\.csv$', 2) AS file_tbl, modified_at AS t
+  FROM object_listing
+  WHERE regexp_matches(object_key, '^gold/([^/]+)/([^/]+)_\d{8}_\d{6}\.csv$') AND size_bytes > 0
+), ordered AS (
+  SELECT run_stamp, bronze_at,
+         lead(bronze_at) OVER (ORDER BY bronze_at, run_stamp) AS next_at
+  FROM runs
+), owned AS (
+  SELECT o.run_stamp, count(DISTINCT g.tbl) AS gold_tables
+  FROM ordered o JOIN silver s USING (run_stamp) JOIN gold g
+    ON g.tbl = g.file_tbl AND g.t >= s.silver_at AND (o.next_at IS NULL OR g.t < o.next_at)
+  GROUP BY o.run_stamp
+)
+SELECT r.run_stamp, r.bronze_ok, coalesce(s.silver_ok, false) AS silver_ok,
+  CAST(coalesce(w.gold_tables, 0) AS BIGINT) AS gold_tables, m.run_stamp IS NOT NULL AS success_marker,
+  CASE WHEN NOT r.bronze_ok THEN 'bronze' WHEN NOT coalesce(s.silver_ok, false) THEN 'silver'
+       WHEN coalesce(w.gold_tables, 0) < 9 THEN 'gold' ELSE 'done' END AS resume_from
+FROM runs r LEFT JOIN silver s USING (run_stamp) LEFT JOIN owned w USING (run_stamp)
+LEFT JOIN markers m USING (run_stamp)"""
+
+STATEMENTS.update({"gold_reconciliation": GOLD_RECONCILIATION_SQL, "resume_point_per_run": RESUME_POINT_PER_RUN_SQL})
