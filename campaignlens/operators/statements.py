@@ -628,7 +628,7 @@ FROM prefixes p LEFT JOIN c USING (prefix) GROUP BY p.prefix"""
 LATE_DROPS_REPORT_SQL = """
 WITH drops AS (
   SELECT object_key, regexp_extract(object_key, '^(raw|landing)/', 1) AS folder,
-    strptime(regexp_extract(object_key, '_(\\d{8}_\\d{6})\\.csv$', 1), '%Y%m%d_%H%M%S') AS name_stamp,
+    try_strptime(regexp_extract(object_key, '_(\\d{8}_\\d{6})\\.csv$', 1), '%Y%m%d_%H%M%S') AS name_stamp,
     CAST(modified_at AS TIMESTAMP) AS modified_at
   FROM object_listing WHERE regexp_matches(object_key, '^(raw|landing)/[^/]*_\\d{8}_\\d{6}\\.csv$')
 )
@@ -636,7 +636,8 @@ SELECT d.object_key, d.name_stamp, d.modified_at,
   (epoch_us(d.modified_at) - epoch_us(d.name_stamp)) / 3600000000.0 AS delay_hours,
   (SELECT count(*) FROM drops o WHERE o.folder = d.folder AND o.name_stamp > d.name_stamp
      AND o.modified_at < d.modified_at) AS overtaken_by
-FROM drops d WHERE (epoch_us(d.modified_at) - epoch_us(d.name_stamp)) / 3600000000.0 > 24"""
+FROM drops d WHERE d.name_stamp IS NOT NULL
+  AND (epoch_us(d.modified_at) - epoch_us(d.name_stamp)) / 3600000000.0 > 24"""
 
 # Partner CSV lines ---------------------------------------------------------------------------
 
