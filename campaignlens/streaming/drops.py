@@ -37,18 +37,22 @@ def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
     return reader.parquet(landing)
 
 
+def _trigger(writer, every: str | None):
+    """Process what has landed and stop (``every`` None), or run every ``every`` ('1 minute')."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
 def ingest_stream(spark: SparkSession, landing: str, rates: DataFrame, bronze: str, checkpoint: str,
-                  files_per_trigger: int | None = None):
+                  files_per_trigger: int | None = None, every: str | None = None):
     """Start the ingest query: price each landed row and append it to ``bronze`` (parquet)."""
     priced = to_bronze(landing_stream(spark, landing, files_per_trigger), rates)
-    return (
+    writer = (
         priced.writeStream.format("parquet")
         .option("path", bronze)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, every).start()
 
 
 # ---------------------------------------------------------------------------------------------
@@ -166,13 +170,9 @@ class _CounterStream:
         self.table.commit(result)
         S.touch(self.spark, self._marker(batch_id))
 
-    def start(self, stream: DataFrame, checkpoint: str):
-        return (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+    def start(self, stream: DataFrame, checkpoint: str, every: str | None = None):
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return _trigger(writer, every).start()
 
 
 class PlatformKpiStream(_CounterStream):
