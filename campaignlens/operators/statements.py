@@ -788,3 +788,50 @@ FROM runs r LEFT JOIN silver s USING (run_stamp) LEFT JOIN owned w USING (run_st
 LEFT JOIN markers m USING (run_stamp)"""
 
 STATEMENTS.update({"gold_reconciliation": GOLD_RECONCILIATION_SQL, "resume_point_per_run": RESUME_POINT_PER_RUN_SQL})
+
+# Served tables: the gold rows read back with their serving types ------------------------------
+
+_D2, _D4, _D1 = "DECIMAL(18,2)", "DECIMAL(18,4)", "DECIMAL(18,1)"
+
+SQL_PLATFORM_ALL_SQL = _with_silver(
+    f"""SELECT ad_platform, total_campaigns, total_impressions, total_clicks, total_conversions,
+  CAST(total_spend AS {_D2}) AS total_spend, CAST(total_revenue AS {_D2}) AS total_revenue,
+  CAST(avg_ctr AS {_D2}) AS avg_ctr, CAST(avg_conversion_rate AS {_D2}) AS avg_conversion_rate,
+  CAST(avg_cpc AS {_D2}) AS avg_cpc, CAST(avg_cpa AS {_D2}) AS avg_cpa, CAST(avg_roi AS {_D2}) AS avg_roi,
+  CAST(avg_roas AS {_D2}) AS avg_roas, CAST(total_profit AS {_D2}) AS total_profit,
+  CAST(avg_engagement AS {_D4}) AS avg_engagement, CAST(avg_quality_score AS {_D2}) AS avg_quality_score,
+  budget_recommendation, CAST(suggested_budget_allocation_pct AS {_D1}) AS suggested_budget_allocation_pct
+FROM platforms""",
+    _PLATFORM_CTES,
+)
+
+SQL_PLATFORM_RECOMMENDATIONS_SQL = _with_silver(
+    f"SELECT ad_platform, CAST(avg_roi AS {_D2}) AS avg_roi, budget_recommendation FROM platforms", _PLATFORM_CTES
+)
+
+
+def _ranked_sql(key: str, extra: str = "") -> str:
+    return _with_silver(
+        f"""SELECT {key}, {extra}CAST(avg_roi AS {_D2}) AS avg_roi,
+  CAST(row_number() OVER (ORDER BY avg_roi DESC NULLS LAST, {key} COLLATE "binary") AS BIGINT) AS position
+FROM (SELECT {key}, {isum("conversion")} AS total_conversions, {mean2("roi_percentage")} AS avg_roi
+      FROM silver WHERE {key} IS NOT NULL GROUP BY {key})"""
+    )
+
+
+SQL_DEVICES_BY_ROI_SQL = _ranked_sql("device_type")
+SQL_DAYS_BY_ROI_SQL = _ranked_sql("day_of_week", "total_conversions, ")
+SQL_AGES_BY_ROI_SQL = _ranked_sql("age_group")
+SQL_EXECUTIVE_SUMMARY_SQL = f"SELECT metric, value FROM ({EXECUTIVE_SUMMARY_SQL})"
+
+STATEMENTS.update(
+    {
+        "sql_platform_all": SQL_PLATFORM_ALL_SQL,
+        "sql_platform_recommendations": SQL_PLATFORM_RECOMMENDATIONS_SQL,
+        "sql_devices_by_roi": SQL_DEVICES_BY_ROI_SQL,
+        "sql_days_by_roi": SQL_DAYS_BY_ROI_SQL,
+        "sql_ages_by_roi": SQL_AGES_BY_ROI_SQL,
+        "sql_executive_summary": SQL_EXECUTIVE_SUMMARY_SQL,
+        "run_all_layers": EXECUTIVE_SUMMARY_SQL,
+    }
+)
