@@ -79,8 +79,8 @@ def ordered_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line and repetition rules on every document, with the figures behind each verdict."""
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return line_rules.assess(read(spark, data_dir, "documents").select("doc_id", "text")).select(*columns)
+    judged = read(spark, data_dir, "documents").select("doc_id", line_rules.verdict(F.col("text")).alias("v"))
+    return judged.select("doc_id", "v.*").drop("cleaned")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

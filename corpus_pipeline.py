@@ -23,9 +23,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and failing lines from the others."""
-    kept = line_rules.assess(docs).where("kept")
-    changed = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast(docs.schema["n_chars"].dataType)}
-    return kept.withColumns(changed).select(*docs.columns)
+    # Rows leave by explode, since Spark would compute the verdict again for a filter on it.
+    kept = F.filter(F.array(line_rules.verdict(docs["text"])), lambda verdict: verdict["kept"])
+    judged = docs.select("*", F.explode(kept).alias("_verdict"))
+    changed = {"text": F.col("_verdict.cleaned"), "n_chars": F.length("_verdict.cleaned").cast(docs.schema["n_chars"].dataType)}
+    return judged.withColumns(changed).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
