@@ -24,7 +24,7 @@ END_ID = 1
 SLACK = 0.04  # share of a sequence that whole pieces of one length may leave empty
 MOST_PIECES = 32  # pieces of one sequence; shorter pieces than capacity/32 share class 32
 
-_PIECES = "array<struct<start long, length long, ids_crc32 long, ids binary>>"
+_PIECES = "array<struct<start long, length long, ids_crc32 long, doc_tokens long, ids binary>>"
 
 
 @lru_cache(None)
@@ -48,7 +48,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_i
     @F.arrow_udf(_PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         encode = encoder.value.encode
-        offsets, starts, lengths, sums, kept = [0], [], [], [], []
+        offsets, starts, lengths, sums, totals, kept = [0], [], [], [], [], []
         for text in texts:
             ids = encode(text.as_py() or "") + end
             whole, rest = divmod(len(ids) // 4, capacity)
@@ -58,18 +58,17 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_i
                 starts.append(start)
                 lengths.append(length)
                 sums.append(zlib.crc32(own))
+                totals.append(len(ids) // 4)
                 kept.append(own if with_ids else None)
                 start += length
             offsets.append(len(starts))
         rows = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()), pa.array(kept, pa.binary())],
-            ["start", "length", "ids_crc32", "ids"],
+            [*(pa.array(column, pa.int64()) for column in (starts, lengths, sums, totals)), pa.array(kept, pa.binary())],
+            ["start", "length", "ids_crc32", "doc_tokens", "ids"],
         )
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
-    cut_up = docs.select("doc_id", cut("text").alias("pieces"))
-    total = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("doc_tokens")
-    rows = cut_up.select("doc_id", total, F.explode("pieces").alias("p")).select("doc_id", "doc_tokens", "p.*")
+    rows = docs.select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*")
     return rows if with_ids else rows.drop("ids")
 
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts under a byte-level BPE vocabulary file.
 
 The file (``tokenizer.json`` layout) is read where the job starts and sent to the tasks, so tasks
-need no local copy.  Words recur, so each task process remembers the ids of recent ones.
+need no local copy.  Words recur, so each task process remembers the ids of those it has met.
 """
 
 from __future__ import annotations
@@ -9,14 +9,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import tiktoken
 
 # How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 300_000
 _SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -55,18 +55,30 @@ class Encoder:
         with runs of white space is encoded whole.
         """
         bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=self.vocabulary, special_tokens={})
+        opens_word = np.zeros(max(self.vocabulary.values()) + 1, bool)
+        opens_word[[i for token, i in self.vocabulary.items() if token.startswith(b" ")]] = True
+        after_space: dict[str, bytes] = {}  # ids of a word with the space before it
 
-        def ids(text: str) -> bytes:
-            return np.array(bpe.encode_ordinary(text), "<u4").tobytes()
+        def ids(text: str) -> np.ndarray:
+            return np.array(bpe.encode_ordinary(text), "<u4")
 
-        @lru_cache(REMEMBERED_WORDS)
-        def after_space(word: str) -> bytes:
-            return ids(" " + word)
+        def learn(words: set[str]) -> None:
+            """Encode new words in one run; each begins at a token that opens with a space."""
+            found = ids(" " + " ".join(words))
+            starts = np.flatnonzero(opens_word[found]) * 4
+            raw = found.tobytes()
+            after_space.update(zip(words, map(raw.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(raw)]))))
 
         def of(text: str) -> bytes:
             if _SPACE_RUN.search(text):
-                return ids(text)
+                return ids(text).tobytes()
             first, *rest = text.split(" ")
-            return ids(first) + b"".join(map(after_space, rest))
+            if len(after_space) > REMEMBERED_WORDS:
+                after_space.clear()
+            if not after_space:
+                after_space[""] = ids(" ").tobytes()  # a space that ends the text
+            if new := {*rest}.difference(after_space):
+                learn(new)
+            return ids(first).tobytes() + b"".join(map(after_space.__getitem__, rest))
 
         return of
