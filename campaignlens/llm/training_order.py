@@ -80,8 +80,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, key: int, le
     texts = docs.select("text")
 
     def count(batches):
-        n = sum(1 for _ in _sequences(batches, encoder.value.encode, kind, length, end_id))
-        yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()]), "n": pa.array([n])})
+        tokens = sum(len(encoder.value.encode(text.as_py() or "")) // 4 + 1 for batch in batches for text in batch.column(0))
+        yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()]), "n": pa.array([-(-tokens // length)])})
 
     sizes = {r["part"]: r["n"] for r in texts.mapInArrow(count, "part long, n long").collect()}
     total, first, sofar = sum(sizes.values()), {}, 0
