@@ -111,6 +111,4 @@ SUMMARY_METRICS = (
 # Layer snapshot names: <layer>/<name>_<YYYYMMDD_HHMMSS>.
 BRONZE_NAME = "raw_campaigns"
 SILVER_NAME = "clean_campaigns"
-
-# Largest dimension table the jobs broadcast; a bigger one is joined with a shuffle.
-BROADCAST_ROW_LIMIT = 100_000
+REJECTED_NAME = "rejected_campaigns"

@@ -19,7 +19,7 @@ from campaignlens.operators import profile as P
 from campaignlens.operators import quality as Q
 from campaignlens.sources import listing as L
 from campaignlens.sources import partner_csv as CSV
-from campaignlens.sources.tables import read_export_lines, read_object_listing
+from campaignlens.sources.tables import read_export_lines, read_gold_history, read_object_listing
 from campaignlens.plans import layers as LY
 from campaignlens.plans import refresh as RF
 from campaignlens.plans import serving as SV
@@ -252,6 +252,14 @@ def platform_roi_by_drop(spark, data_dir):
     return I.platform_roi_by_drop(silver_rows(spark, data_dir))
 
 
+def device_alias_groups(spark, data_dir):
+    return I.device_alias_groups(raw_rows(spark, data_dir))
+
+
+def gold_snapshot_diff(spark, data_dir):
+    return I.gold_snapshot_diff(read_gold_history(spark, data_dir))
+
+
 def location_alias_groups(spark, data_dir):
     return I.location_alias_groups(C.normalize_text(raw_rows(spark, data_dir)))
 
@@ -311,7 +319,9 @@ def resume_point_per_run(spark, data_dir):
 # Partner CSV drops ---------------------------------------------------------------------------
 
 def parse_partner_csv_drops(spark, data_dir):
-    return CSV.parse_partner_lines(read_export_lines(spark, data_dir))
+    """Land the parsed rows, with their extra columns, and the quarantined lines; return the rows."""
+    landed = CSV.land_partner_drops(read_export_lines(spark, data_dir), ST.fresh_store(spark), ST.run_stamp())
+    return ST.read_snapshot(spark, landed["parsed"]).drop("extra_fields")
 
 
 def malformed_lines_quarantine(spark, data_dir):

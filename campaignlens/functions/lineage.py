@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.  When none is set, ``spark.checkpoint.dir`` from the
-    configuration is applied, and failing that a folder under the SQL warehouse, which a
-    cluster keeps on shared storage."""
+    configuration is applied.  Without either, only a local session may go on, with a folder under
+    its SQL warehouse; on a cluster executors could not see each other's files there."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/campaignlens-checkpoints"
     sc.setCheckpointDir(configured)

@@ -50,7 +50,7 @@ def sum2(c: Column | str) -> Column:
 def round_ratio_half_even(s: Column, n: Column) -> Column:
     """Integer nearest to s / n (longs, n > 0), ties to even, computed without floating point."""
     r = F.pmod(s, n)
-    q = ((s - r) / n).cast("long")
+    q = F.call_function("div", s - r, n)  # "/" is floating point and off by one for long sums
     twice = r * 2
     return (
         F.when(twice > n, q + 1)
@@ -59,18 +59,22 @@ def round_ratio_half_even(s: Column, n: Column) -> Column:
     )
 
 
-# Exact decimal type for values of unknown precision (engagement scores): 12 decimals kept,
-# up to 8 integer digits, so sums of a trillion values still fit without losing a digit.
-FINE = "decimal(20,12)"
+# Exact decimal type for values of unknown precision (engagement scores) and their sums: a double
+# of at most 1 prints with 17 digits or so, and sums keep 20 digits before the point.
+FINE = "decimal(38,18)"
 
 
-def round_decimal_ratio_half_even(s100: Column, n: Column) -> Column:
-    """Integer nearest to s100 / n, ties to even, for an exact decimal s100 and a long n > 0;
-    no step rounds before the comparison that decides the result."""
-    q = F.call_function("div", s100, n)  # truncated toward zero, exact
-    r = s100 - (q * n).cast("decimal(30,12)")  # same sign as s100, |r| < n
-    twice = F.abs(r) * 2
-    step = F.when(s100 < 0, F.lit(-1)).otherwise(F.lit(1))
+def round_decimal_percent_half_even(total: Column, n: Column) -> Column:
+    """Integer nearest to 100 * total / n, ties to even, for an exact decimal total and a long n > 0.
+    The whole part is taken off before scaling, so no step runs out of digits or rounds before the
+    comparison that decides the result."""
+    total = total.cast("decimal(37,18)")
+    whole = F.call_function("div", total, n)  # truncated toward zero
+    rest = (total - (whole * n).cast("decimal(37,18)")).cast("decimal(32,18)") * 100  # |rest| < 100 n
+    part = F.call_function("div", rest, n)
+    q = whole * 100 + part
+    twice = F.abs(rest - (part * n).cast("decimal(32,18)")) * 2
+    step = F.when(total < 0, F.lit(-1)).otherwise(F.lit(1))
     return (
         F.when(twice > n, q + step)
         .when((twice == n) & (F.pmod(q, F.lit(2)) == 1), q + step)
@@ -83,7 +87,7 @@ def mean2(c: Column | str, precise: bool = False) -> Column:
 
     With ``precise=False`` the values must print with at most two decimals and are
     summed as exact cents.  With ``precise=True`` each value is taken as the decimal
-    it prints as (12 decimals kept) and summed as a decimal.
+    it prints as (18 decimals kept) and summed as a decimal.
     """
     c = _col(c)
     n = F.count(c)
@@ -95,7 +99,7 @@ def mean2(c: Column | str, precise: bool = False) -> Column:
 
 def fine_mean2(total: Column, n: Column) -> Column:
     """Half-even 2-decimal mean from an exact decimal sum and a positive count, as a double."""
-    return round_decimal_ratio_half_even(total.cast("decimal(30,12)") * 100, n) / 100.0 + 0.0
+    return round_decimal_percent_half_even(total, n) / 100.0 + 0.0
 
 
 def mean_exact(c: Column | str) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import (
     AD_COLUMN_NAMES,
-    BROADCAST_ROW_LIMIT,
     CONVERSION_VALUE,
     DEFAULT_COST_PER_CLICK,
     ORDER_COLUMNS,
@@ -18,21 +17,14 @@ from campaignlens.sources.tables import map_missing_tokens
 BRONZE_COLUMNS = ORDER_COLUMNS + AD_COLUMN_NAMES + ("amount_spent", "conversion_value")
 
 
-def small_dimension(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for broadcast only when its row count is within ``limit``."""
-    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
-
-
 def price(raw: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_COST_PER_CLICK,
           conversion_value: float = CONVERSION_VALUE) -> DataFrame:
     """Add ``amount_spent`` = r2(clicks × rate) and ``conversion_value`` = conversion × value.
 
     The rate is looked up by the exact platform spelling; any other or null platform
-    gets ``default_rate``.  The rate card is joined, broadcast when it is small.
+    gets ``default_rate``.  Spark picks the join by the card's size.
     """
-    card = small_dimension(
-        rates.select(F.col("ad_platform").alias("_card_platform"), F.col("cost_per_click").alias("_rate"))
-    )
+    card = rates.select(F.col("ad_platform").alias("_card_platform"), F.col("cost_per_click").alias("_rate"))
     joined = raw.join(card, raw["ad_platform"] == card["_card_platform"], "left")
     rate = F.coalesce(F.col("_rate"), F.lit(default_rate))
     return joined.withColumns(
@@ -84,16 +76,14 @@ def default_priced_rows(bronze: DataFrame, rates: DataFrame) -> DataFrame:
     """Spend booked at the default rate because a card platform was spelled in another letter case.
 
     A spelling is a case miss when it matches no card name exactly but its title
-    case equals the title case of one; both card lookups are broadcast joins
-    against the (size-checked) rate card, so the drops are read once.
+    case equals the title case of one; both card lookups are joins
+    against the rate card, so the drops are read once.
     """
-    exact = small_dimension(rates.select(F.col("ad_platform").alias("_exact")))
-    by_title = small_dimension(
-        rates.select(
-            F.col("ad_platform").alias("card_platform"),
-            F.col("cost_per_click").alias("_card_rate"),
-            title_case("ad_platform").alias("_title"),
-        )
+    exact = rates.select(F.col("ad_platform").alias("_exact"))
+    by_title = rates.select(
+        F.col("ad_platform").alias("card_platform"),
+        F.col("cost_per_click").alias("_card_rate"),
+        title_case("ad_platform").alias("_title"),
     )
     rows = (
         bronze.where(F.col("ad_platform").isNotNull())

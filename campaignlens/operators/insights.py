@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.config import KPI_COLUMNS, LABEL_COLUMNS, PRICED_COLUMNS, WEEKDAYS, AD_COLUMN_NAMES
+from campaignlens.config import AD_COLUMN_NAMES, GOLD_TABLES, KPI_COLUMNS, LABEL_COLUMNS, PRICED_COLUMNS, WEEKDAYS
 from campaignlens.functions import mean2, mean_exact, r2, sum2, sum_int, with_position
 from campaignlens.operators.gold import SEGMENT_TABLES, rollup, segment_table
 
@@ -104,7 +104,15 @@ def segment_grouping_sets(silver: DataFrame) -> DataFrame:
     )
     out = grouped.select(dimension.alias("dimension"), segment.alias("segment"), "campaigns", "total_spend",
                          "total_revenue", "avg_roi")
-    return out.where((F.col("dimension") == "all") | F.col("segment").isNotNull())
+    rows = out.where((F.col("dimension") == "all") | F.col("segment").isNotNull())
+    # Grouping sets give no grand total for an empty table: a row of zeros stands in when it is missing.
+    zero = silver.sparkSession.range(1).select(
+        F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("segment"), F.lit(0).cast("long").alias("campaigns"),
+        F.lit(0.0).alias("total_spend"), F.lit(0.0).alias("total_revenue"), F.lit(None).cast("double").alias("avg_roi"),
+    )
+    both = rows.withColumn("_real", F.lit(1)).union(zero.withColumn("_real", F.lit(0)))
+    best = F.max_by(F.struct("campaigns", "total_spend", "total_revenue", "avg_roi"), "_real")
+    return both.groupBy("dimension", "segment").agg(best.alias("r")).select("dimension", "segment", "r.*")
 
 
 def ad_level_performance(silver: DataFrame) -> DataFrame:
@@ -264,6 +272,43 @@ def platform_roi_by_drop(silver: DataFrame) -> DataFrame:
     return rollup(silver, ["ad_platform", "export_file"], ("campaigns", "total_spend", "avg_roi"))
 
 
+def device_alias_groups(raw: DataFrame) -> DataFrame:
+    """Spellings of ``device_type`` that differ only in case or white space, with the rows of each: the
+    gold tables keep them apart."""
+    spellings = raw.where(F.col("device_type").isNotNull()).groupBy("device_type").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = spellings.withColumn("device_key", F.lower(F.regexp_replace("device_type", r"\p{IsWhite_Space}+", "")))
+    shared = keyed.groupBy("device_key").agg(F.count(F.lit(1)).alias("_spellings")).where("_spellings > 1")
+    return keyed.join(shared, "device_key").select("device_key", "device_type", "rows")
+
+
+def gold_row_changes(history: DataFrame) -> DataFrame:
+    """Each gold row of the two newest complete runs with its ``old`` and ``new`` values and whether it was
+    ``added``, ``removed``, ``changed`` or ``unchanged``.  A run is complete with rows for all nine tables;
+    with fewer than two complete runs there is no row."""
+    tables = history.where(F.col("table_name").isin(*GOLD_TABLES))
+    complete = tables.groupBy("run_stamp").agg(F.count_distinct("table_name").alias("n")).where(F.col("n") == len(GOLD_TABLES))
+    newest = complete.orderBy(F.desc("run_stamp")).limit(2).agg(
+        F.max("run_stamp").alias("new_run"), F.min("run_stamp").alias("old_run")
+    ).where("new_run <> old_run")
+    values = F.struct(*[c for c in history.columns if c not in ("run_stamp", "table_name", "segment")])
+    rows = tables.join(newest, F.col("run_stamp").isin(F.col("old_run"), F.col("new_run")))
+    paired = rows.groupBy("table_name", "segment", "old_run", "new_run").agg(
+        F.max(F.when(F.col("run_stamp") == F.col("old_run"), values)).alias("old"),
+        F.max(F.when(F.col("run_stamp") == F.col("new_run"), values)).alias("new"),
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("changed")
+    )
+    return paired.withColumn("change", change)
+
+
+def gold_snapshot_diff(history: DataFrame) -> DataFrame:
+    """Rows added, removed, changed and unchanged per gold table between the two newest complete runs."""
+    counts = [F.count_if(F.col("change") == c).alias(c) for c in ("added", "removed", "changed", "unchanged")]
+    return gold_row_changes(history).groupBy("table_name", "old_run", "new_run").agg(*counts)
+
+
 def location_alias_groups(normalized: DataFrame) -> DataFrame:
     """Raw spellings of standardised locations that several spellings collapse into: one row
     per (location, raw spelling) with its rows and the location's spelling count."""

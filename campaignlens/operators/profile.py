@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignlens.functions.rounding import FINE
 from campaignlens.config import AD_COLUMNS, MISSING_TOKENS, NUMERIC_AD_COLUMNS, ORDER_COLUMNS, TEXT_AD_COLUMNS, AD_COLUMN_NAMES
 
 
@@ -31,7 +32,7 @@ def _describe_aggs(c: str, exact_quartiles: bool, accuracy: int):
         quartiles = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
     # The mean divides an exact sum (integers, or decimals for fractional columns), so it does
     # not depend on how rows are split into partitions.
-    exact = F.col(c) if dict(AD_COLUMNS)[c] == "bigint" else F.col(c).cast("decimal(28,12)")
+    exact = F.col(c) if dict(AD_COLUMNS)[c] == "bigint" else F.col(c).cast(FINE)
     mean = F.when(F.count(x) > 0, F.sum(exact).cast("double") / F.count(x))
     return [
         F.count(x).alias(f"n_{c}"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.config import BRONZE_NAME, GOLD_TABLES, SILVER_NAME
+from campaignlens.config import BRONZE_NAME, GOLD_TABLES, REJECTED_NAME, SILVER_NAME
 from campaignlens.functions import sum2, sum_int
 from campaignlens.operators import gold as G
 from campaignlens.operators.bronze import to_bronze
@@ -52,30 +52,47 @@ def read_latest(spark: SparkSession, root: str, layer: str, name: str, fmt: str
     return path, S.read_snapshot(spark, path, fmt=fmt)
 
 
-def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet") -> StageReport:
-    """Read the newest complete bronze snapshot, clean it and land ``silver/clean_campaigns_<stamp>``
-    plus the quarantined rows beside it (``silver/rejected_campaigns_<stamp>``)."""
-    bronze_path, bronze = read_latest(spark, root, "bronze", BRONZE_NAME, fmt)
+def read_source(spark: SparkSession, root: str, layer: str, name: str, run: str | None, fmt: str) -> DataFrame:
+    """The complete snapshot of a run, or the newest one of any run."""
+    if run is None:
+        return read_latest(spark, root, layer, name, fmt)[1]
+    path = S.finished_snapshot(spark, root, layer, name, run)
+    if path is None:
+        raise FileNotFoundError(f"run {run} has no complete {name} in {root}/{layer}")
+    return S.read_snapshot(spark, path, fmt=fmt)
+
+
+def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet", run: str | None = None) -> StageReport:
+    """Clean a bronze snapshot (of ``run``, else the newest complete one) and land
+    ``silver/clean_campaigns_<stamp>`` with the quarantined rows beside it
+    (``silver/rejected_campaigns_<stamp>``).  Of the two, what the stamp has already is kept; the
+    counts are reported when silver is written."""
+    bronze = read_source(spark, root, "bronze", BRONZE_NAME, run, fmt)
+    landed = {name: S.finished_snapshot(spark, root, "silver", name, stamp) for name in (SILVER_NAME, REJECTED_NAME)}
+    if all(landed.values()):
+        raise FileExistsError(f"{root}/silver is complete for {stamp}")
     received, kept = Observation("rows_in"), Observation("cleaning_audit")
     firsts = dedup_keep_first(bronze.observe(received, F.count(F.lit(1)).alias("rows_in"))).observe(
         kept, F.count(F.lit(1)).alias("pairs"), F.count_if(is_valid()).alias("rows_remaining")
     )
     # Silver and the quarantined rows are independent jobs over the same bronze snapshot.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        silver_job = pool.submit(S.write_snapshot, silver_from_firsts(firsts), root, "silver", SILVER_NAME, stamp, fmt)
-        rejected_job = pool.submit(
-            S.write_snapshot, rejected_rows(bronze), root, "silver", "rejected_campaigns", stamp, fmt
-        )
-        path = silver_job.result()
-        rejected_job.result()
-    m = {**received.get, **kept.get}
-    metrics = {
-        "rows_in": m["rows_in"],
-        "duplicate_rows": m["rows_in"] - m["pairs"],
-        "invalid_rows": m["pairs"] - m["rows_remaining"],
-        "rows_removed": m["rows_in"] - m["rows_remaining"],
-        "rows_remaining": m["rows_remaining"],
-    }
+        jobs = {
+            name: pool.submit(S.write_snapshot, rows, root, "silver", name, stamp, fmt)
+            for name, rows in ((SILVER_NAME, silver_from_firsts(firsts)), (REJECTED_NAME, rejected_rows(bronze)))
+            if not landed[name]
+        }
+        paths = landed | {name: job.result() for name, job in jobs.items()}
+    path, metrics = paths[SILVER_NAME], {}
+    if SILVER_NAME in jobs:
+        m = {**received.get, **kept.get}
+        metrics = {
+            "rows_in": m["rows_in"],
+            "duplicate_rows": m["rows_in"] - m["pairs"],
+            "invalid_rows": m["pairs"] - m["rows_remaining"],
+            "rows_removed": m["rows_in"] - m["rows_remaining"],
+            "rows_remaining": m["rows_remaining"],
+        }
     silver = S.read_snapshot(spark, path, fmt=fmt)
     tables = {"silver_summary": silver_summary(silver), "rank_platforms_by_roi": rank_platforms_by_roi(silver)}
     return StageReport("silver", path, metrics, tables)
@@ -117,13 +134,16 @@ def gold_marker(root: str, stamp: str) -> str:
     return f"{root}/gold/_SUCCESS_{stamp}"
 
 
-def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet") -> StageReport:
-    """Roll the newest silver snapshot into the nine gold tables, each in ``gold/<table>/``, as CSV
-    under one stamp; mark the run complete (``gold/_SUCCESS_<stamp>``) only after all nine writes."""
-    silver_path, silver = read_latest(spark, root, "silver", SILVER_NAME, fmt)
+def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet", run: str | None = None) -> StageReport:
+    """Roll a silver snapshot (of ``run``, else the newest) into the nine gold tables, each in
+    ``gold/<table>/``, as CSV under one stamp.  Tables that the stamp has already are kept; the run is
+    marked complete (``gold/_SUCCESS_<stamp>``) only after all nine."""
+    silver = read_source(spark, root, "silver", SILVER_NAME, run, fmt)
     tables = gold_tables(silver)
 
     def write(name: str) -> str:
+        if done := S.finished_snapshot(spark, f"{root}/gold", name, name, stamp):
+            return done
         out = tables[name].drop("position")
         return S.write_snapshot(serving_types(out), f"{root}/gold", name, name, stamp, "csv")
 
@@ -137,6 +157,7 @@ def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "par
             tables["age_group_performance"], tables["gender_performance"], tables["location_performance"]
         ),
         "best_day": G.best_day(tables["day_of_week_performance"]),
+        "device_returns": tables["device_performance"].select("device_type", "avg_roi", "avg_conversion_rate"),
     }
     return StageReport("gold", f"{root}/gold", {}, {"platform_performance": tables["platform_performance"], **reports})
 

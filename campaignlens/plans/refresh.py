@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlens.config import BRONZE_NAME, SILVER_NAME
+from campaignlens.config import BRONZE_NAME, REJECTED_NAME, SILVER_NAME
 from campaignlens.plans import storage as S
 from campaignlens.plans.layers import build_gold_layer, gold_marker, ingest_raw_to_bronze, refine_bronze_to_silver
 from campaignlens.plans.serving import DATABASE, serve_gold_tables
@@ -14,8 +14,8 @@ from campaignlens.plans.serving import DATABASE, serve_gold_tables
 def completed_layers(spark: SparkSession, root: str, stamp: str) -> dict[str, bool]:
     """Which layers of the run ``stamp`` are complete in ``root``."""
     return {
-        "bronze": S.exists(spark, S.snapshot_path(root, "bronze", BRONZE_NAME, stamp) + "/_SUCCESS"),
-        "silver": S.exists(spark, S.snapshot_path(root, "silver", SILVER_NAME, stamp) + "/_SUCCESS"),
+        "bronze": S.finished_snapshot(spark, root, "bronze", BRONZE_NAME, stamp) is not None,
+        "silver": all(S.finished_snapshot(spark, root, "silver", name, stamp) for name in (SILVER_NAME, REJECTED_NAME)),
         "gold": S.exists(spark, gold_marker(root, stamp)),
     }
 
@@ -24,7 +24,7 @@ def run_all_layers(spark: SparkSession, raw: DataFrame, rates: DataFrame, root:
                    database: str = DATABASE) -> dict:
     """Run every stage that the run ``stamp`` has not completed yet, then serve its gold.
 
-    Each stage reads the snapshot its predecessor wrote; a failing stage raises and
+    Each stage reads the snapshot its predecessor wrote in this run; a failing stage raises and
     stops the run; served tables switch only to a gold run with its success marker.
     """
     stamp = stamp or S.run_stamp()
@@ -33,9 +33,9 @@ def run_all_layers(spark: SparkSession, raw: DataFrame, rates: DataFrame, root:
     if not done["bronze"]:
         reports["bronze"] = ingest_raw_to_bronze(raw, rates, root, stamp)
     if not done["silver"]:
-        reports["silver"] = refine_bronze_to_silver(spark, root, stamp)
+        reports["silver"] = refine_bronze_to_silver(spark, root, stamp, run=stamp)
     if not done["gold"]:
-        reports["gold"] = build_gold_layer(spark, root, stamp)
+        reports["gold"] = build_gold_layer(spark, root, stamp, run=stamp)
     reports["served"] = serve_gold_tables(spark, root, database)
     reports["stamp"] = stamp
     return reports

@@ -77,8 +77,8 @@ def serve_gold_tables(spark: SparkSession, root: str, database: str = DATABASE)
     # Resolve every location first; repoint only when all nine exist.
     locations = {}
     for table in GOLD_TABLES:
-        path = S.snapshot_path(f"{root}/gold", table, table, stamp)
-        if not S.exists(spark, path + "/_SUCCESS"):
+        path = S.finished_snapshot(spark, f"{root}/gold", table, table, stamp)
+        if path is None:
             raise FileNotFoundError(f"gold run {stamp} lacks {table}")
         locations[table] = path
     options = _options_sql()

@@ -2,8 +2,9 @@
 
 A snapshot is a folder ``<root>/<layer>/<name>_<YYYYMMDD_HHMMSS>/`` written by one
 Spark job.  The job's committer writes ``_SUCCESS`` only after every part file is
-in place, so "complete" means "has _SUCCESS".  A snapshot is never overwritten:
-writing to an existing folder fails.
+in place, so "complete" means "has _SUCCESS".  A complete snapshot is never overwritten:
+writing it again fails.  A run that was stopped half-way leaves a folder without the
+marker; its restart leaves that folder alone and writes ``<name>_<stamp>.retry1`` and so on.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from campaignlens.functions.lineage import checkpoint_dir
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
-_STAMP_RE = re.compile(r"^(?P<name>.+)_(?P<stamp>\d{8}_\d{6})$")
+_STAMP_RE = re.compile(r"^(?P<name>.+)_(?P<stamp>\d{8}_\d{6})(\.retry\d+)?$")
 
 # Quote with doubled quotes, keep surrounding spaces (Spark trims them by default), allow line breaks.
 CSV_OPTIONS = {
@@ -70,9 +71,27 @@ def snapshot_path(root: str, layer: str, name: str, stamp: str) -> str:
     return f"{root}/{layer}/{name}_{stamp}"
 
 
+def _attempts(spark: SparkSession, root: str, layer: str, name: str, stamp: str) -> list[str]:
+    """Folders that a run has begun for a snapshot, and the next one it would use."""
+    first = snapshot_path(root, layer, name, stamp)
+    paths = [first]
+    while exists(spark, paths[-1]):
+        paths.append(f"{first}.retry{len(paths)}")
+    return paths
+
+
+def finished_snapshot(spark: SparkSession, root: str, layer: str, name: str, stamp: str) -> str | None:
+    """Folder of a run's complete snapshot, or None."""
+    begun = _attempts(spark, root, layer, name, stamp)[:-1]
+    return next((path for path in begun if exists(spark, path + "/_SUCCESS")), None)
+
+
 def write_snapshot(df: DataFrame, root: str, layer: str, name: str, stamp: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new snapshot; an existing snapshot of the same stamp makes this fail."""
-    path = snapshot_path(root, layer, name, stamp)
+    """Write ``df`` as a new snapshot; a complete snapshot of the same stamp makes this fail."""
+    spark = df.sparkSession
+    if finished_snapshot(spark, root, layer, name, stamp):
+        raise FileExistsError(f"{root}/{layer} has a complete {name} of {stamp}")
+    path = _attempts(spark, root, layer, name, stamp)[-1]
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)

@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.config import AD_COLUMNS, AD_COLUMN_NAMES, MISSING_TOKENS
-from campaignlens.operators.bronze import small_dimension
 
-# One field after a separator: a quoted field (with "" escapes) or a run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One field after a separator: an optional quoted part (with "" escapes), then a run of non-commas.
+# The quantifiers never give back what they took, so a long field needs no deep stack.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
+_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE = r'^-?[0-9]+(\.0+)?$'
 
 
 def clean_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -31,10 +33,11 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove surrounding quotes and undouble inner quotes of a quoted field."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    body = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, body).otherwise(field)
+    """Remove the quotes around a quoted field and undouble those inside; text after the closing
+    quote is kept, and a quote that is never closed is ordinary text."""
+    whole = rf"(?s)^{_QUOTED}(.*)$"
+    body = F.replace(F.regexp_extract(field, whole, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(whole), F.concat(body, F.regexp_extract(field, whole, 2))).otherwise(field)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -75,8 +78,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         .where(F.col("_text") != "")
         .withColumn("_fields", F.transform(split_fields(F.col("_text")), unquote))
     )
-    # One header row per file: broadcast when the file count is small, else a shuffle join.
-    return data.join(small_dimension(head), "file_name")
+    return data.join(head, "file_name")
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -87,7 +89,7 @@ def _typed(name: str, kind: str) -> Column:
         whole = F.regexp_extract(value, r"^(-?[0-9]+)", 1).try_cast("bigint")
         return F.when(value.rlike(_WHOLE), whole).alias(name)
     if kind == "double":
-        return value.try_cast("double").alias(name)
+        return F.when(value.rlike(_DOUBLE), value.try_cast("double")).alias(name)
     return value.alias(name)
 
 

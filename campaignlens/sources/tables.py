@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -32,6 +31,15 @@ OBJECT_LISTING_SCHEMA = StructType(
         StructField("modified_at", TimestampType(), False),
     ]
 )
+GOLD_HISTORY_SCHEMA = StructType(
+    [StructField(c, StringType(), False) for c in ("run_stamp", "table_name", "segment")]
+    + [StructField(c, LongType(), True) for c in ("campaigns", "impressions", "clicks", "conversions")]
+    + [StructField(c, DoubleType(), True) for c in (
+        "spend", "revenue", "profit", "avg_ctr", "avg_conversion_rate", "avg_cpc", "avg_cpa", "avg_roi", "avg_roas",
+        "avg_engagement", "avg_quality_score")]
+    + [StructField("budget_recommendation", StringType(), True),
+       StructField("suggested_budget_allocation_pct", DoubleType(), True), StructField("value", StringType(), True)]
+)
 EXPORT_LINES_SCHEMA = StructType(
     [
         StructField("file_name", StringType(), False),
@@ -45,23 +53,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan whose files split into fewer partitions than the cluster has cores.
-
-    A large drop set splits into many partitions and is returned as is; a few big
-    row groups would otherwise leave all pre-shuffle work to a handful of tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash a per-row id rather than round-robin: no pre-shuffle sort, and a scan replays
-        # the same ids, so a retried task sends the same rows to the same partitions.
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
-
-
 def read_ad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows of the raw export drops, exactly as stored."""
-    return spread(spark.read.schema(AD_RECORDS_SCHEMA).parquet(table_path(data_dir, "ad_records")))
+    return spark.read.schema(AD_RECORDS_SCHEMA).parquet(table_path(data_dir, "ad_records"))
 
 
 def read_platform_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +70,12 @@ def read_object_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of partner CSV drops, as received."""
-    return spread(spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, "export_lines")))
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(data_dir, "export_lines"))
+
+
+def read_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the gold tables that past refreshes stored."""
+    return spark.read.schema(GOLD_HISTORY_SCHEMA).parquet(table_path(data_dir, "gold_history"))
 
 
 def map_missing_tokens(df: DataFrame, columns=TEXT_AD_COLUMNS) -> DataFrame:

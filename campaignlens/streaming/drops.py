@@ -184,7 +184,7 @@ class PlatformKpiStream(_CounterStream):
         silver = changes.where(F.col("_valid") & F.col("ad_platform").isNotNull())
         terms = _platform_terms()
         return silver.groupBy("ad_platform").agg(
-            *[F.sum(expr * F.col("_sign")).alias(name) for name, expr in terms]
+            *[F.sum(F.when(F.col("_sign") < 0, -expr).otherwise(expr)).alias(name) for name, expr in terms]
         )
 
     def table_now(self) -> DataFrame | None:

@@ -3,6 +3,8 @@ blank and malformed lines."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from campaignlens.sources import partner_csv as P
 from campaignlens.sources.tables import EXPORT_LINES_SCHEMA
 
@@ -53,3 +55,29 @@ def test_schema_drift(spark):
     row = P.csv_schema_drift(_lines(spark)).collect()[0]
     assert row["has_bom"] and row["header_fields"] == 15
     assert row["missing"] == [] and row["extra"] == ["campaign_note"] and row["reordered"]
+
+
+def test_awkward_fields(spark):
+    # Made-up fields: very long, with line separators, text after a quote, a quote never closed.
+    from campaignlens.sources.partner_csv import clean_line, split_fields, unquote
+
+    long = "x, " * 40_000
+    cases = {
+        f'a,"{long}",b': ["a", long, "b"],
+        '"one\u0085two\rthree",4': ["one\u0085two\rthree", "4"],
+        '"ab"cd,e': ["abcd", "e"],
+        '"say ""hi""",': ['say "hi"', ""],
+        '"open,e': ['"open', "e"],
+        "a\r\r": ["a\r"],
+    }
+    lines = spark.createDataFrame([(line,) for line in cases], "line string")
+    found = lines.select("line", F.transform(split_fields(clean_line(F.col("line"))), unquote).alias("fields")).collect()
+    assert {r["line"]: r["fields"] for r in found} == cases
+
+
+def test_header_scan_is_filtered_in_the_file(spark, small_dir):
+    from campaignlens.sources.partner_csv import headers
+    from campaignlens.sources.tables import read_export_lines
+
+    plan = headers(read_export_lines(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(line_no,1)" in plan
