@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.lineage import cut_lineage
+from campaignlens.llm.frequent import most_frequent
 from campaignlens.llm.texts import utf8
 
 ORDER = 3
@@ -180,15 +181,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Recor
 def learn(docs: DataFrame, word_counts: DataFrame, order: int = ORDER, alphabet: int = ALPHABET) -> Automaton:
     """Learn from the whole ``text`` of every row; ``word_counts`` is :func:`count_words` of the same rows."""
     total, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = word_counts.where("word <> ''").orderBy(F.desc("n"), "word").limit(alphabet - 1).collect()
+    frequent = most_frequent(word_counts.where("word <> ''"), alphabet - 1).collect()
     ends = word_counts.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent.sort(key=lambda r: r["word"])
     words = [b"", *(r["word"].encode() for r in frequent)]
     model = Automaton(words, np.array([ends, *(r["n"] for r in frequent)], np.int64), total, distinct, [], [])
     for _ in range(order - 1):
         shared = docs.sparkSession.sparkContext.broadcast(model)
         counted = docs.select("text").mapInArrow(lambda batches, m=shared: _count_grams(batches, m), "gram long, n long")
         kept = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= FEWEST_USES)
-        rows = kept.orderBy(F.desc("n"), "gram").limit(MOST_STATES).toArrow().sort_by("gram")
+        rows = most_frequent(cut_lineage(kept), MOST_STATES).toArrow().sort_by("gram")
         grams, counts = (rows[c].to_numpy().astype(np.int64) for c in ("gram", "n"))
         model = Automaton(words, model.word_counts, total, distinct, [*model.grams, grams], [*model.counts, counts])
     return model

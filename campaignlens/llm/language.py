@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.functions.lineage import cut_lineage
+from campaignlens.llm.frequent import most_frequent
 from campaignlens.llm.texts import utf8
 
 ORDER = 4
@@ -79,6 +81,8 @@ def build_trees(languages: list[str], language: np.ndarray, grams: np.ndarray, c
     named = [(1 << 8 * k) | past & ((1 << 8 * k) - 1) for k in range(ORDER + 1)]
     names, where = np.unique(np.concatenate(named), return_inverse=True)
     weight = np.bincount(where, np.tile(counts, ORDER + 1))
+    if not len(names):
+        names, weight = np.array([1]), np.array([0])
     most = max(1, table_bytes // (4 * width * len(languages)))
     if len(names) > most:
         names = names[weight > np.partition(weight, -most)[-most]] if most > 1 else names[:1]
@@ -126,7 +130,7 @@ def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Co
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_per_language / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     counted = usable.where(drawn).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
-    rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "gram").limit(MOST_GRAMS).toArrow()
+    rows = most_frequent(cut_lineage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), MOST_GRAMS).toArrow()
     languages = sorted(sizes)
     index = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
     return build_trees(languages, index.astype(np.int64), rows["gram"].to_numpy(), rows["n"].to_numpy())
