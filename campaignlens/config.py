@@ -67,6 +67,13 @@ SPEND_BINS = ((0.0, 5.0, "Low"), (5.0, 10.0, "Medium"), (10.0, 20.0, "High"), (2
 # Budget advice on the rounded average ROI: (exclusive lower threshold, advice); the last entry is the fallback.
 BUDGET_RULES = ((200.0, "Increase Budget +30%"), (100.0, "Increase Budget +15%"), (50.0, "Maintain Budget"))
 BUDGET_FALLBACK = "Reduce Budget -20%"
+# What each advice does to a platform's spend.
+RECOMMENDED_SPEND = {
+    "Increase Budget +30%": 1.30,
+    "Increase Budget +15%": 1.15,
+    "Maintain Budget": 1.00,
+    "Reduce Budget -20%": 0.80,
+}
 
 # Calendar order of weekday names used by the weekday table.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

@@ -42,10 +42,9 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(bronze_rows(spark, data_dir))
 
 
-def shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows for queries that read silver several times: checkpointed once into the
-    session's checkpoint folder (lineage cut, survives executor loss) and read back."""
-    return cut_lineage(silver_rows(spark, data_dir))
+def shared_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of every gold segment, stored once for queries that derive several tables."""
+    return cut_lineage(G.all_segments(silver_rows(spark, data_dir)))
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +180,23 @@ def rank_platforms_by_roi(spark, data_dir):
 
 
 def gold_reconciliation(spark, data_dir):
-    return I.gold_reconciliation(shared_silver(spark, data_dir))
+    return I.gold_reconciliation(shared_segments(spark, data_dir))
+
+
+def gold_key_insights(spark, data_dir):
+    return I.gold_key_insights(shared_segments(spark, data_dir))
+
+
+def budget_shift_plan(spark, data_dir):
+    return I.budget_shift_plan(G.platform_performance(silver_rows(spark, data_dir)))
+
+
+def platform_audience_overlap(spark, data_dir):
+    return I.platform_audience_overlap(silver_rows(spark, data_dir))
+
+
+def platform_advice_history(spark, data_dir):
+    return I.platform_advice_history(read_gold_history(spark, data_dir))
 
 
 def kpi_anomalies(spark, data_dir):

@@ -25,42 +25,42 @@ from campaignlens.functions import (
 )
 
 # Measure kinds: how a gold column is computed from one silver column.
-def _count(c):
+def count_of(c):
     return F.count(c)
 
 
-def _int_sum(c):
+def whole_sum(c):
     return sum_int(c)
 
 
-def _money_sum(c):
+def money_sum(c):
     return sum2(c)
 
 
-def _mean2(c):
+def rounded_mean(c):
     return mean2(c, precise=(c == "engagement_score"))
 
 
 MEASURES = {
-    "campaigns": (_count, "user_id"),
-    "total_campaigns": (_count, "user_id"),
-    "total_impressions": (_int_sum, "impressions"),
-    "total_clicks": (_int_sum, "clicks"),
-    "conversions": (_int_sum, "conversion"),
-    "total_conversions": (_int_sum, "conversion"),
-    "spend": (_money_sum, "amount_spent"),
-    "total_spend": (_money_sum, "amount_spent"),
-    "revenue": (_money_sum, "conversion_value"),
-    "total_revenue": (_money_sum, "conversion_value"),
-    "total_profit": (_money_sum, "profit"),
-    "avg_ctr": (_mean2, "ctr"),
-    "avg_conversion_rate": (_mean2, "conversion_rate"),
-    "avg_cpc": (_mean2, "cost_per_click"),
-    "avg_cpa": (_mean2, "cost_per_conversion"),
-    "avg_roi": (_mean2, "roi_percentage"),
-    "avg_roas": (_mean2, "roas"),
-    "avg_engagement": (_mean2, "engagement_score"),
-    "avg_quality_score": (_mean2, "quality_score"),
+    "campaigns": (count_of, "user_id"),
+    "total_campaigns": (count_of, "user_id"),
+    "total_impressions": (whole_sum, "impressions"),
+    "total_clicks": (whole_sum, "clicks"),
+    "conversions": (whole_sum, "conversion"),
+    "total_conversions": (whole_sum, "conversion"),
+    "spend": (money_sum, "amount_spent"),
+    "total_spend": (money_sum, "amount_spent"),
+    "revenue": (money_sum, "conversion_value"),
+    "total_revenue": (money_sum, "conversion_value"),
+    "total_profit": (money_sum, "profit"),
+    "avg_ctr": (rounded_mean, "ctr"),
+    "avg_conversion_rate": (rounded_mean, "conversion_rate"),
+    "avg_cpc": (rounded_mean, "cost_per_click"),
+    "avg_cpa": (rounded_mean, "cost_per_conversion"),
+    "avg_roi": (rounded_mean, "roi_percentage"),
+    "avg_roas": (rounded_mean, "roas"),
+    "avg_engagement": (rounded_mean, "engagement_score"),
+    "avg_quality_score": (rounded_mean, "quality_score"),
 }
 
 
@@ -148,7 +148,10 @@ def weekday_position(day: Column) -> Column:
 
 def day_of_week_performance(silver: DataFrame) -> DataFrame:
     """Weekday table with ``position``: Monday..Sunday first, then other texts in code-point order."""
-    days = segment_table(silver, "day_of_week_performance")
+    return in_weekday_order(segment_table(silver, "day_of_week_performance"))
+
+
+def in_weekday_order(days: DataFrame) -> DataFrame:
     return with_position(days, [weekday_position(F.col("day_of_week")), F.col("day_of_week")])
 
 
@@ -180,33 +183,29 @@ def best_day(days: DataFrame) -> DataFrame:
 
 
 def executive_summary(silver: DataFrame) -> DataFrame:
-    """Eleven formatted headline rows (metric, value, position).  Sums and means are exact and
-    rounded half to even only when formatted.
-
-    One ``rollup`` over the platform gives both the platform rows (for the best platform
-    and its advice) and the grand total row, so silver is read once.
-    """
+    """The eleven headline rows from one ``rollup`` of silver over the platform."""
     key, measures = SEGMENT_TABLES["platform_performance"]
     grouped = silver.rollup(key).agg(
-        *[measure(m) for m in measures],
-        F.count(F.lit(1)).alias("rows"),
-        mean2("roi_percentage").alias("roi"),
-        mean2("ctr").alias("ctr_mean"),
-        mean2("conversion_rate").alias("conversion_rate_mean"),
-        mean2("cost_per_conversion").alias("cpa"),
-        F.grouping_id().alias("_gid"),
+        *[measure(m) for m in measures], F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_gid")
     )
-    platforms = with_budget_advice(grouped.where((F.col("_gid") == 0) & F.col(key).isNotNull()).select(key, *measures))
-    totals = grouped.where(F.col("_gid") == 1).select(
+    platforms = grouped.where((F.col("_gid") == 0) & F.col(key).isNotNull()).select(key, *measures)
+    return headlines(with_budget_advice(platforms), grouped.where(F.col("_gid") == 1))
+
+
+def headlines(platforms: DataFrame, totals: DataFrame) -> DataFrame:
+    """Eleven formatted headline rows (metric, value, position) from the platform table and the measures
+    over all rows (one row, or none for an empty silver).  Sums and means are exact and rounded half
+    to even only when formatted."""
+    totals = totals.select(
         "rows",
         F.col("total_spend").alias("spend"),
         F.col("total_revenue").alias("revenue"),
         F.col("total_profit").alias("profit"),
-        "roi",
-        F.col("ctr_mean").alias("ctr"),
-        F.col("conversion_rate_mean").alias("conversion_rate"),
+        F.col("avg_roi").alias("roi"),
+        F.col("avg_ctr").alias("ctr"),
+        F.col("avg_conversion_rate").alias("conversion_rate"),
         F.col("total_conversions").alias("conversions"),
-        "cpa",
+        F.col("avg_cpa").alias("cpa"),
     )
     # One totals row and at most one best-platform row, merged into one row without a join.
     best = best_platform(platforms).select(
@@ -241,6 +240,42 @@ def executive_summary(silver: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+SEGMENT_KEYS = [key for key, _ in SEGMENT_TABLES.values()]
+ALL_ROWS = (1 << len(SEGMENT_KEYS)) - 1  # grouping id with every key's bit set, that is, not grouped
+
+
+SEGMENT_SETS = [[key] for key in SEGMENT_KEYS] + [[]]
+
+
+def all_segments(silver: DataFrame) -> DataFrame:
+    """Every measure for every value of every segment key, and over all rows, from one pass over silver.
+
+    Grouping sets aggregate each row once per key before the shuffle, so only segments move.  Store the
+    result before deriving several tables from it.
+    """
+    return silver.groupingSets(SEGMENT_SETS, *SEGMENT_KEYS).agg(
+        *[measure(m) for m in MEASURES], F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_gid")
+    )
+
+
+def segments_of(segments: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`all_segments` for one key, the null key included."""
+    bit = 1 << (len(SEGMENT_KEYS) - 1 - SEGMENT_KEYS.index(key))
+    return segments.where(F.col("_gid") == ALL_ROWS - bit)
+
+
+def table_from_segments(segments: DataFrame, name: str) -> DataFrame:
+    """One of the nine gold tables."""
+    if name == "executive_summary":
+        platforms = table_from_segments(segments, "platform_performance")
+        return headlines(platforms, segments.where(F.col("_gid") == ALL_ROWS))
+    key, measures = SEGMENT_TABLES[name]
+    table = segments_of(segments, key).where(F.col(key).isNotNull()).select(key, *measures)
+    if name == "platform_performance":
+        return with_budget_advice(table)
+    return in_weekday_order(table) if name == "day_of_week_performance" else table
+
+
 def best_demographics_from_silver(silver: DataFrame) -> DataFrame:
     """Best age group, gender and location in one pass: grouping sets over the three keys give
     the three segment tables' average ROI at once."""
@@ -265,6 +300,7 @@ def best_demographics_from_silver(silver: DataFrame) -> DataFrame:
 __all__ = [
     "MEASURES",
     "SEGMENT_TABLES",
+    "all_segments",
     "argmax_row",
     "best_day",
     "best_demographics",
@@ -272,11 +308,14 @@ __all__ = [
     "best_platform",
     "day_of_week_performance",
     "executive_summary",
+    "headlines",
     "measure",
     "platform_performance",
     "rollup",
     "round_ratio_half_even",
     "segment_table",
+    "segments_of",
+    "table_from_segments",
     "weekday_position",
     "with_budget_advice",
 ]

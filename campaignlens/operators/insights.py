@@ -3,12 +3,22 @@ user and ad level rollups, reach and quantiles, anomalies and reconciliation."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.config import AD_COLUMN_NAMES, GOLD_TABLES, KPI_COLUMNS, LABEL_COLUMNS, PRICED_COLUMNS, WEEKDAYS
+from campaignlens.config import AD_COLUMN_NAMES, GOLD_TABLES, KPI_COLUMNS, LABEL_COLUMNS, PRICED_COLUMNS, RECOMMENDED_SPEND, WEEKDAYS
 from campaignlens.functions import mean2, mean_exact, r2, sum2, sum_int, with_position
-from campaignlens.operators.gold import SEGMENT_TABLES, rollup, segment_table
+from campaignlens.operators.gold import (
+    ALL_ROWS,
+    SEGMENT_TABLES,
+    best_day,
+    best_demographics,
+    rollup,
+    segments_of,
+    table_from_segments,
+)
 
 
 def silver_summary(silver: DataFrame) -> DataFrame:
@@ -230,40 +240,29 @@ def kpi_anomalies(silver: DataFrame) -> DataFrame:
 _RECONCILED = [(table, SEGMENT_TABLES[table][0]) for table in SEGMENT_TABLES]
 
 
-def gold_reconciliation(silver: DataFrame, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+def gold_reconciliation(segments: DataFrame) -> DataFrame:
     """Check per segment table that its campaigns plus the null-key campaigns equal all campaigns.
 
-    Segment counts and campaign sums come from the gold tables themselves; the
-    null-key and overall campaign counts from one aggregate over silver.  The
-    nine one-row results are merged by a union, never a join.
+    ``segments`` are the rows of :func:`all_segments`, from which the gold tables are made.
     """
-    counted = silver.where(F.col("user_id").isNotNull())
-    totals = counted.agg(
-        F.count(F.lit(1)).alias("all_campaigns"),
-        *[F.count_if(F.col(key).isNull()).alias(f"null_{key}") for _, key in _RECONCILED],
-    )
-    stacked = totals.selectExpr(
-        f"stack({len(_RECONCILED)}, "
-        + ", ".join(f"'{table}', null_{key}" for table, key in _RECONCILED)
-        + ") as (table_name, null_key_campaigns)",
-        "all_campaigns",
+    # Every campaign is in exactly one row of each key, and once in the row over all.
+    all_campaigns = segments.agg(
+        F.coalesce(F.sum(F.when(F.col("_gid") == ALL_ROWS, F.col("campaigns"))), F.lit(0)).alias("all_campaigns")
     )
-    parts = None
+    parts = []
     for table, key in _RECONCILED:
-        gold = tables[table] if tables else segment_table(silver, table)
-        measure = SEGMENT_TABLES[table][1][0]
-        one = gold.agg(
+        has_key = F.col(key).isNotNull()
+        parts.append(segments_of(segments, key).agg(
             F.lit(table).alias("table_name"),
             F.lit(key).alias("key_column"),
-            F.count(F.lit(1)).alias("segments"),
-            F.coalesce(F.sum(measure), F.lit(0)).cast("long").alias("campaigns_in_segments"),
-        )
-        parts = one if parts is None else parts.unionByName(one)
-    out = parts.join(stacked, "table_name")
-    return out.select(
-        "table_name", "key_column", "segments", "campaigns_in_segments", "null_key_campaigns", "all_campaigns",
-        ((F.col("campaigns_in_segments") + F.col("null_key_campaigns")) == F.col("all_campaigns")).alias("balanced"),
-    )
+            F.count_if(has_key).alias("segments"),
+            F.coalesce(F.sum(F.when(has_key, F.col("campaigns"))), F.lit(0)).alias("campaigns_in_segments"),
+            F.coalesce(F.sum(F.when(~has_key, F.col("campaigns"))), F.lit(0)).alias("null_key_campaigns"),
+        ))
+    # The right side is a single row.
+    out = reduce(DataFrame.unionByName, parts).join(F.broadcast(all_campaigns))
+    balanced = F.col("campaigns_in_segments") + F.col("null_key_campaigns") == F.col("all_campaigns")
+    return out.withColumn("balanced", balanced)
 
 
 def platform_roi_by_drop(silver: DataFrame) -> DataFrame:
@@ -281,13 +280,102 @@ def device_alias_groups(raw: DataFrame) -> DataFrame:
     return keyed.join(shared, "device_key").select("device_key", "device_type", "rows")
 
 
+def complete_runs(history: DataFrame) -> DataFrame:
+    """``run_stamp`` of the runs that stored rows of all nine gold tables."""
+    tables = history.where(F.col("table_name").isin(*GOLD_TABLES))
+    found = tables.groupBy("run_stamp").agg(F.count_distinct("table_name").alias("n"))
+    return found.where(F.col("n") == len(GOLD_TABLES)).select("run_stamp")
+
+
+def platform_advice_history(history: DataFrame) -> DataFrame:
+    """Complete runs whose budget recommendation for a platform differs from the one before, with the
+    average ROI of both.  Runs without the platform are skipped, and its first run gives no row."""
+    seen = (
+        history.where("table_name = 'platform_performance'").join(complete_runs(history), "run_stamp")
+        .select(F.col("segment").alias("ad_platform"), "run_stamp", "budget_recommendation", "avg_roi").distinct()
+    )
+    before = Window.partitionBy("ad_platform").orderBy("run_stamp")
+    told = seen.withColumn("_last", F.lag(F.struct("run_stamp", "budget_recommendation", "avg_roi")).over(before))
+    changed = F.col("_last").isNotNull() & ~F.col("_last.budget_recommendation").eqNullSafe(F.col("budget_recommendation"))
+    return told.where(changed).select(
+        "ad_platform",
+        "run_stamp",
+        F.col("_last.run_stamp").alias("previous_run_stamp"),
+        F.col("_last.budget_recommendation").alias("previous_recommendation"),
+        "budget_recommendation",
+        F.col("_last.avg_roi").alias("previous_avg_roi"),
+        "avg_roi",
+    )
+
+
+def platform_audience_overlap(silver: DataFrame) -> DataFrame:
+    """Users reached on both of two platforms, per pair that shares any, also as a share of each side.
+
+    Users are counted per set of platforms first, so pairs are made from the few different sets and
+    not from users.
+    """
+    reached = silver.where(F.col("user_id").isNotNull() & F.col("ad_platform").isNotNull())
+    sets = reached.groupBy("user_id").agg(F.sort_array(F.collect_set("ad_platform")).alias("platforms"))
+    counted = sets.groupBy("platforms").agg(F.count(F.lit(1)).alias("users"))
+    pairs = (
+        counted.select("users", "platforms", F.posexplode("platforms").alias("_at", "platform_a"))
+        .select("users", "platform_a", F.explode(F.expr("slice(platforms, _at + 1, size(platforms))")).alias("platform_b"))
+        .groupBy("platform_a", "platform_b").agg(F.sum("users").alias("shared"))
+    )
+    # A platform paired with itself holds all of its users.
+    alone = pairs.where("platform_a = platform_b")
+    a, b = (alone.select(F.col("platform_a").alias(f"platform_{x}"), F.col("shared").alias(f"users_{x}")) for x in "ab")
+    return pairs.where("platform_a <> platform_b").join(a, "platform_a").join(b, "platform_b").select(
+        "platform_a", "platform_b", "users_a", "users_b", F.col("shared").alias("shared_users"),
+        (F.col("shared") / F.col("users_a") * 100.0).alias("shared_pct_a"),
+        (F.col("shared") / F.col("users_b") * 100.0).alias("shared_pct_b"),
+    )
+
+
+def budget_shift_plan(platforms: DataFrame) -> DataFrame:
+    """What each platform of the platform table spends now, would spend under its recommendation, and
+    would get under the suggested allocation.  A zero divisor or a null operand gives null."""
+    cents = F.sum(F.rint(F.col("total_spend") * 100.0).cast("long")).over(Window.partitionBy())
+    spend, budget = F.col("total_spend"), F.col("_budget")
+    factor = F.create_map(*[F.lit(x) for advice in RECOMMENDED_SPEND.items() for x in advice])
+    return platforms.withColumn("_budget", cents / 100.0).select(
+        "ad_platform",
+        spend.alias("current_spend"),
+        F.when(budget != 0, spend / budget * 100.0).alias("current_share_pct"),
+        (spend * factor[F.col("budget_recommendation")]).alias("spend_by_recommendation"),
+        (budget * F.col("suggested_budget_allocation_pct") / 100.0).alias("spend_by_allocation"),
+        "avg_roi",
+        F.when(spend != 0, F.col("total_profit") / spend * 100.0).alias("return_on_spend_pct"),
+    )
+
+
+def gold_key_insights(segments: DataFrame) -> DataFrame:
+    """The gold job's report in one table: headline figures, advice per platform, best audience, returns
+    per device and best day, each under its ``section``."""
+    table = {name: table_from_segments(segments, name) for name in GOLD_TABLES}
+
+    def section(name, rows, label, *columns):
+        return rows.select(F.lit(name).alias("section"), F.col(label).alias("name"), *columns)
+
+    advice = ("avg_roi", "total_profit", "budget_recommendation", "suggested_budget_allocation_pct")
+    parts = [
+        section("summary", table["executive_summary"], "metric", "value"),
+        section("platform", table["platform_performance"], "ad_platform", *advice),
+        section("device", table["device_performance"], "device_type", "avg_roi", "avg_conversion_rate"),
+        section("best_day", best_day(table["day_of_week_performance"]), "day_of_week", "avg_roi", "total_conversions"),
+    ]
+    best = best_demographics(*[table[f"{name}_performance"] for name in ("age_group", "gender", "location")])
+    parts.append(best.select(F.concat(F.lit("best_"), "dimension").alias("section"), F.col("best_value").alias("name"), "avg_roi"))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("section", "name", "value", "avg_roi", "avg_conversion_rate", "total_conversions", *advice[1:])
+
+
 def gold_row_changes(history: DataFrame) -> DataFrame:
     """Each gold row of the two newest complete runs with its ``old`` and ``new`` values and whether it was
     ``added``, ``removed``, ``changed`` or ``unchanged``.  A run is complete with rows for all nine tables;
     with fewer than two complete runs there is no row."""
     tables = history.where(F.col("table_name").isin(*GOLD_TABLES))
-    complete = tables.groupBy("run_stamp").agg(F.count_distinct("table_name").alias("n")).where(F.col("n") == len(GOLD_TABLES))
-    newest = complete.orderBy(F.desc("run_stamp")).limit(2).agg(
+    newest = complete_runs(history).orderBy(F.desc("run_stamp")).limit(2).agg(
         F.max("run_stamp").alias("new_run"), F.min("run_stamp").alias("old_run")
     ).where("new_run <> old_run")
     values = F.struct(*[c for c in history.columns if c not in ("run_stamp", "table_name", "segment")])

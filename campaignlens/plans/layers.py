@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import BRONZE_NAME, GOLD_TABLES, REJECTED_NAME, SILVER_NAME
 from campaignlens.functions import sum2, sum_int
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators import gold as G
 from campaignlens.operators.bronze import to_bronze
 from campaignlens.operators.cleaning import dedup_keep_first, is_valid, rejected_rows
@@ -116,18 +117,10 @@ def serving_types(df: DataFrame) -> DataFrame:
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
-    """The nine gold tables of one silver snapshot, keyed by table name."""
-    platforms = G.platform_performance(silver)
-    tables = {"platform_performance": platforms}
-    for name in G.SEGMENT_TABLES:
-        if name == "platform_performance":
-            continue
-        if name == "day_of_week_performance":
-            tables[name] = G.day_of_week_performance(silver)
-        else:
-            tables[name] = G.segment_table(silver, name)
-    tables["executive_summary"] = G.executive_summary(silver)
-    return tables
+    """The nine gold tables of one silver snapshot, keyed by table name.  Silver is read once; the
+    tables come from its stored segments."""
+    segments = cut_lineage(G.all_segments(silver))
+    return {name: G.table_from_segments(segments, name) for name in GOLD_TABLES}
 
 
 def gold_marker(root: str, stamp: str) -> str:
@@ -147,7 +140,7 @@ def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "par
         out = tables[name].drop("position")
         return S.write_snapshot(serving_types(out), f"{root}/gold", name, name, stamp, "csv")
 
-    # The nine writes are independent Spark jobs over one silver snapshot; submitting them
+    # The nine writes are independent small jobs over the stored segments; submitting them
     # together lets the scheduler overlap them.  Any failure propagates before the marker.
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
         list(pool.map(write, GOLD_TABLES))

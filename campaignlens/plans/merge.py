@@ -3,32 +3,30 @@ rebuilding it from every drop.
 
 The table holds, per (user_id, ad_id), the key's first bronze row by
 (export_file, line_no) over every drop merged so far, whether that row is valid,
-and its silver columns when it is.  It is stored hash-partitioned into buckets of
-keys (``key_bucket=k`` folders); a merge reads and rewrites only the buckets its
-keys fall in (dynamic partition overwrite), so untouched keys are never read or
-written.  Merging is idempotent: merging a drop twice leaves the table as it was,
-which makes a restarted merge safe even before the drop log records it.
+and its silver columns when it is.  A merge adds one folder with the rows that became
+first (``_sign`` 1) and those they replaced (-1), and rewrites nothing: a reader takes
+the first of a key's rows in all folders.  So a merge that is stopped leaves the table
+as it was, and merging a drop twice adds nothing.  Now and then the first rows are
+stored anew as one folder, from which readers then start.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.config import CAMPAIGN_KEY, KPI_COLUMNS, LABEL_COLUMNS, ORDER_COLUMNS
+from campaignlens.config import CAMPAIGN_KEY, GOLD_TABLES, KPI_COLUMNS, LABEL_COLUMNS, ORDER_COLUMNS
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators.bronze import BRONZE_COLUMNS
 from campaignlens.operators.cleaning import dedup_keep_first, is_valid, normalize_columns
+from campaignlens.operators.counters import COUNTER_KEYS, count_changes, segments_from_counters
+from campaignlens.operators.gold import table_from_segments
 from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.plans import storage as S
-from campaignlens.functions.lineage import cut_lineage
-
-DEFAULT_BUCKETS = 64
 
-
-def key_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*CAMPAIGN_KEY), F.lit(buckets)).cast("int")
+COMPACT_AFTER = 16  # merges between two times that the first rows are stored anew
 
 
 def _same_key(left: DataFrame, right: DataFrame) -> Column:
@@ -58,86 +56,107 @@ def with_silver_columns(firsts: DataFrame) -> DataFrame:
     return enriched.select(*cols)
 
 
-@dataclass
-class MergeResult:
-    """A prepared merge: the new content of the touched buckets, and the rows of the batch's
-    keys before and after (``_sign`` -1 and +1) for keys whose first row changed, which
-    consumers turn into additive deltas.  Both are materialized in the checkpoint folder."""
-
-    merged: DataFrame
-    changes: DataFrame
-    buckets_touched: int
-
-
 class FirstRowTable:
-    """The keyed keep-first table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
-
-    def exists(self) -> bool:
-        # Dynamic partition overwrite commits bucket folders without a root _SUCCESS; the
-        # folder appears only when the first merge's job commits.
-        return S.exists(self.spark, self.path)
+    """The keyed keep-first table at ``path``, with one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
+        self.spark, self.path, self.compact_after = spark, path.rstrip("/"), compact_after
+
+    def changes_after(self, number: int) -> tuple[int, DataFrame | None]:
+        """Rows that came and went in the merges after ``number``, and the number of the last merge."""
+        merges = {n: path for n, path in S.versions(self.spark, f"{self.path}/changes").items() if n > number}
+        return max(merges, default=number), self.spark.read.parquet(*merges.values()) if merges else None
+
+    def _stored(self) -> DataFrame | None:
+        """Rows that are or were a key's first."""
+        compact = S.versions(self.spark, f"{self.path}/compact")
+        _, changes = self.changes_after(max(compact, default=0))
+        rows = None if changes is None else changes.where("_sign = 1").drop("_sign")
+        if not compact:
+            return rows
+        base = self.spark.read.parquet(compact[max(compact)])
+        return base if rows is None else base.unionByName(rows)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The first row of every key, with ``_valid``."""
+        stored = self._stored()
+        if stored is None:
+            raise FileNotFoundError(f"nothing was merged into {self.path} yet")
+        return dedup_keep_first(stored)
 
     def silver(self) -> DataFrame:
         """Current silver rows: keys whose first row is valid."""
-        return self.read().where(F.col("_valid")).drop("_valid", "key_bucket")
-
-    def merge(self, bronze_batch: DataFrame) -> MergeResult:
-        """Fold a batch of bronze rows (whole drops) into the table."""
-        result = self.prepare(bronze_batch)
-        self.commit(result)
-        return result
-
-    def commit(self, result: MergeResult) -> None:
-        """Replace the touched buckets with their merged content."""
-        (
-            result.merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key_bucket")
-            .parquet(self.path)
-        )
-
-    def prepare(self, bronze_batch: DataFrame) -> MergeResult:
-        """Compute the merge of a batch without writing the table."""
-        batch_first = with_silver_columns(dedup_keep_first(bronze_batch.select(*BRONZE_COLUMNS))).withColumn(
-            "key_bucket", key_bucket(self.buckets)
-        )
-        if not self.exists():
-            merged = cut_lineage(batch_first)
-            changes = merged.withColumn("_sign", F.lit(1))
-            touched = self.buckets
+        return self.read().where(F.col("_valid")).drop("_valid")
+
+    def merge(self, bronze_batch: DataFrame) -> None:
+        """Fold a batch of bronze rows (whole drops) into the table.  Of the stored rows only those
+        with a key of the batch are shuffled, and only changed keys are written."""
+        batch = with_silver_columns(dedup_keep_first(bronze_batch.select(*BRONZE_COLUMNS)))
+        stored = self._stored()
+        if stored is None:
+            changes = batch.withColumn("_sign", F.lit(1))
         else:
-            state = self.read()
-            # Buckets this batch touches: at most ``buckets`` rows, a bound known in advance.
-            buckets = batch_first.select("key_bucket").distinct()
-            old = state.join(F.broadcast(buckets), "key_bucket", "left_semi")
-            merged = cut_lineage(dedup_keep_first(old.unionByName(batch_first)))
-            keys = batch_first.select(*CAMPAIGN_KEY)
-            before = old.join(keys, _same_key(old, keys), "left_semi")
-            after = merged.join(keys, _same_key(merged, keys), "left_semi")
-            pos_before = before.select(
-                *[F.col(k).alias(f"_b_{k}") for k in CAMPAIGN_KEY],
-                F.struct(*ORDER_COLUMNS).alias("_b_pos"),
-            )
-            cond = None
-            for k in CAMPAIGN_KEY:
-                c = after[k].eqNullSafe(pos_before[f"_b_{k}"])
-                cond = c if cond is None else cond & c
-            moved = after.join(pos_before, cond, "left").where(
-                F.col("_b_pos").isNull() | (F.col("_b_pos") != F.struct(*ORDER_COLUMNS))
-            )
-            gained = moved.drop(*[f"_b_{k}" for k in CAMPAIGN_KEY], "_b_pos").withColumn("_sign", F.lit(1))
-            lost = before.join(
-                gained.select(*CAMPAIGN_KEY), _same_key(before, gained.select(*CAMPAIGN_KEY)), "left_semi"
-            ).withColumn("_sign", F.lit(-1))
-            changes = cut_lineage(gained.unionByName(lost))
-            touched = buckets.count()
-        return MergeResult(merged, changes, touched)
+            batch = cut_lineage(batch)
+            keys = batch.select(*CAMPAIGN_KEY)
+            before = cut_lineage(dedup_keep_first(stored.join(keys, _same_key(stored, keys), "left_semi")))
+            known = before.select(*CAMPAIGN_KEY, F.struct(*ORDER_COLUMNS).alias("_known"))
+            first = F.col("_known").isNull() | (F.struct(*[batch[c] for c in ORDER_COLUMNS]) < F.col("_known"))
+            gained = batch.join(known, _same_key(batch, known), "left").where(first).select(*[batch[c] for c in batch.columns])
+            gained = cut_lineage(gained)
+            taken = gained.select(*CAMPAIGN_KEY)
+            lost = before.join(taken, _same_key(before, taken), "left_semi")
+            changes = gained.withColumn("_sign", F.lit(1)).unionByName(lost.withColumn("_sign", F.lit(-1)))
+        last, _ = self.changes_after(0)
+        S.write_version(changes, f"{self.path}/changes", last + 1)
+        if last + 1 - max(S.versions(self.spark, f"{self.path}/compact"), default=0) >= self.compact_after:
+            S.write_version(self.read(), f"{self.path}/compact", last + 1)
+
+
+class RunningCounts:
+    """Sums over a first-row table, kept current from its changes alone.
+
+    ``count`` turns changes into additive columns per ``keys``.  Every update stores one new version
+    made from the last one and the merges since, so an update that is stopped is made up for by the next,
+    and readers always see a whole version.
+    """
+
+    def __init__(self, table: FirstRowTable, path: str, keys: tuple[str, ...], count: Callable[[DataFrame], DataFrame]):
+        self.table, self.path, self.keys, self.count = table, path.rstrip("/"), keys, count
+
+    def update(self) -> None:
+        spark, done = self.table.spark, S.versions(self.table.spark, self.path)
+        last, changes = self.table.changes_after(max(done, default=0))
+        if changes is None:
+            return
+        counts = self.count(changes)
+        if done:
+            both = counts.unionByName(spark.read.parquet(done[max(done)]))
+            sums = [F.sum(c).alias(c) for c in counts.columns if c not in self.keys]
+            counts = both.groupBy(*self.keys).agg(*sums)
+        S.write_version(counts, self.path, last)
+
+    def read(self) -> DataFrame | None:
+        """The newest version; None before the first update."""
+        done = S.versions(self.table.spark, self.path)
+        return self.table.spark.read.parquet(done[max(done)]) if done else None
+
+
+class CurrentGold:
+    """The nine gold tables kept current from newly landed drops.  All nine come from one stored version
+    of counters, so readers never see some of them updated and others not."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = FirstRowTable(spark, f"{root.rstrip('/')}/firsts")
+        count = lambda changes: count_changes(changes.where(F.col("_valid")))
+        self.counts = RunningCounts(self.table, f"{root.rstrip('/')}/counters", COUNTER_KEYS, count)
+
+    def segments(self) -> DataFrame | None:
+        counters = self.counts.read()
+        return None if counters is None else segments_from_counters(counters)
+
+    def tables(self) -> dict[str, DataFrame]:
+        segments = self.segments()
+        return {} if segments is None else {name: table_from_segments(segments, name) for name in GOLD_TABLES}
 
 
 class DropLog:
@@ -155,11 +174,12 @@ class DropLog:
         drops.select("export_file").distinct().write.mode("append").parquet(self.path)
 
 
-def upsert_silver(table: FirstRowTable, log: DropLog, bronze_batch: DataFrame) -> MergeResult | None:
-    """Merge the batch's drops that the log has not seen; record them after the merge."""
+def upsert_silver(table: FirstRowTable, log: DropLog, bronze_batch: DataFrame) -> bool:
+    """Merge the batch's drops that the log has not seen and record them after the merge; whether
+    there were any."""
     fresh = bronze_batch.join(log.merged(), "export_file", "left_anti")
     if fresh.isEmpty():
-        return None
-    result = table.merge(fresh)
+        return False
+    table.merge(fresh)
     log.record(fresh)
-    return result
+    return True

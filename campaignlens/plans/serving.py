@@ -69,7 +69,8 @@ def _options_sql() -> str:
 
 def serve_gold_tables(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
     """Point the nine served tables at the newest complete gold run and list them with row and
-    column counts."""
+    column counts.  A table that is served already gets its new location in one catalog change, so it is
+    never missing, and a failure leaves it as it was."""
     stamp = latest_complete_gold(spark, root)
     if stamp is None:
         raise FileNotFoundError(f"no complete gold run under {root}/gold: build the gold layer first")
@@ -85,7 +86,9 @@ def serve_gold_tables(spark: SparkSession, root: str, database: str = DATABASE)
     for table in GOLD_TABLES:
         served, columns = SERVED_TABLES[table]
         cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{served}")
+        if spark.catalog.tableExists(f"{database}.{served}"):
+            spark.sql(f"ALTER TABLE {database}.{served} SET LOCATION '{locations[table]}'")
+            continue
         spark.sql(
             f"CREATE TABLE {database}.{served} ({cols}) USING csv OPTIONS ({options}) "
             f"LOCATION '{locations[table]}'"

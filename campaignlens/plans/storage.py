@@ -108,6 +108,19 @@ def read_snapshot(spark: SparkSession, path: str, schema=None, fmt: str = "parqu
     return reader.load(path)
 
 
+def write_version(df: DataFrame, folder: str, number: int) -> None:
+    """Store ``df`` as version ``number`` of a table in ``folder``.  It is written beside the others, and
+    readers see it once the write has committed; one that was stopped stays unseen."""
+    df.write.parquet(f"{folder}/{number:012d}_{uuid.uuid4().hex[:12]}")
+
+
+def versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Number and path of every complete version in ``folder``, in order."""
+    fs, base = _fs(spark, folder)
+    paths = sorted(st.getPath().toString() for st in fs.listStatus(base)) if fs.exists(base) else []
+    return {int(path.rpartition("/")[2].partition("_")[0]): path for path in paths if exists(spark, path + "/_SUCCESS")}
+
+
 def complete_snapshots(spark: SparkSession, root: str, layer: str, name: str) -> list[tuple[str, str]]:
     """(stamp, path) of every complete snapshot of ``name`` in ``layer``, oldest first."""
     fs, base = _fs(spark, f"{root}/{layer}")

@@ -90,7 +90,7 @@ def late_drops_report(listing: DataFrame, late_hours: float = 24.0) -> DataFrame
     )
 
 
-def _dominance_counts(queries: DataFrame, points: DataFrame, levels: int = 48) -> DataFrame:
+def _dominance_counts(queries: DataFrame, points: DataFrame) -> DataFrame:
     """For each query drop q, count points p of its folder with p.name_stamp > q.name_stamp
     and p.modified_at < q.modified_at (a two-dimensional dominance count).
 
@@ -100,15 +100,16 @@ def _dominance_counts(queries: DataFrame, points: DataFrame, levels: int = 48) -
     query asks one block per such level.  Inside a block the count is the number of
     the block's points earlier in time, read off one global running count of points
     over (folder, level, block, time).  Everything is sorts, running sums and
-    equi-joins on O(n · levels) rows; no task holds more than its range of them.
+    equi-joins on O(n · log n) rows; no task holds more than its range of them.
     """
     distinct = points.select("folder", "name_stamp").distinct()
     numbered = with_position(distinct, [F.col("folder"), F.col("name_stamp")], name="_g")
-    starts = numbered.groupBy("folder").agg(F.min("_g").alias("_start"))
-    ranks = numbered.join(starts, "folder").select(
-        "folder", "name_stamp", (F.col("_g") - F.col("_start")).alias("r")
+    ends = numbered.groupBy("folder").agg(F.min("_g").alias("_start"), (F.max("_g") - F.min("_g")).alias("_top"))
+    ranks = numbered.join(ends, "folder").select(
+        "folder", "name_stamp", (F.col("_g") - F.col("_start")).alias("r"), "_top"
     )
-    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("k")
+    # As many levels as the folder's largest rank has binary digits.
+    level = F.explode(F.sequence(F.lit(0), F.length(F.bin("_top")) - 1)).alias("k")
     pts = points.join(ranks, ["folder", "name_stamp"]).select("folder", "r", "modified_at", level).select(
         "folder",
         "k",

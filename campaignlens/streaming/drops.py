@@ -7,26 +7,21 @@ checkpoint folder, so a stopped job restarts where it stopped:
 * ``ingest_stream`` prices rows and appends them to bronze through the file sink,
   whose commit log makes each micro-batch land exactly once.
 * ``PlatformKpiStream`` and ``FileQualityStream`` fold each micro-batch into a keyed
-  keep-first table (:mod:`campaignlens.plans.merge`) and keep additive counters
-  (sums, counts, cents) that the merge's retractions and additions update.  The
-  counters of batch ``b`` are written under ``batch=b`` from those of the last
-  committed batch, and a batch counts as done only when its commit marker exists,
-  so a re-run micro-batch rewrites the same files.
+  keep-first table (:mod:`campaignlens.plans.merge`) and add what changed there to
+  stored counters.  A merge recognises rows that it has, not batch numbers, so files
+  that come again after a stop, or under a new checkpoint folder, change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.functions import round_ratio_half_even
-from campaignlens.functions.rounding import FINE, fine_mean2
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators.bronze import to_bronze
-from campaignlens.operators.gold import with_budget_advice
-from campaignlens.plans import storage as S
-from campaignlens.plans.merge import FirstRowTable
+from campaignlens.operators.gold import table_from_segments
+from campaignlens.plans.merge import CurrentGold, FirstRowTable, RunningCounts
 from campaignlens.sources.tables import AD_RECORDS_SCHEMA
-from campaignlens.functions.lineage import cut_lineage
 
 
 def landing_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -55,171 +50,66 @@ def ingest_stream(spark: SparkSession, landing: str, rates: DataFrame, bronze: s
     return _trigger(writer, every).start()
 
 
-# ---------------------------------------------------------------------------------------------
-# Additive counters
-
-
-def _cents(c: str) -> Column:
-    return F.rint(F.col(c) * 100.0).cast("long")
-
-
-# Platform counters: (name, expression over a silver row); every one is a sum.
-_MEAN_COLUMNS = {
-    "avg_ctr": "ctr",
-    "avg_conversion_rate": "conversion_rate",
-    "avg_cpc": "cost_per_click",
-    "avg_cpa": "cost_per_conversion",
-    "avg_roi": "roi_percentage",
-    "avg_roas": "roas",
-    "avg_quality_score": "quality_score",
-}
-
-
-def _platform_terms() -> list[tuple[str, Column]]:
-    terms = [
-        ("rows", F.lit(1).cast("long")),
-        ("campaigns", F.col("user_id").isNotNull().cast("long")),
-        ("impressions", F.coalesce(F.col("impressions"), F.lit(0))),
-        ("clicks", F.coalesce(F.col("clicks"), F.lit(0))),
-        ("conversions", F.coalesce(F.col("conversion"), F.lit(0))),
-        ("spend_cents", F.coalesce(_cents("amount_spent"), F.lit(0))),
-        ("revenue_cents", F.coalesce(_cents("conversion_value"), F.lit(0))),
-        ("profit_cents", F.coalesce(_cents("profit"), F.lit(0))),
-        ("engagement_sum", F.coalesce(F.col("engagement_score").cast(FINE), F.lit(0).cast(FINE))),
-        ("engagement_n", F.col("engagement_score").isNotNull().cast("long")),
-    ]
-    for name, source in _MEAN_COLUMNS.items():
-        terms.append((f"{name}_cents", F.coalesce(_cents(source), F.lit(0))))
-        terms.append((f"{name}_n", F.col(source).isNotNull().cast("long")))
-    return terms
-
-
-def _mean2(s: str, n: str) -> Column:
-    return F.when(F.col(n) > 0, round_ratio_half_even(F.col(s), F.col(n)) / 100.0 + 0.0)
-
-
-def platform_table_from_counters(counters: DataFrame) -> DataFrame:
-    """The platform performance table from additive per-platform counters."""
-    rows = counters.where(F.col("rows") > 0)
-    table = rows.select(
-        "ad_platform",
-        F.col("campaigns").alias("total_campaigns"),
-        F.col("impressions").alias("total_impressions"),
-        F.col("clicks").alias("total_clicks"),
-        F.col("conversions").alias("total_conversions"),
-        (F.col("spend_cents") / 100.0 + 0.0).alias("total_spend"),
-        (F.col("revenue_cents") / 100.0 + 0.0).alias("total_revenue"),
-        _mean2("avg_ctr_cents", "avg_ctr_n").alias("avg_ctr"),
-        _mean2("avg_conversion_rate_cents", "avg_conversion_rate_n").alias("avg_conversion_rate"),
-        _mean2("avg_cpc_cents", "avg_cpc_n").alias("avg_cpc"),
-        _mean2("avg_cpa_cents", "avg_cpa_n").alias("avg_cpa"),
-        _mean2("avg_roi_cents", "avg_roi_n").alias("avg_roi"),
-        _mean2("avg_roas_cents", "avg_roas_n").alias("avg_roas"),
-        (F.col("profit_cents") / 100.0 + 0.0).alias("total_profit"),
-        F.when(F.col("engagement_n") > 0, fine_mean2(F.col("engagement_sum"), F.col("engagement_n"))).alias(
-            "avg_engagement"
-        ),
-        _mean2("avg_quality_score_cents", "avg_quality_score_n").alias("avg_quality_score"),
-    )
-    return with_budget_advice(table)
-
-
-class _CounterStream:
-    """Keyed keep-first state plus additive counters, updated once per micro-batch."""
-
-    key: tuple[str, ...] = ()
+class PlatformKpiStream:
+    """Platform performance table kept current as drops stream in."""
 
     def __init__(self, spark: SparkSession, rates: DataFrame, root: str):
-        self.spark, self.rates, self.root = spark, rates, root.rstrip("/")
-        self.table = FirstRowTable(spark, f"{self.root}/firsts")
-
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/counters/batch={batch_id:012d}"
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/commits/{batch_id:012d}"
-
-    def committed(self) -> list[int]:
-        fs, base = S._fs(self.spark, f"{self.root}/commits")
-        if not fs.exists(base):
-            return []
-        return sorted(int(st.getPath().getName()) for st in fs.listStatus(base))
-
-    def counters(self) -> DataFrame | None:
-        done = self.committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(self._batch_path(done[-1]))
-
-    def deltas(self, bronze: DataFrame, changes: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        self.rates, self.gold = rates, CurrentGold(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
-            return
-        bronze = cut_lineage(to_bronze(batch, self.rates))
-        done_path = self._batch_path(batch_id)
-        # The merge is idempotent, so preparing it again after a stop gives the same buckets.
-        result = self.table.prepare(bronze)
-        if not S.exists(self.spark, done_path + "/_SUCCESS"):
-            delta = self.deltas(bronze, result.changes)
-            previous = self.counters()
-            combined = delta if previous is None else previous.unionByName(delta)
-            sums = combined.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in delta.columns if c not in self.key])
-            sums.write.mode("overwrite").parquet(done_path)
-        self.table.commit(result)
-        S.touch(self.spark, self._marker(batch_id))
+        self.gold.table.merge(to_bronze(batch, self.rates))
+        self.gold.counts.update()
 
     def start(self, stream: DataFrame, checkpoint: str, every: str | None = None):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return _trigger(writer, every).start()
 
+    def table_now(self) -> DataFrame | None:
+        segments = self.gold.segments()
+        return None if segments is None else table_from_segments(segments, "platform_performance")
 
-class PlatformKpiStream(_CounterStream):
-    """Platform performance table kept current as drops stream in."""
-
-    key = ("ad_platform",)
-
-    def deltas(self, bronze: DataFrame, changes: DataFrame) -> DataFrame:
-        silver = changes.where(F.col("_valid") & F.col("ad_platform").isNotNull())
-        terms = _platform_terms()
-        return silver.groupBy("ad_platform").agg(
-            *[F.sum(F.when(F.col("_sign") < 0, -expr).otherwise(expr)).alias(name) for name, expr in terms]
-        )
 
-    def table_now(self) -> DataFrame | None:
-        counters = self.counters()
-        return None if counters is None else platform_table_from_counters(counters)
+def _outcomes(changes: DataFrame) -> DataFrame:
+    """Kept and invalid first rows per drop that came or went."""
+    signed = lambda valid: F.coalesce(F.sum(F.when(valid, F.col("_sign"))), F.lit(0)).cast("long")
+    return changes.groupBy("export_file").agg(
+        signed(F.col("_valid")).alias("kept_rows"), signed(~F.col("_valid")).alias("invalid_rows")
+    )
 
 
-class FileQualityStream(_CounterStream):
+class FileQualityStream:
     """Per-drop rows received, duplicates, invalid and kept rows as drops stream in."""
 
-    key = ("export_file",)
+    def __init__(self, spark: SparkSession, rates: DataFrame, root: str):
+        self.spark, self.rates, self.received = spark, rates, f"{root.rstrip('/')}/received"
+        self.table = FirstRowTable(spark, f"{root.rstrip('/')}/firsts")
+        self.counts = RunningCounts(self.table, f"{root.rstrip('/')}/outcomes", ("export_file",), _outcomes)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch)
+        # A file that comes again is listed again with the same count, and readers take it once.
+        landed = batch.groupBy("landed_file", "export_file").agg(F.count(F.lit(1)).alias("rows"))
+        landed.write.mode("append").parquet(self.received)
+        self.table.merge(to_bronze(batch, self.rates))
+        self.counts.update()
 
-    def deltas(self, bronze: DataFrame, changes: DataFrame) -> DataFrame:
-        received = bronze.groupBy("export_file").agg(
-            F.count(F.lit(1)).alias("rows_in"), F.lit(0).cast("long").alias("kept_rows"),
-            F.lit(0).cast("long").alias("invalid_rows"),
-        )
-        moved = changes.groupBy("export_file").agg(
-            F.lit(0).cast("long").alias("rows_in"),
-            F.sum(F.when(F.col("_valid"), F.col("_sign")).otherwise(0)).cast("long").alias("kept_rows"),
-            F.sum(F.when(~F.col("_valid"), F.col("_sign")).otherwise(0)).cast("long").alias("invalid_rows"),
-        )
-        return received.unionByName(moved).groupBy("export_file").agg(
-            F.sum("rows_in").alias("rows_in"), F.sum("kept_rows").alias("kept_rows"),
-            F.sum("invalid_rows").alias("invalid_rows"),
-        )
+    def start(self, stream: DataFrame, checkpoint: str, every: str | None = None):
+        """``stream`` reads files, as :func:`landing_stream` does: a landed file is counted once."""
+        named = stream.select("*", F.col("_metadata.file_path").alias("landed_file"))
+        writer = named.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return _trigger(writer, every).start()
 
     def table_now(self) -> DataFrame | None:
-        counters = self.counters()
-        if counters is None:
+        outcomes = self.counts.read()
+        if outcomes is None:
             return None
-        return counters.select(
+        landed = self.spark.read.parquet(self.received).distinct()
+        received = landed.groupBy("export_file").agg(F.sum("rows").alias("rows_in"))
+        kept, invalid = F.coalesce("kept_rows", F.lit(0)), F.coalesce("invalid_rows", F.lit(0))
+        return received.join(outcomes, "export_file", "left").select(
             "export_file",
-            F.col("rows_in").cast("long").alias("rows_in"),
-            (F.col("rows_in") - F.col("kept_rows") - F.col("invalid_rows")).cast("long").alias("duplicate_rows"),
-            F.col("invalid_rows").cast("long").alias("invalid_rows"),
-            F.col("kept_rows").cast("long").alias("kept_rows"),
+            "rows_in",
+            (F.col("rows_in") - kept - invalid).alias("duplicate_rows"),
+            invalid.alias("invalid_rows"),
+            kept.alias("kept_rows"),
         )

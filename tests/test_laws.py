@@ -54,7 +54,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
 
 
 def test_reconciliation_balanced(spark, odd_dir):
-    rows = I.gold_reconciliation(to_silver(_bronze(spark, odd_dir))).collect()
+    rows = I.gold_reconciliation(G.all_segments(to_silver(_bronze(spark, odd_dir)))).collect()
     assert len(rows) == 8 and all(r["balanced"] for r in rows)
 
 

@@ -1,4 +1,5 @@
-"""Streaming jobs survive a failure in the middle of a micro-batch and end at the batch answer."""
+"""Streaming jobs survive a stop in the middle of a state write or a lost checkpoint folder and end at
+the batch answer."""
 
 from __future__ import annotations
 
@@ -18,7 +19,7 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def _land_in_waves(spark, data_dir, landing, waves=3):
+def _land_in_waves(spark, data_dir, waves=3):
     # Drops land whole, latest name first, so later waves hold earlier-named drops.
     names = [r[0] for r in read_ad_records(spark, data_dir).select("export_file").distinct().orderBy(F.desc("export_file")).collect()]
     size = -(-len(names) // waves)
@@ -27,32 +28,30 @@ def _land_in_waves(spark, data_dir, landing, waves=3):
 
 
 @pytest.mark.parametrize("job_class", [PlatformKpiStream, FileQualityStream])
-def test_stream_recovers_from_failed_commit(spark, small_dir, job_class):
-    root = S.fresh_store(spark)
-    rates = read_platform_rates(spark, small_dir)
-    job = job_class(spark, rates, f"{root}/state")
-    real_commit = job.table.commit
-    failures = {"left": 1}
-
-    def flaky_commit(result):
-        if failures["left"]:
-            failures["left"] -= 1
-            raise RuntimeError("simulated executor loss during the state write")
-        real_commit(result)
-
-    job.table.commit = flaky_commit
-    for wave, rows in _land_in_waves(spark, small_dir, f"{root}/landing"):
+@pytest.mark.parametrize("stopped_write", [1, 2])
+def test_stream_recovers_from_a_stopped_state_write(spark, small_dir, monkeypatch, job_class, stopped_write):
+    root, rates = S.fresh_store(spark), read_platform_rates(spark, small_dir)
+    job, write, calls = job_class(spark, rates, f"{root}/state"), S.write_version, []
+
+    def stopping(df, folder, number):
+        calls.append(folder)
+        if len(calls) != stopped_write:
+            return write(df, folder, number)
+        df.limit(1).write.parquet(partial := f"{folder}/{number:012d}_stopped")
+        fs, marker = S._fs(spark, partial + "/_SUCCESS")
+        fs.delete(marker, False)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(S, "write_version", stopping)
+    for wave, rows in _land_in_waves(spark, small_dir):
         rows.write.parquet(f"{root}/landing/wave_{wave}")
-        query = job.start(landing_stream(spark, f"{root}/landing"), f"{root}/ckpt")
+        # The last wave comes to a query that has lost its checkpoint folder and reads every file again.
+        checkpoint = f"{root}/checkpoint_{wave // 2}"
         try:
-            query.awaitTermination()
+            job.start(landing_stream(spark, f"{root}/landing"), checkpoint).awaitTermination()
         except Exception:
-            # Restart the same query from its checkpoint after the failure.
-            job.start(landing_stream(spark, f"{root}/landing"), f"{root}/ckpt").awaitTermination()
-    assert failures["left"] == 0
+            job.start(landing_stream(spark, f"{root}/landing"), checkpoint).awaitTermination()
+    assert len(calls) > stopped_write
     bronze = to_bronze(read_ad_records(spark, small_dir), rates)
-    if job_class is PlatformKpiStream:
-        expected = G.platform_performance(to_silver(bronze))
-    else:
-        expected = export_file_quality(bronze)
+    expected = G.platform_performance(to_silver(bronze)) if job_class is PlatformKpiStream else export_file_quality(bronze)
     assert _rows(job.table_now()) == _rows(expected)
