@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path within its file system, without a slash at the end."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker object; fails if it already exists."""
     fs, p = _fs(spark, path)

@@ -9,10 +9,13 @@ closing quote, and a doubled quote inside it stands for one quote.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import AD_COLUMNS, AD_COLUMN_NAMES, MISSING_TOKENS
+from campaignlens.functions.lineage import cut_lineage
+from campaignlens.operators.bronze import price
+from campaignlens.plans import storage as S
 
 # One field after a separator: an optional quoted part (with "" escapes), then a run of non-commas.
 # The quantifiers never give back what they took, so a long field needs no deep stack.
@@ -22,6 +25,32 @@ _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHOLE = r'^-?[0-9]+(\.0+)?$'
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Physical lines of every file below ``folder``: ``file_name`` (path below the folder), ``line_no``
+    from 1, and ``line``.  Only a line feed ends a line.
+
+    Large files are read in several blocks.  The lines are stored with their block first; the lines of
+    the blocks before give each block its first number.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    # Ids rise within a block, since one task reads it from start to end.
+    read = cut_lineage(text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    ))
+    blocks = read.groupBy("path", "block").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "block", "first_id", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before"))
+    # Paths are URIs: undo their escapes (a plus sign is none) and drop the file system and the folder.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    below = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return read.join(starts, ["path", "block"]).select(
+        F.substring(below, F.lit(len(S.absolute_path(spark, folder)) + 2), F.length(below)).alias("file_name"),
+        (F.col("before") + F.col("id") - F.col("first_id") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def clean_line(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
@@ -124,17 +153,18 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_partner_drops(lines: DataFrame, root: str, stamp: str) -> dict[str, str]:
+def land_partner_drops(lines: DataFrame, root: str, stamp: str, rates: DataFrame | None = None) -> dict[str, str]:
     """Land parsed partner rows (with their extra columns) and the quarantined lines, with a
-    reason, as two stamped snapshots beside each other."""
-    from campaignlens.plans import storage as S
-
-    parsed = parse_partner_lines(lines, keep_extra=True)
+    reason, as two stamped snapshots beside each other.  With a rate card the rows are priced and
+    land in bronze."""
+    parsed, layer = parse_partner_lines(lines, keep_extra=True), "landing_parsed"
+    if rates is not None:
+        parsed, layer = price(parsed, rates), "bronze"
     quarantined = malformed_lines(lines).withColumn(
         "reason",
         F.format_string("expected %d fields, found %d", F.col("expected_fields"), F.col("found_fields")),
     )
     return {
-        "parsed": S.write_snapshot(parsed, root, "landing_parsed", "partner_rows", stamp),
-        "quarantine": S.write_snapshot(quarantined, root, "landing_parsed", "partner_quarantine", stamp),
+        "parsed": S.write_snapshot(parsed, root, layer, "partner_rows", stamp),
+        "quarantine": S.write_snapshot(quarantined, root, layer, "partner_quarantine", stamp),
     }

@@ -3,9 +3,11 @@ blank and malformed lines."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from campaignlens.sources import partner_csv as P
+from campaignlens.sources.partner_csv import read_csv_lines
 from campaignlens.sources.tables import EXPORT_LINES_SCHEMA
 
 # Made-up partner export: reordered header with an extra column, quoted commas and quotes.
@@ -81,3 +83,19 @@ def test_header_scan_is_filtered_in_the_file(spark, small_dir):
 
     plan = headers(read_export_lines(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(line_no,1)" in plan
+
+
+@pytest.mark.parametrize("block_bytes", ["1k", "128m"])
+def test_lines_of_files_keep_their_numbers(spark, tmp_path, block_bytes):
+    # Made-up lines: blank ones, carriage returns, text beyond ASCII, and a name with odd characters.
+    texts = {"a+b c%20.csv": [f"é{i},{'x' * (i % 90)}\r" if i % 7 else "" for i in range(900)], "sub/b.csv": ["only"]}
+    for name, lines in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read_csv_lines(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, start=1)}
