@@ -379,10 +379,10 @@ def build_gold_layer(spark, data_dir):
     return LY.build_gold_layer(spark, root, stamp).tables["platform_performance"]
 
 
-def _served(spark, data_dir):
-    """Refresh every layer into a fresh store and serve it; returns the database name."""
-    root = ST.fresh_store(spark)
-    RF.run_all_layers(spark, read_ad_records(spark, data_dir), read_platform_rates(spark, data_dir), root)
+def _served(spark, data_dir, table):
+    """Build and serve the one gold table that a SELECT reads; returns the database name."""
+    built = G.gold_table(silver_rows(spark, data_dir), table)
+    SV.serve_table(spark, table, LY.write_gold_table(built, ST.fresh_store(spark), table, ST.run_stamp()))
     return SV.DATABASE
 
 
@@ -394,28 +394,30 @@ def serve_gold_tables(spark, data_dir):
 
 
 def run_all_layers(spark, data_dir):
-    return SV.served_executive_summary(spark, _served(spark, data_dir))
+    root = ST.fresh_store(spark)
+    RF.run_all_layers(spark, read_ad_records(spark, data_dir), read_platform_rates(spark, data_dir), root)
+    return SV.served_executive_summary(spark)
 
 
 def sql_platform_all(spark, data_dir):
-    return SV.sql_platform_all(spark, _served(spark, data_dir))
+    return SV.sql_platform_all(spark, _served(spark, data_dir, "platform_performance"))
 
 
 def sql_platform_recommendations(spark, data_dir):
-    return SV.sql_platform_recommendations(spark, _served(spark, data_dir))
+    return SV.sql_platform_recommendations(spark, _served(spark, data_dir, "platform_performance"))
 
 
 def sql_devices_by_roi(spark, data_dir):
-    return SV.sql_devices_by_roi(spark, _served(spark, data_dir))
+    return SV.sql_devices_by_roi(spark, _served(spark, data_dir, "device_performance"))
 
 
 def sql_days_by_roi(spark, data_dir):
-    return SV.sql_days_by_roi(spark, _served(spark, data_dir))
+    return SV.sql_days_by_roi(spark, _served(spark, data_dir, "day_of_week_performance"))
 
 
 def sql_ages_by_roi(spark, data_dir):
-    return SV.sql_ages_by_roi(spark, _served(spark, data_dir))
+    return SV.sql_ages_by_roi(spark, _served(spark, data_dir, "age_group_performance"))
 
 
 def sql_executive_summary(spark, data_dir):
-    return SV.sql_executive_summary(spark, _served(spark, data_dir))
+    return SV.sql_executive_summary(spark, _served(spark, data_dir, "executive_summary"))

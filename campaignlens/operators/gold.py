@@ -240,6 +240,16 @@ def headlines(platforms: DataFrame, totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def gold_table(silver: DataFrame, name: str) -> DataFrame:
+    """One of the nine gold tables, from silver."""
+    special = {
+        "platform_performance": platform_performance,
+        "day_of_week_performance": day_of_week_performance,
+        "executive_summary": executive_summary,
+    }
+    return special[name](silver) if name in special else segment_table(silver, name)
+
+
 SEGMENT_KEYS = [key for key, _ in SEGMENT_TABLES.values()]
 ALL_ROWS = (1 << len(SEGMENT_KEYS)) - 1  # grouping id with every key's bit set, that is, not grouped
 
@@ -308,6 +318,7 @@ __all__ = [
     "best_platform",
     "day_of_week_performance",
     "executive_summary",
+    "gold_table",
     "headlines",
     "measure",
     "platform_performance",

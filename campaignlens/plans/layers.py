@@ -123,6 +123,11 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {name: G.table_from_segments(segments, name) for name in GOLD_TABLES}
 
 
+def write_gold_table(table: DataFrame, root: str, name: str, stamp: str) -> str:
+    """Store one gold table as CSV under ``gold/<name>/`` and return its folder."""
+    return S.write_snapshot(serving_types(table.drop("position")), f"{root}/gold", name, name, stamp, "csv")
+
+
 def gold_marker(root: str, stamp: str) -> str:
     return f"{root}/gold/_SUCCESS_{stamp}"
 
@@ -135,10 +140,8 @@ def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "par
     tables = gold_tables(silver)
 
     def write(name: str) -> str:
-        if done := S.finished_snapshot(spark, f"{root}/gold", name, name, stamp):
-            return done
-        out = tables[name].drop("position")
-        return S.write_snapshot(serving_types(out), f"{root}/gold", name, name, stamp, "csv")
+        done = S.finished_snapshot(spark, f"{root}/gold", name, name, stamp)
+        return done or write_gold_table(tables[name], root, name, stamp)
 
     # The nine writes are independent small jobs over the stored segments; submitting them
     # together lets the scheduler overlap them.  Any failure propagates before the marker.

@@ -67,32 +67,30 @@ def _options_sql() -> str:
     return ", ".join(f"{k} '{v}'".replace("'\"'", "'\\\"'") for k, v in S.CSV_OPTIONS.items())
 
 
+def serve_table(spark: SparkSession, table: str, location: str, database: str = DATABASE) -> None:
+    """Point one served table at a stored gold table.  A table that is served already gets its new location
+    in one catalog change, so it is never missing, and a failure leaves it as it was."""
+    served, columns = SERVED_TABLES[table]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(f"{database}.{served}"):
+        spark.sql(f"ALTER TABLE {database}.{served} SET LOCATION '{location}'")
+        return
+    cols = ", ".join(f"`{c}` {t}" for c, t in columns)
+    spark.sql(f"CREATE TABLE {database}.{served} ({cols}) USING csv OPTIONS ({_options_sql()}) LOCATION '{location}'")
+
+
 def serve_gold_tables(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
     """Point the nine served tables at the newest complete gold run and list them with row and
-    column counts.  A table that is served already gets its new location in one catalog change, so it is
-    never missing, and a failure leaves it as it was."""
+    column counts."""
     stamp = latest_complete_gold(spark, root)
     if stamp is None:
         raise FileNotFoundError(f"no complete gold run under {root}/gold: build the gold layer first")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     # Resolve every location first; repoint only when all nine exist.
-    locations = {}
-    for table in GOLD_TABLES:
-        path = S.finished_snapshot(spark, f"{root}/gold", table, table, stamp)
-        if path is None:
-            raise FileNotFoundError(f"gold run {stamp} lacks {table}")
-        locations[table] = path
-    options = _options_sql()
-    for table in GOLD_TABLES:
-        served, columns = SERVED_TABLES[table]
-        cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-        if spark.catalog.tableExists(f"{database}.{served}"):
-            spark.sql(f"ALTER TABLE {database}.{served} SET LOCATION '{locations[table]}'")
-            continue
-        spark.sql(
-            f"CREATE TABLE {database}.{served} ({cols}) USING csv OPTIONS ({options}) "
-            f"LOCATION '{locations[table]}'"
-        )
+    locations = {table: S.finished_snapshot(spark, f"{root}/gold", table, table, stamp) for table in GOLD_TABLES}
+    if missing := [table for table, path in locations.items() if path is None]:
+        raise FileNotFoundError(f"gold run {stamp} lacks {', '.join(missing)}")
+    for table, path in locations.items():
+        serve_table(spark, table, path, database)
     listed = spark.sql(f"SHOW TABLES IN {database}").select(F.col("tableName").alias("table_name"))
     counts = None
     for table in GOLD_TABLES:
