@@ -25,11 +25,9 @@ def test_no_python_in_plan(spark, small_dir, name):
 
 def test_keep_first_limits_groups_before_the_shuffle(spark, small_dir):
     df = E.dedup_keep_first(spark, small_dir)
-    df.explain()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text or "Window" in text
-    formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "Partial" in formatted
+    plan = _plan(df)
+    limit, shuffle = plan.rindex("WindowGroupLimit"), plan.rindex("Exchange hashpartitioning(user_id")
+    assert plan.count("WindowGroupLimit") == 2 and limit > shuffle  # children are printed below
 
 
 def test_gold_scan_reads_only_needed_columns(spark, small_dir):
