@@ -13,6 +13,7 @@ one newline.  File ``part-00007-...`` holds slots 7 x shard_sequences and on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.llm.tokenizer import Encoder, read_vocabulary
 
 LENGTH = 2048
 END_ID = 1
 SHARD_SEQUENCES = 4096
+BLOCK = 1024  # sequences that are stored and handled together
 _ROUNDS = 4
 
 
@@ -70,46 +73,51 @@ def _sequences(batches: Iterator[pa.RecordBatch], encode, kind: str, length: int
 def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, key: int, length: int = LENGTH, end_id: int = END_ID, shard_sequences: int = SHARD_SEQUENCES) -> int:
     """Write the whole ``text`` of every row to new files in ``folder`` and return the number of sequences.
 
-    Texts are read twice, first to count the sequences of each partition, so ``docs`` must be a stored
-    table or a plan of narrow steps over one.  A null or empty text gives its end token alone; no rows
-    give no files.  Spark's file writer commits the output, so a lost executor leaves nothing half-written.
+    Texts are encoded once; the sequences wait in the checkpoint folder, compressed, until their number
+    is known.  A null or empty text gives its end token alone; no rows give no files.  Spark's file
+    writer commits the output, so a lost executor leaves nothing half-written.
     """
     vocabulary = read_vocabulary(tokenizer_file)
     kind = "<u2" if len(vocabulary) < 1 << 16 else "<u4"
+    size = length * np.dtype(kind).itemsize
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
-    texts = docs.select("text")
 
-    def count(batches):
-        tokens = sum(len(encoder.value.encode(text.as_py() or "")) // 4 + 1 for batch in batches for text in batch.column(0))
-        yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()]), "n": pa.array([-(-tokens // length)])})
-
-    sizes = {r["part"]: r["n"] for r in texts.mapInArrow(count, "part long, n long").collect()}
-    total, first, sofar = sum(sizes.values()), {}, 0
-    for part in sorted(sizes):
-        first[part], sofar = sofar, sofar + sizes[part]
+    def cut(batches):
+        part, done = TaskContext.get().partitionId(), 0
+        made = _sequences(batches, encoder.value.encode, kind, length, end_id)
+        while held := list(islice(made, BLOCK)):
+            block = pa.Codec("zstd", 6).compress(b"".join(held), asbytes=True)
+            yield pa.record_batch({
+                "part": pa.array([part], pa.int32()), "done": pa.array([done], pa.int64()),
+                "n": pa.array([len(held)], pa.int64()), "block": pa.array([block], pa.binary()),
+            })
+            done += len(held)
+
+    stored = cut_lineage(docs.select("text").mapInArrow(cut, "part int, done long, n long, block binary"))
+    total, first = 0, {}
+    for part, n in sorted(map(tuple, stored.groupBy("part").agg(F.sum("n")).collect())):
+        first[part], total = total, total + n
     if not total:
         return 0
 
     def place(batches):
-        part, done, held = TaskContext.get().partitionId(), 0, []
-
-        def placed():
-            at = slots(np.arange(done, done + len(held)) + first[part], total, key)
-            return pa.record_batch({"slot": pa.array(at), "ids": pa.array(held, pa.binary())})
-
-        for ids in _sequences(batches, encoder.value.encode, kind, length, end_id):
-            held.append(ids)
-            if len(held) == 1024:
-                yield placed()
-                done, held = done + len(held), []
-        if done + len(held) != sizes[part]:
-            raise ValueError("the input gave other rows when it was read again")
-        if held:
-            yield placed()
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            for part, done, n, block in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = memoryview(pa.decompress(block, n * size, "zstd", asbytes=True))
+                packed = [codec.compress(ids[i * size : (i + 1) * size], asbytes=True) for i in range(n)]
+                at = slots(np.arange(done, done + n) + first[part], total, key)
+                yield pa.record_batch({"slot": pa.array(at), "packed": pa.array(packed, pa.binary())})
+
+    def unpack(batches):
+        for batch in batches:
+            for part in (batch.column(0)[i : i + BLOCK] for i in range(0, batch.num_rows, BLOCK)):
+                yield pa.record_batch({"ids": pa.array([pa.decompress(ids.as_buffer(), size, "zstd", asbytes=True) for ids in part], pa.binary())})
 
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
-    ranged = texts.mapInArrow(place, "slot long, ids binary").repartitionById(-(-total // shard_sequences), shard)
-    ranged.sortWithinPartitions("slot").select(F.col("ids").cast("string")).write.option("lineSep", "\n").text(folder)
+    ranged = stored.mapInArrow(place, "slot long, packed binary").repartitionById(-(-total // shard_sequences), shard)
+    ordered = ranged.sortWithinPartitions("slot").select("packed").mapInArrow(unpack, "ids binary")
+    ordered.select(F.col("ids").cast("string")).write.option("lineSep", "\n").text(folder)
     return total
 
 
