@@ -111,7 +111,5 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a model of nine tenths of them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    train = docs.where(~held_out(10, 0))
-    counts = cut_lineage(backoff_lm.count_words(train))
-    scored = backoff_lm.score_texts(docs, backoff_lm.learn(train, counts), counts)
+    scored = backoff_lm.score_texts(docs, ~held_out(10, 0))
     return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

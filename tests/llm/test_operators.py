@@ -194,29 +194,52 @@ def test_training_order_round_trip(spark, docs, tokenizer_file, tmp_path):
     assert training_order.write_shards(docs.limit(0), str(tmp_path / "none"), tokenizer_file, key=9) == 0
 
 
-def test_language_model(docs):
-    counts = backoff_lm.count_words(docs)
-    for alphabet in (1000, 50):  # the second leaves most words to the join
-        model = backoff_lm.learn(docs, counts, alphabet=alphabet)
-        rows = backoff_lm.score_texts(docs, model, counts).collect()
-        uses = Counter(w for t in [*TEXTS, TEXTS[9], "No id here"] for w in [*(t or "").lower().split(), ""])
-        total, size = sum(uses.values()), len(uses)
-        base = {w: np.log10((c + 0.1) / (total + 0.1 * (size + 1))) for w, c in uses.items()}
-        for r in rows:
-            if r["doc_id"] is not None:
-                words = [*(TEXTS[r["doc_id"]] or "").lower().split(), ""]
-                assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), len(words), total)
-                assert r["base_score"] == pytest.approx(sum(base[w] for w in words))
-        assert sum(r["score"] for r in rows) > sum(r["base_score"] for r in rows)
-    # After any context the probabilities of all words, and of an unseen one, sum to one.
-    full = backoff_lm.learn(docs, counts)
-    lone = 10 ** full.score(b"one")[3]
-    arcs, weight, backoff, fail, after = full.arcs
-    for state in {0, after[1], *after[-50:]}:
-        mass = 0.0
-        for w in range(len(full.words)):
-            at, cost = state, 0.0
-            while at and at * len(full.words) + w not in arcs:
-                cost, at = cost + backoff[at], fail[at]
-            mass += 10 ** (cost + weight[arcs[at * len(full.words) + w] if at else w + 1])
-        assert 0 < lone < 1 and mass == pytest.approx(1, abs=1e-3)
+def _plain_model(texts, order=3):
+    """The chance of a word after others by the definition, from dictionaries of all n-grams."""
+    uses, followers = Counter(), defaultdict(list)
+    for text in texts:
+        words = ["", *(text or "").lower().split(), ""]
+        for n in range(1, order + 1):
+            uses.update(tuple(words[i : i + n]) for i in range(n == 1, len(words) - n + 1))
+    for gram, n in uses.items():
+        if len(gram) > 1 and n >= backoff_lm.FEWEST_USES:
+            followers[gram[:-1]].append(n - 0.75)
+    total, distinct = (f(n for g, n in uses.items() if len(g) == 1) for f in (sum, lambda ns: len(list(ns))))
+
+    def chance(before, word):
+        if not before:
+            return (uses[word,] + 0.1) / (total + 0.1 * (distinct + 1))
+        n, context = uses[(*before, word)], uses[before] or 1
+        own = (n - 0.75) / context if n >= backoff_lm.FEWEST_USES else 0
+        return own + max(1 - sum(followers[before]) / context, 1e-9) * chance(before[1:], word)
+
+    return uses, total, chance
+
+
+@pytest.mark.parametrize("block_words, range_words", [(500_000, 1_500_000), (300, 500)])
+def test_language_model(spark, block_words, range_words):
+    texts = [*TEXTS, TEXTS[9], "No id here", "one", "never seen words", *TEXTS[20:30]]
+    trained = [i < len(TEXTS) + 2 for i in range(len(texts))]
+    rows = spark.createDataFrame(list(zip(range(len(texts)), texts, trained)), "doc_id long, text string, trained boolean")
+    scored = backoff_lm.score_texts(rows, F.col("trained"), block_words, range_words).collect()
+    uses, total, chance = _plain_model(t for t, own in zip(texts, trained) if own)
+    assert sorted(r["doc_id"] for r in scored) == list(range(len(texts)))
+    for r in scored:
+        words = ["", *(texts[r["doc_id"]] or "").lower().split(), ""]
+        known = sum(uses[w,] > 0 for w in words[1:])
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words) - 1, known, total)
+        assert r["base_score"] == pytest.approx(sum(np.log10(chance((), w)) for w in words[1:]))
+        assert r["score"] == pytest.approx(sum(np.log10(chance(tuple(words[max(0, i - 2) : i]), words[i])) for i in range(1, len(words))))
+    assert sum(r["score"] for r in scored) > sum(r["base_score"] for r in scored)
+    # After any context the chances of all words, and of an unseen one, sum to one.
+    vocabulary = [*(g[0] for g in uses if len(g) == 1), "unseen"]
+    for context in [(), ("",), *[g for g, n in uses.items() if len(g) == 2 and n >= backoff_lm.FEWEST_USES][-50:]]:
+        assert sum(chance(context, w) for w in vocabulary) == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_keeps_every_state(spark):
+    """Far more frequent words and pairs than fit a model of fixed size; each pair keeps its context."""
+    pairs = spark.range(450_000).select(F.concat_ws(" ", F.concat(F.lit("a"), "id"), F.concat(F.lit("b"), "id")).alias("pair"))
+    docs = pairs.select(F.col("pair").alias("doc_id"), F.array_join(F.array_repeat("pair", 4), " ").alias("text"))
+    gain = backoff_lm.score_texts(docs, F.lit(True)).select((F.col("score") - F.col("base_score")).alias("gain"))
+    assert gain.agg(F.min("gain")).first()[0] > 20
