@@ -36,7 +36,7 @@ def automaton(items: Iterable[tuple[str, str]], window: int = WINDOW) -> ahocora
     for item_id, text in items:
         words = (text or "").encode().translate(_NORMAL).split()
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            holders[tuple(words[i : i + window])].add(item_id)
+            holders[tuple(words[i : i + window])].update([] if item_id is None else [item_id])
     built = ahocorasick.Automaton()
     for words, ids in holders.items():
         built.add_word(f" {b' '.join(words).decode('latin-1')} ", (len(words), sorted(ids, key=str)))
@@ -109,13 +109,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, a
 
     ``benchmark`` has ``item_id`` and ``text``.  Its size is measured first: each ``automaton_bytes``
     of text make one automaton and one pass over the documents.  Null texts have no words, and an
-    item without words matches nothing.
+    item without words matches nothing.  Words of an item without an id count as hit, but name no item.
     """
-    items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("string"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = -(-total // automaton_bytes) or 1
     context, found = docs.sparkSession.sparkContext, []
     for n in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == n)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
         found.append(_scanned(docs["text"], context.broadcast(Passages([tuple(r) for r in part.collect()], window))))
     return F.arrow_udf(_summary, _SUMMARY)(docs["text"], F.concat(*found) if passes > 1 else found[0])

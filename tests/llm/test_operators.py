@@ -104,6 +104,14 @@ def test_decontamination_matches_a_scan_by_words(spark, docs):
     assert "Ça va: TWO, words!"[span[2] : span[3]] == "TWO, words"
 
 
+def test_benchmark_item_without_id_counts_as_hit(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"before {passage} after")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage)], "item_id string, text string")
+    found = docs.select(decontaminate.contamination(docs, benchmark).alias("c")).first()["c"]
+    assert (found["n_words"], found["n_hit"], found["items"]) == (14, 12, [])
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "xyzéü"}
     texts = [(i, lang, " ".join("".join(_draw.choices(own, k=5)) for _ in range(60))) for i in range(60) for lang, own in letters.items()]
