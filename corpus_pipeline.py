@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.functions.lineage import checkpoint_dir
+from campaignlens.functions.lineage import checkpoint_dir, cut_lineage
 from campaignlens.llm import decontaminate, line_rules, packing, quality_model, queries, simhash
 
 
@@ -31,11 +31,12 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of each near-duplicate group with the smallest id, once if its row repeats.
-    Documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

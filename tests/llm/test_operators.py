@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campaignlens.llm import backoff_lm, chat, decontaminate, language, line_rules, packing, sharding, simhash, training_order
 from campaignlens.llm.components import components
 from campaignlens.llm.tokenizer import Encoder, read_vocabulary
@@ -104,6 +105,13 @@ def test_decontamination_matches_a_scan_by_words(spark, docs):
     assert "Ça va: TWO, words!"[span[2] : span[3]] == "TWO, words"
 
 
+def test_one_row_of_each_group_stays(spark):
+    copied, unique, unnamed = prose(80), prose(90), prose(100)
+    rows = [(1, copied), (2, copied), (2, unique), (None, unnamed), (None, unnamed)]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, copied), (2, unique), (None, unnamed)])
+
+
 def test_benchmark_item_without_id_counts_as_hit(spark):
     passage = " ".join(f"word{i}" for i in range(12))
     docs = spark.createDataFrame([(1, f"before {passage} after")], "doc_id long, text string")
