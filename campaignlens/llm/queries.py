@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.functions.lineage import checkpoint_dir, cut_lineage
-from campaignlens.llm import backoff_lm, chat, decontaminate, language, line_rules, packing, quality_model, sharding, simhash, training_order
+from campaignlens.llm import (
+    backoff_lm, chat, decontaminate, importance, language, lexical_search, line_rules, packing, quality_model, sharding,
+    simhash, training_order, url_filter,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 ORDER_KEY = 2026
+URL_RULES = {
+    "com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block",
+}
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +119,19 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scored = backoff_lm.score_texts(docs, ~held_out(10, 0))
     return scored.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep, from their URLs."""
+    return url_filter.judged(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of the documents that look most like benchmark items, with the score of every document."""
+    drawn = importance.resampled(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def documents_near_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share the most telling words with each benchmark item."""
+    return lexical_search.ranked_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
