@@ -380,10 +380,12 @@ def build_gold_layer(spark, data_dir):
 
 
 def _served(spark, data_dir, table):
-    """Build and serve the one gold table that a SELECT reads; returns the database name."""
+    """Build and serve the one gold table that a SELECT reads, apart from the tables that refreshes serve;
+    returns the database name."""
     built = G.gold_table(silver_rows(spark, data_dir), table)
-    SV.serve_table(spark, table, LY.write_gold_table(built, ST.fresh_store(spark), table, ST.run_stamp()))
-    return SV.DATABASE
+    folder = LY.write_gold_table(built, ST.fresh_store(spark), table, ST.run_stamp())
+    SV.serve_folders(spark, {table: folder}, SV.PREVIEWS)
+    return SV.PREVIEWS
 
 
 def serve_gold_tables(spark, data_dir):

@@ -1,8 +1,8 @@
 """The refresh jobs: raw drops → bronze → silver → gold, each landing a stamped
 snapshot that the next stage reads.
 
-Stage reports (totals, audit counts) are collected with ``DataFrame.observe`` on
-the write itself, so no stage makes a second pass over its input to report.
+The bronze totals are collected with ``DataFrame.observe`` on the write itself.  The cleaning
+counts are those of the files that silver has committed, so tasks that ran twice count once.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from campaignlens.functions import sum2, sum_int
 from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators import gold as G
 from campaignlens.operators.bronze import to_bronze
-from campaignlens.operators.cleaning import dedup_keep_first, is_valid, rejected_rows
+from campaignlens.operators.cleaning import rejected_rows
 from campaignlens.operators.insights import rank_platforms_by_roi, silver_summary
-from campaignlens.operators.silver import silver_from_firsts
+from campaignlens.operators.silver import to_silver
 from campaignlens.plans import storage as S
 
 
@@ -48,52 +48,47 @@ def ingest_raw_to_bronze(raw: DataFrame, rates: DataFrame, root: str, stamp: str
     return StageReport("bronze", path, dict(totals.get))
 
 
-def read_latest(spark: SparkSession, root: str, layer: str, name: str, fmt: str = "parquet") -> tuple[str, DataFrame]:
-    stamp, path = S.latest_snapshot(spark, root, layer, name)
-    return path, S.read_snapshot(spark, path, fmt=fmt)
-
-
-def read_source(spark: SparkSession, root: str, layer: str, name: str, run: str | None, fmt: str) -> DataFrame:
-    """The complete snapshot of a run, or the newest one of any run."""
+def source_folder(spark: SparkSession, root: str, layer: str, name: str, run: str | None) -> str:
+    """Folder of the complete snapshot of a run, or of the newest one of any run."""
     if run is None:
-        return read_latest(spark, root, layer, name, fmt)[1]
+        return S.latest_snapshot(spark, root, layer, name)[1]
     path = S.finished_snapshot(spark, root, layer, name, run)
     if path is None:
         raise FileNotFoundError(f"run {run} has no complete {name} in {root}/{layer}")
-    return S.read_snapshot(spark, path, fmt=fmt)
+    return path
+
+
+def cleaning_counts(silver: DataFrame, rejected: DataFrame) -> dict[str, int]:
+    """The cleaning audit of a run from what it stored: each bronze row is in silver or was rejected."""
+    removed, duplicates = rejected.agg(F.count(F.lit(1)), F.count_if(F.col("reason") == "duplicate")).first()
+    remaining = silver.count()
+    return {
+        "rows_in": remaining + removed,
+        "duplicate_rows": duplicates,
+        "invalid_rows": removed - duplicates,
+        "rows_removed": removed,
+        "rows_remaining": remaining,
+    }
 
 
 def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet", run: str | None = None) -> StageReport:
     """Clean a bronze snapshot (of ``run``, else the newest complete one) and land
     ``silver/clean_campaigns_<stamp>`` with the quarantined rows beside it
-    (``silver/rejected_campaigns_<stamp>``).  Of the two, what the stamp has already is kept; the
-    counts are reported when silver is written."""
-    bronze = read_source(spark, root, "bronze", BRONZE_NAME, run, fmt)
+    (``silver/rejected_campaigns_<stamp>``).  Of the two, what the stamp has already is kept."""
+    bronze = S.read_snapshot(spark, source_folder(spark, root, "bronze", BRONZE_NAME, run), fmt=fmt)
     landed = {name: S.finished_snapshot(spark, root, "silver", name, stamp) for name in (SILVER_NAME, REJECTED_NAME)}
     if all(landed.values()):
         raise FileExistsError(f"{root}/silver is complete for {stamp}")
-    received, kept = Observation("rows_in"), Observation("cleaning_audit")
-    firsts = dedup_keep_first(bronze.observe(received, F.count(F.lit(1)).alias("rows_in"))).observe(
-        kept, F.count(F.lit(1)).alias("pairs"), F.count_if(is_valid()).alias("rows_remaining")
-    )
     # Silver and the quarantined rows are independent jobs over the same bronze snapshot.
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = {
             name: pool.submit(S.write_snapshot, rows, root, "silver", name, stamp, fmt)
-            for name, rows in ((SILVER_NAME, silver_from_firsts(firsts)), (REJECTED_NAME, rejected_rows(bronze)))
+            for name, rows in ((SILVER_NAME, to_silver(bronze)), (REJECTED_NAME, rejected_rows(bronze)))
             if not landed[name]
         }
         paths = landed | {name: job.result() for name, job in jobs.items()}
-    path, metrics = paths[SILVER_NAME], {}
-    if SILVER_NAME in jobs:
-        m = {**received.get, **kept.get}
-        metrics = {
-            "rows_in": m["rows_in"],
-            "duplicate_rows": m["rows_in"] - m["pairs"],
-            "invalid_rows": m["pairs"] - m["rows_remaining"],
-            "rows_removed": m["rows_in"] - m["rows_remaining"],
-            "rows_remaining": m["rows_remaining"],
-        }
+    path = paths[SILVER_NAME]
+    metrics = cleaning_counts(S.read_snapshot(spark, path, fmt=fmt), S.read_snapshot(spark, paths[REJECTED_NAME], fmt=fmt))
     silver = S.read_snapshot(spark, path, fmt=fmt)
     tables = {"silver_summary": silver_summary(silver), "rank_platforms_by_roi": rank_platforms_by_roi(silver)}
     return StageReport("silver", path, metrics, tables)
@@ -123,31 +118,28 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {name: G.table_from_segments(segments, name) for name in GOLD_TABLES}
 
 
-def write_gold_table(table: DataFrame, root: str, name: str, stamp: str) -> str:
+def write_gold_table(table: DataFrame, root: str, name: str, stamp: str, replace: bool = False) -> str:
     """Store one gold table as CSV under ``gold/<name>/`` and return its folder."""
-    return S.write_snapshot(serving_types(table.drop("position")), f"{root}/gold", name, name, stamp, "csv")
-
-
-def gold_marker(root: str, stamp: str) -> str:
-    return f"{root}/gold/_SUCCESS_{stamp}"
+    write = S.replace_snapshot if replace else S.write_snapshot
+    return write(serving_types(table.drop("position")), f"{root}/gold", name, name, stamp, "csv")
 
 
 def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet", run: str | None = None) -> StageReport:
     """Roll a silver snapshot (of ``run``, else the newest) into the nine gold tables, each in
-    ``gold/<table>/``, as CSV under one stamp.  Tables that the stamp has already are kept; the run is
-    marked complete (``gold/_SUCCESS_<stamp>``) only after all nine."""
-    silver = read_source(spark, root, "silver", SILVER_NAME, run, fmt)
-    tables = gold_tables(silver)
+    ``gold/<table>/``, as CSV under one stamp.  Tables that the stamp has already are kept; the run
+    counts as complete (``gold/_SUCCESS_<stamp>``) only after all nine."""
+    source = source_folder(spark, root, "silver", SILVER_NAME, run)
+    tables = gold_tables(S.read_snapshot(spark, source, fmt=fmt))
 
     def write(name: str) -> str:
         done = S.finished_snapshot(spark, f"{root}/gold", name, name, stamp)
         return done or write_gold_table(tables[name], root, name, stamp)
 
     # The nine writes are independent small jobs over the stored segments; submitting them
-    # together lets the scheduler overlap them.  Any failure propagates before the marker.
+    # together lets the scheduler overlap them.  Any failure propagates before the record.
     with ThreadPoolExecutor(max_workers=len(GOLD_TABLES)) as pool:
-        list(pool.map(write, GOLD_TABLES))
-    S.touch(spark, gold_marker(root, stamp))
+        folders = dict(zip(GOLD_TABLES, pool.map(write, GOLD_TABLES)))
+    S.record_run(spark, root, "gold", stamp, {**folders, SILVER_NAME: source})
     reports = {
         "best_demographics": G.best_demographics(
             tables["age_group_performance"], tables["gender_performance"], tables["location_performance"]
@@ -158,14 +150,16 @@ def build_gold_layer(spark: SparkSession, root: str, stamp: str, fmt: str = "par
     return StageReport("gold", f"{root}/gold", {}, {"platform_performance": tables["platform_performance"], **reports})
 
 
-def latest_complete_gold(spark: SparkSession, root: str) -> str | None:
-    """Stamp of the newest gold run whose success marker exists."""
-    fs, base = S._fs(spark, f"{root}/gold")
-    if not fs.exists(base):
-        return None
-    stamps = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("_SUCCESS_") and not status.isDirectory():
-            stamps.append(name[len("_SUCCESS_"):])
-    return max(stamps) if stamps else None
+def rebuild_stale_gold(spark: SparkSession, root: str, fmt: str = "parquet") -> list[str]:
+    """Build the gold of every run again whose silver snapshot has been replaced since; returns the stamps.
+    A run's nine new tables become readable together."""
+    stale = []
+    for stamp, folders in S.recorded_runs(spark, root, "gold").items():
+        source = source_folder(spark, root, "silver", SILVER_NAME, S.stamp_of(folders[SILVER_NAME]))
+        if source == folders[SILVER_NAME]:
+            continue
+        tables = gold_tables(S.read_snapshot(spark, source, fmt=fmt))
+        again = {name: write_gold_table(tables[name], root, name, stamp, replace=True) for name in GOLD_TABLES}
+        S.record_run(spark, root, "gold", stamp, {**again, SILVER_NAME: source})
+        stale.append(stamp)
+    return stale

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import BRONZE_NAME, REJECTED_NAME, SILVER_NAME
 from campaignlens.plans import storage as S
-from campaignlens.plans.layers import build_gold_layer, gold_marker, ingest_raw_to_bronze, refine_bronze_to_silver
+from campaignlens.plans.layers import build_gold_layer, ingest_raw_to_bronze, refine_bronze_to_silver
 from campaignlens.plans.serving import DATABASE, serve_gold_tables
 
 
@@ -16,7 +16,7 @@ def completed_layers(spark: SparkSession, root: str, stamp: str) -> dict[str, bo
     return {
         "bronze": S.finished_snapshot(spark, root, "bronze", BRONZE_NAME, stamp) is not None,
         "silver": all(S.finished_snapshot(spark, root, "silver", name, stamp) for name in (SILVER_NAME, REJECTED_NAME)),
-        "gold": S.exists(spark, gold_marker(root, stamp)),
+        "gold": stamp in S.recorded_runs(spark, root, "gold"),
     }
 
 
@@ -36,6 +36,6 @@ def run_all_layers(spark: SparkSession, raw: DataFrame, rates: DataFrame, root:
         reports["silver"] = refine_bronze_to_silver(spark, root, stamp, run=stamp)
     if not done["gold"]:
         reports["gold"] = build_gold_layer(spark, root, stamp, run=stamp)
-    reports["served"] = serve_gold_tables(spark, root, database)
+    reports["served"] = serve_gold_tables(spark, root, database, stamp)
     reports["stamp"] = stamp
     return reports

@@ -1,21 +1,23 @@
-"""Serve the newest complete gold run as typed SQL tables in one database.
+"""Serve one complete gold run as typed SQL tables in one database.
 
-Tables are plain CSV data-source tables over each gold snapshot folder (header
-skipped).  They are repointed only to a run whose success marker exists, that is
-after all nine gold tables were written, so a rerun never doubles served rows.
+Each gold table is a typed CSV table (header skipped) with one partition per served run, in a
+database of its own.  Readers use views that show the partition of the current run, and one more
+view names that run.  All tables therefore switch together when that one view is replaced.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.config import GOLD_TABLES, SUMMARY_METRICS
 from campaignlens.functions import with_position
 from campaignlens.plans import storage as S
-from campaignlens.plans.layers import latest_complete_gold
 
 DATABASE = "campaign_analytics"
+PREVIEWS = "campaign_previews"  # tables built for one query
 
 _MONEY = "DECIMAL(18,2)"
 # Served name and typed columns of each gold table (counts widened to BIGINT, decimals to 18 digits).
@@ -67,30 +69,38 @@ def _options_sql() -> str:
     return ", ".join(f"{k} '{v}'".replace("'\"'", "'\\\"'") for k, v in S.CSV_OPTIONS.items())
 
 
-def serve_table(spark: SparkSession, table: str, location: str, database: str = DATABASE) -> None:
-    """Point one served table at a stored gold table.  A table that is served already gets its new location
-    in one catalog change, so it is never missing, and a failure leaves it as it was."""
-    served, columns = SERVED_TABLES[table]
+def serve_folders(spark: SparkSession, folders: dict[str, str], database: str = DATABASE) -> None:
+    """Let ``database`` show the gold tables stored in ``folders`` (by gold table name), all at once.
+
+    Until the last statement readers see what was served before, whole; so they do if it is never reached.
+    """
+    run = f"{zlib.crc32(repr(sorted(folders.items())).encode()):08x}"  # serving the same folders again adds nothing
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if spark.catalog.tableExists(f"{database}.{served}"):
-        spark.sql(f"ALTER TABLE {database}.{served} SET LOCATION '{location}'")
-        return
-    cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-    spark.sql(f"CREATE TABLE {database}.{served} ({cols}) USING csv OPTIONS ({_options_sql()}) LOCATION '{location}'")
-
-
-def serve_gold_tables(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
-    """Point the nine served tables at the newest complete gold run and list them with row and
-    column counts."""
-    stamp = latest_complete_gold(spark, root)
-    if stamp is None:
-        raise FileNotFoundError(f"no complete gold run under {root}/gold: build the gold layer first")
-    # Resolve every location first; repoint only when all nine exist.
-    locations = {table: S.finished_snapshot(spark, f"{root}/gold", table, table, stamp) for table in GOLD_TABLES}
-    if missing := [table for table, path in locations.items() if path is None]:
-        raise FileNotFoundError(f"gold run {stamp} lacks {', '.join(missing)}")
-    for table, path in locations.items():
-        serve_table(spark, table, path, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}_runs")
+    for table, location in folders.items():
+        served, columns = SERVED_TABLES[table]
+        typed = ", ".join(f"`{c}` {t}" for c, t in columns)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}_runs.{served} ({typed}, run STRING) USING csv "
+                  f"OPTIONS ({_options_sql()}) PARTITIONED BY (run) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {database}_runs.{served} ADD IF NOT EXISTS PARTITION (run='{run}') LOCATION '{location}'")
+    if not spark.catalog.tableExists(f"{database}_runs.current_run"):
+        spark.sql(f"CREATE VIEW {database}_runs.current_run AS SELECT 'none' AS run")
+    for table in folders:
+        served, columns = SERVED_TABLES[table]
+        names = ", ".join(f"`{c}`" for c, _ in columns)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{served} AS SELECT {names} FROM {database}_runs.{served} "
+                  f"WHERE run = (SELECT run FROM {database}_runs.current_run)")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}_runs.current_run AS SELECT '{run}' AS run")
+
+
+def serve_gold_tables(spark: SparkSession, root: str, database: str = DATABASE, run: str | None = None) -> DataFrame:
+    """Serve the nine tables of the gold run ``run``, else of the newest complete one, and list them with
+    row and column counts."""
+    runs = S.recorded_runs(spark, root, "gold")
+    if not runs or run not in (None, *runs):
+        raise FileNotFoundError(f"no complete gold run {run or ''} under {root}/gold: build the gold layer first")
+    folders = runs[run or max(runs)]
+    serve_folders(spark, {table: folders[table] for table in GOLD_TABLES}, database)
     listed = spark.sql(f"SHOW TABLES IN {database}").select(F.col("tableName").alias("table_name"))
     counts = None
     for table in GOLD_TABLES:
