@@ -39,6 +39,10 @@ NUMERIC_AD_COLUMNS = tuple(name for name, kind in AD_COLUMNS if kind != "string"
 # Bookkeeping columns that carry drop order: the drop's object key and the line in it.
 ORDER_COLUMNS = ("export_file", "line_no")
 
+# Where a drop comes from, in stores that hold both; own rows come before partner rows.
+SOURCE_COLUMN = "source"
+OWN_SOURCE, PARTNER_SOURCE = "own", "partner"
+
 # Key of one campaign after cleaning.
 CAMPAIGN_KEY = ("user_id", "ad_id")
 

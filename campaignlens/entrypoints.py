@@ -7,14 +7,19 @@ snapshots write under the storage root of the session (see
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaignlens.operators import bronze as B
 from campaignlens.operators import cleaning as C
+from campaignlens.operators import drivers as DR
 from campaignlens.operators import gold as G
 from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.operators.silver import to_silver
 from campaignlens.operators import insights as I
+from campaignlens.operators import partners as PA
 from campaignlens.operators import profile as P
 from campaignlens.operators import quality as Q
 from campaignlens.sources import listing as L
@@ -199,6 +204,14 @@ def platform_advice_history(spark, data_dir):
     return I.platform_advice_history(read_gold_history(spark, data_dir))
 
 
+def budget_advice_confidence(spark, data_dir):
+    return I.budget_advice_confidence(silver_rows(spark, data_dir))
+
+
+def conversion_drivers(spark, data_dir):
+    return DR.conversion_drivers(silver_rows(spark, data_dir))
+
+
 def kpi_anomalies(spark, data_dir):
     return I.kpi_anomalies(silver_rows(spark, data_dir))
 
@@ -331,6 +344,10 @@ def resume_point_per_run(spark, data_dir):
     return L.resume_point_per_run(read_object_listing(spark, data_dir))
 
 
+def clean_up_old_snapshots(spark, data_dir):
+    return L.kept_snapshots(read_object_listing(spark, data_dir))
+
+
 # Partner CSV drops ---------------------------------------------------------------------------
 
 def parse_partner_csv_drops(spark, data_dir):
@@ -343,6 +360,15 @@ def malformed_lines_quarantine(spark, data_dir):
     return CSV.malformed_lines(read_export_lines(spark, data_dir))
 
 
+def infer_partner_column_types(spark, data_dir):
+    return CSV.infer_column_types(read_export_lines(spark, data_dir))
+
+
+def partner_discrepancies(spark, data_dir):
+    parsed = CSV.parse_partner_lines(read_export_lines(spark, data_dir)).withColumnRenamed("file_name", "export_file")
+    return PA.partner_discrepancies(bronze_rows(spark, data_dir), B.price(parsed, read_platform_rates(spark, data_dir)))
+
+
 def csv_schema_drift(spark, data_dir):
     return CSV.csv_schema_drift(read_export_lines(spark, data_dir))
 
@@ -379,6 +405,31 @@ def build_gold_layer(spark, data_dir):
     return LY.build_gold_layer(spark, root, stamp).tables["platform_performance"]
 
 
+def refresh_with_partner_drops(spark, data_dir):
+    """A refresh of own and partner drops together; returns the platform table and the partners' part in it."""
+    root, stamp = ST.fresh_store(spark), ST.run_stamp()
+    reports = RF.run_all_layers(spark, read_ad_records(spark, data_dir), read_platform_rates(spark, data_dir), root, stamp,
+                                database=None, partner_lines=read_export_lines(spark, data_dir))
+    silver = ST.read_snapshot(spark, reports["silver"].path)
+    return PA.with_partner_campaigns(reports["gold"].tables["platform_performance"], silver).select(
+        "ad_platform", "total_campaigns", "partner_campaigns", "total_spend", "total_revenue", "total_profit", "avg_roi",
+        "budget_recommendation", "suggested_budget_allocation_pct",
+    )
+
+
+def reprice_layers(spark, data_dir):
+    """Two refreshes into one store, the second with letter case ignored in pricing, and their platform tables
+    side by side."""
+    root, raw, rates = ST.fresh_store(spark), read_ad_records(spark, data_dir), read_platform_rates(spark, data_dir)
+    now, sides = datetime.now(timezone.utc), []
+    for side, card, at in (("old", rates, now), ("new", B.rates_ignoring_case(raw, rates), now + timedelta(seconds=1))):
+        table = RF.run_all_layers(spark, raw, card, root, ST.run_stamp(at), database=None)["gold"].tables["platform_performance"]
+        names = {"total_spend": "spend", "avg_roi": "avg_roi", "budget_recommendation": "recommendation", "suggested_budget_allocation_pct": "allocation_pct"}
+        sides.append(table.select("ad_platform", *[F.col(c).alias(f"{side}_{name}") for c, name in names.items()]))
+    columns = [f"{side}_{name}" for name in names.values() for side in ("old", "new")]
+    return sides[0].join(sides[1], "ad_platform", "full").select("ad_platform", *columns)
+
+
 def _served(spark, data_dir, table):
     """Build and serve the one gold table that a SELECT reads, apart from the tables that refreshes serve;
     returns the database name."""

@@ -11,6 +11,8 @@ from campaignlens.config import MISSING_TOKENS
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 # Split before every cased character that does not follow a cased character.
 _RUN_START = rf"(?<![{_CASED}])(?=[{_CASED}])"
+# Letters that upper-case to several, with their title case: 'ß' → 'Ss', 'ŉ' → 'ʼN', 'ᾳ' → 'ᾼ'.
+_LONG_UPPER = {c: c.title() for c in map(chr, range(0x80, 0xFFFF)) if len(c.upper()) > 1}
 # Uppercase digraphs and their titlecase forms (DŽ→Dž, LJ→Lj, NJ→Nj, DZ→Dz).
 _DIGRAPH_UPPER = "ǄǇǊǱ"
 _DIGRAPH_TITLE = "ǅǈǋǲ"
@@ -23,10 +25,11 @@ def null_tokens(c: Column | str, tokens=MISSING_TOKENS) -> Column:
 
 
 def _title_piece(piece: Column) -> Column:
-    head = F.upper(F.substring(piece, 1, 1))
-    first = F.translate(F.substring(head, 1, 1), _DIGRAPH_UPPER, _DIGRAPH_TITLE)
-    # A head that upper-cases to several letters (ß → SS) keeps only its first one capital.
-    return F.concat(first, F.lower(F.substring(head, 2, 1 << 30)), F.lower(F.substring(piece, 2, 1 << 30)))
+    letter = F.substring(piece, 1, 1)
+    head = F.upper(letter)
+    titles = F.create_map(*[F.lit(text) for pair in _LONG_UPPER.items() for text in pair])
+    first = F.when(F.length(head) > 1, F.coalesce(titles[letter], head)).otherwise(F.translate(head, _DIGRAPH_UPPER, _DIGRAPH_TITLE))
+    return F.concat(first, F.lower(F.substring(piece, 2, 1 << 30)))
 
 
 def title_case(c: Column | str) -> Column:

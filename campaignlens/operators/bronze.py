@@ -35,6 +35,16 @@ def price(raw: DataFrame, rates: DataFrame, default_rate: float = DEFAULT_COST_P
     ).drop("_card_platform", "_rate")
 
 
+def rates_ignoring_case(raw: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rate card with one more row for each platform spelling in ``raw`` that differs from a card name only
+    in letter case.  If several card names fit, the least one decides.  White space still counts."""
+    card = rates.select("ad_platform", "cost_per_click")
+    by_title = card.groupBy(title_case("ad_platform").alias("_title")).agg(F.min_by("cost_per_click", "ad_platform").alias("cost_per_click"))
+    spelled = map_missing_tokens(raw.select("ad_platform")).where("ad_platform is not null").distinct().join(card, "ad_platform", "left_anti")
+    missed = spelled.withColumn("_title", title_case("ad_platform")).join(by_title, "_title")
+    return card.union(missed.select("ad_platform", "cost_per_click"))
+
+
 def to_bronze(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Raw drop rows → bronze rows: tokens to null, priced, bronze column order."""
     return price(map_missing_tokens(raw), rates).select(*BRONZE_COLUMNS)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.config import CAMPAIGN_KEY, ORDER_COLUMNS, VALIDATION_RULES
+from campaignlens.config import CAMPAIGN_KEY, ORDER_COLUMNS, SOURCE_COLUMN, VALIDATION_RULES
 from campaignlens.functions import title_case
 from campaignlens.operators.bronze import BRONZE_COLUMNS
 
@@ -44,23 +44,29 @@ def first_failed_rule(rules=VALIDATION_RULES) -> Column:
 RULE_COLUMNS = ("age", "impressions", "clicks", "amount_spent")
 
 
+def drop_order(bronze: DataFrame) -> tuple[str, ...]:
+    """Columns that put rows in drop order: the source first, where rows have one."""
+    return (SOURCE_COLUMN, *ORDER_COLUMNS) if SOURCE_COLUMN in bronze.columns else ORDER_COLUMNS
+
+
 def first_rows(bronze: DataFrame, columns=RULE_COLUMNS) -> DataFrame:
     """One row per (user_id, ad_id) — null matching null — with the key's first position
     (export_file, line_no), the given ``columns`` of that first row, and ``_key_rows``,
     the number of bronze rows of the key."""
-    rest = [c for c in columns if c not in CAMPAIGN_KEY and c not in ORDER_COLUMNS]
+    order = drop_order(bronze)
+    rest = [c for c in columns if c not in CAMPAIGN_KEY and c not in order]
     grouped = bronze.groupBy(*CAMPAIGN_KEY).agg(
-        F.min(F.struct(*ORDER_COLUMNS, *rest)).alias("_first"),
+        F.min(F.struct(*order, *rest)).alias("_first"),
         F.count(F.lit(1)).alias("_key_rows"),
     )
-    cols = [F.col(f"_first.{c}").alias(c) for c in (*ORDER_COLUMNS, *rest)]
+    cols = [F.col(f"_first.{c}").alias(c) for c in (*order, *rest)]
     return grouped.select(*CAMPAIGN_KEY, *cols, "_key_rows")
 
 
 def dedup_keep_first(bronze: DataFrame) -> DataFrame:
     """The first bronze row of every (user_id, ad_id) pair by (export_file, line_no), validity
     ignored.  Identical copies tie; any one of them is the same row."""
-    first = Window.partitionBy(*CAMPAIGN_KEY).orderBy(*ORDER_COLUMNS)
+    first = Window.partitionBy(*CAMPAIGN_KEY).orderBy(*drop_order(bronze))
     return bronze.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -113,9 +119,10 @@ def validation_rule_failures(deduped: DataFrame, rules=VALIDATION_RULES) -> Data
 
 
 def _positions(bronze: DataFrame) -> DataFrame:
-    """Bronze rows collapsed per (export_file, line_no): identical copies become one row with ``_copies``."""
-    rest = [c for c in bronze.columns if c not in ORDER_COLUMNS]
-    return bronze.groupBy(*ORDER_COLUMNS).agg(
+    """Bronze rows collapsed per place in the drops: identical copies become one row with ``_copies``."""
+    order = drop_order(bronze)
+    rest = [c for c in bronze.columns if c not in order]
+    return bronze.groupBy(*order).agg(
         F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in rest]
     )
 
@@ -135,8 +142,8 @@ def rejected_rows(bronze: DataFrame, firsts: DataFrame | None = None) -> DataFra
     mapped = None
     for name, reason in reasons.items():
         mapped = F.when(rule == name, reason) if mapped is None else mapped.when(rule == name, reason)
-    kept_at = firsts.select(*ORDER_COLUMNS, mapped.alias("_first_reason"), F.lit(True).alias("_is_first"))
-    joined = _positions(bronze).join(kept_at, list(ORDER_COLUMNS), "left")
+    kept_at = firsts.select(*drop_order(bronze), mapped.alias("_first_reason"), F.lit(True).alias("_is_first"))
+    joined = _positions(bronze).join(kept_at, list(drop_order(bronze)), "left")
     dup_count = F.when(F.col("_is_first"), F.col("_copies") - 1).otherwise(F.col("_copies"))
     reasons_col = F.concat(
         F.when(F.col("_is_first") & F.col("_first_reason").isNotNull(), F.array(F.col("_first_reason"))).otherwise(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import AD_COLUMN_NAMES, GOLD_TABLES, KPI_COLUMNS, LABEL_COLUMNS, PRICED_COLUMNS, RECOMMENDED_SPEND, WEEKDAYS
-from campaignlens.functions import mean2, mean_exact, r2, sum2, sum_int, with_position
+from campaignlens.functions import budget_recommendation, mean2, mean_exact, r2, sum2, sum_int, with_position
 from campaignlens.operators.gold import (
     ALL_ROWS,
     SEGMENT_TABLES,
@@ -44,6 +44,21 @@ def rank_platforms_by_roi(silver: DataFrame) -> DataFrame:
     )
 
 
+def budget_advice_confidence(silver: DataFrame, width: float = 1.96) -> DataFrame:
+    """Whether each platform's budget recommendation is the same at both ends of the range that its mean ROI
+    lies in by chance: ``width`` standard errors to either side.  One campaign alone settles nothing."""
+    roi = silver.where("ad_platform is not null and roi_percentage is not null")
+    means = roi.groupBy("ad_platform").agg(
+        F.count(F.lit(1)).alias("campaigns"), mean_exact("roi_percentage").alias("avg_roi"),
+        (F.stddev_samp("roi_percentage") / F.sqrt(F.count(F.lit(1)))).alias("standard_error"),
+    )
+    ends = means.withColumn("low", F.col("avg_roi") - width * F.col("standard_error")).withColumn("high", F.col("avg_roi") + width * F.col("standard_error"))
+    advice = lambda end: F.when(F.col(end).isNotNull(), budget_recommendation(end))
+    return ends.withColumn("recommendation_low", advice("low")).withColumn("recommendation_high", advice("high")).withColumn(
+        "settled", F.coalesce(F.col("recommendation_low") == F.col("recommendation_high"), F.lit(False))
+    )
+
+
 def category_mix(silver: DataFrame, group: str, category: str) -> DataFrame:
     """Share of each ``group`` value's rows in each ``category`` value (a null category is its own group).
     The per-group total is a second aggregate joined back, never a window over a whole group."""

@@ -13,15 +13,25 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.config import BRONZE_NAME, GOLD_TABLES, REJECTED_NAME, SILVER_NAME
+from campaignlens.config import (
+    BRONZE_NAME,
+    GOLD_TABLES,
+    OWN_SOURCE,
+    PARTNER_SOURCE,
+    REJECTED_NAME,
+    SILVER_NAME,
+    SOURCE_COLUMN,
+)
 from campaignlens.functions import sum2, sum_int
 from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators import gold as G
-from campaignlens.operators.bronze import to_bronze
+from campaignlens.operators.bronze import BRONZE_COLUMNS, price, to_bronze
 from campaignlens.operators.cleaning import rejected_rows
 from campaignlens.operators.insights import rank_platforms_by_roi, silver_summary
 from campaignlens.operators.silver import to_silver
 from campaignlens.plans import storage as S
+from campaignlens.plans.exclusions import without_excluded
+from campaignlens.sources.partner_csv import land_partner_drops
 
 
 @dataclass
@@ -34,8 +44,23 @@ class StageReport:
 
 def ingest_raw_to_bronze(raw: DataFrame, rates: DataFrame, root: str, stamp: str, fmt: str = "parquet") -> StageReport:
     """Price every drop row and land the bronze snapshot ``bronze/raw_campaigns_<stamp>``."""
+    return land_bronze(to_bronze(raw, rates), root, stamp, fmt)
+
+
+def ingest_own_and_partner_drops(raw: DataFrame, partner_lines: DataFrame, rates: DataFrame, root: str, stamp: str,
+                                 fmt: str = "parquet") -> StageReport:
+    """Land own and partner rows as one bronze snapshot with a ``source`` column.  The partner lines are
+    parsed and stored first, with their malformed lines beside them."""
+    parsed = S.read_snapshot(raw.sparkSession, land_partner_drops(partner_lines, root, stamp)["parsed"])
+    partner = price(parsed.withColumnRenamed("file_name", "export_file"), rates).select(*BRONZE_COLUMNS)
+    own = to_bronze(raw, rates).withColumn(SOURCE_COLUMN, F.lit(OWN_SOURCE))
+    return land_bronze(own.union(partner.withColumn(SOURCE_COLUMN, F.lit(PARTNER_SOURCE))), root, stamp, fmt)
+
+
+def land_bronze(bronze: DataFrame, root: str, stamp: str, fmt: str = "parquet") -> StageReport:
+    """Land priced rows, but for users and drops that were taken out of the store."""
     totals = Observation("bronze_totals")
-    bronze = to_bronze(raw, rates).observe(
+    bronze = without_excluded(bronze, root).observe(
         totals,
         F.count(F.lit(1)).alias("rows"),
         sum_int("impressions").alias("total_impressions"),

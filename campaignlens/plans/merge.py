@@ -168,7 +168,7 @@ class DropLog:
     def merged(self) -> DataFrame:
         if not S.exists(self.spark, self.path):
             return self.spark.createDataFrame([], "export_file string")
-        return self.spark.read.parquet(self.path).select("export_file")
+        return self.spark.read.schema("export_file string").parquet(self.path)  # a stopped write may have left no file
 
     def record(self, drops: DataFrame) -> None:
         drops.select("export_file").distinct().write.mode("append").parquet(self.path)

@@ -69,6 +69,13 @@ def _options_sql() -> str:
     return ", ".join(f"{k} '{v}'".replace("'\"'", "'\\\"'") for k, v in S.CSV_OPTIONS.items())
 
 
+def read_gold_table(spark: SparkSession, root: str, table: str, run: str | None = None) -> DataFrame:
+    """A stored gold table of a run, else of the newest complete one, with its served types."""
+    runs = S.recorded_runs(spark, root, "gold")
+    schema = ", ".join(f"`{c}` {t}" for c, t in SERVED_TABLES[table][1])
+    return S.read_snapshot(spark, runs[run or max(runs)][table], schema, "csv")
+
+
 def serve_folders(spark: SparkSession, folders: dict[str, str], database: str = DATABASE) -> None:
     """Let ``database`` show the gold tables stored in ``folders`` (by gold table name), all at once.
 

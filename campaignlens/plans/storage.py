@@ -102,6 +102,12 @@ def finished_snapshot(spark: SparkSession, root: str, layer: str, name: str, sta
     return next((path for path in reversed(begun.values()) if exists(spark, path + "/_SUCCESS")), None)
 
 
+def attempts_before(spark: SparkSession, root: str, layer: str, name: str, stamp: str, current: str) -> list[str]:
+    """Older folders of the snapshot whose folder ``current`` is read now."""
+    paths = list(_attempts(spark, root, layer, name, stamp).values())
+    return paths[: paths.index(current)]
+
+
 _written: set[str] = set()  # folders that this process has written
 
 
@@ -146,7 +152,18 @@ def read_snapshot(spark: SparkSession, path: str, schema=None, fmt: str = "parqu
 def write_version(df: DataFrame, folder: str, number: int) -> None:
     """Store ``df`` as version ``number`` of a table in ``folder``.  It is written beside the others, and
     readers see it once the write has committed; one that was stopped stays unseen."""
-    df.write.parquet(f"{folder}/{number:012d}_{uuid.uuid4().hex[:12]}")
+    df.write.parquet(begin_version(folder, number))
+
+
+def begin_version(folder: str, number: int) -> str:
+    """Path for version ``number`` of something that takes several writes; :func:`commit_version` ends it."""
+    return f"{folder}/{number:012d}_{uuid.uuid4().hex[:12]}"
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Let readers see a version: all its parts in one step."""
+    fs, marker = _fs(spark, path + "/_SUCCESS")
+    fs.create(marker, False).close()
 
 
 def versions(spark: SparkSession, folder: str) -> dict[int, str]:

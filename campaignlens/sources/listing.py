@@ -200,3 +200,19 @@ def resume_point_per_run(listing: DataFrame) -> DataFrame:
         .when(F.col("gold_tables") < len(GOLD_TABLES), "gold")
         .otherwise("done"),
     )
+
+
+def kept_snapshots(listing: DataFrame) -> DataFrame:
+    """Every layer snapshot in the listing and whether to keep it.
+
+    The newest run that finished is the base: what landed before its bronze and silver objects is replaced.
+    Everything stays if no run has finished.
+    """
+    gold = "|".join(f"gold/{t}/{t}" for t in GOLD_TABLES)
+    pattern = rf"^((bronze/{BRONZE_NAME}|silver/{SILVER_NAME}|{gold})_{_STAMP}\.csv|gold/_SUCCESS_{_STAMP})\z"
+    snapshots = listing.where(F.col("object_key").rlike(pattern))
+    base = resume_point_per_run(listing).where("resume_from = 'done'").agg(F.max("run_stamp").alias("stamp"))
+    own = F.concat(F.lit(f"bronze/{BRONZE_NAME}_"), "stamp", F.lit(".csv")), F.concat(F.lit(f"silver/{SILVER_NAME}_"), "stamp", F.lit(".csv"))
+    named = base.select(F.explode(F.array(*own)).alias("object_key"))
+    limit = listing.join(named, "object_key").agg(F.min("modified_at").alias("_limit"))  # one row, null if no run is done
+    return snapshots.join(limit).select("object_key", "size_bytes", F.coalesce(F.col("modified_at") >= F.col("_limit"), F.lit(True)).alias("keep"))

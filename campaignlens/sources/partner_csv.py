@@ -21,8 +21,8 @@ from campaignlens.plans import storage as S
 # The quantifiers never give back what they took, so a long field needs no deep stack.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
-_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_WHOLE = r'^-?[0-9]+(\.0+)?$'
+_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHOLE = r'^-?[0-9]+(\.0+)?\z'
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,18 +126,38 @@ def parse_partner_lines(lines: DataFrame, keep_extra: bool = False) -> DataFrame
     """Typed ad rows of well-formed data lines, keyed by (file_name, line_no).
 
     Columns are bound by header name; a column the header lacks is null.  With
-    ``keep_extra`` the header's other columns are kept in an ``extra_fields`` map.
+    ``keep_extra`` all fields that are bound to no ad column are kept in ``extra_fields``, an array of
+    names and values in header order; names may be empty or repeat.
     """
     rows = _with_fields(lines).where(F.size("_fields") == F.size("_names"))
     cols = [F.col("file_name"), F.col("line_no")] + [_typed(n, k) for n, k in AD_COLUMNS]
     if keep_extra:
         known = F.array(*[F.lit(c) for c in AD_COLUMN_NAMES])
-        pairs = F.arrays_zip(F.col("_names").alias("k"), F.col("_fields").alias("v"))
-        extra = F.filter(pairs, lambda p: ~F.array_contains(known, p["k"]))
-        cols.append(F.map_from_entries(extra).alias("extra_fields"))
+        pairs = F.arrays_zip(F.col("_names").alias("name"), F.col("_fields").alias("value"))
+        bound = lambda p, i: F.array_contains(known, p["name"]) & (F.array_position(F.col("_names"), p["name"]) == i + 1)
+        cols.append(F.filter(pairs, lambda p, i: ~bound(p, i)).alias("extra_fields"))
     return rows.select(*cols)
 
 
+def infer_column_types(lines: DataFrame) -> DataFrame:
+    """Per file and column: name, filled and missing fields, and the narrowest of bigint, double and string that
+    fits every field.  Each task counts what fits its own lines; the counts alone are shuffled."""
+    value = F.when(~F.col("value").isin(*MISSING_TOKENS), F.col("value"))
+    whole = value.rlike(_WHOLE) & F.regexp_extract(value, r"^(-?[0-9]+)", 1).try_cast("bigint").isNotNull()
+    fields = _with_fields(lines).where(F.size("_fields") == F.size("_names")).select("file_name", F.posexplode("_fields").alias("_at", "value"))
+    counted = fields.groupBy("file_name", "_at").agg(
+        F.count(value).alias("filled"), F.count_if(value.isNull()).alias("nulls"),
+        F.count_if(whole).alias("_whole"), F.count_if(value.rlike(_DOUBLE)).alias("_numbers"),
+    )
+    columns = headers(lines).select("file_name", F.posexplode(F.transform(split_fields(F.col("header")), unquote)).alias("_at", "column_name"))
+    known = columns.join(counted, ["file_name", "_at"], "left").withColumns({c: F.coalesce(c, F.lit(0)) for c in ("filled", "nulls")})
+    return known.select(
+        "file_name", (F.col("_at") + 1).cast("long").alias("position"), "column_name", "filled", "nulls",
+        F.when(F.col("filled") == 0, None).when(F.col("_whole") == F.col("filled"), "bigint")
+        .when(F.col("_numbers") == F.col("filled"), "double").otherwise("string").alias("inferred_type"),
+    )
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their header's, with the original text."""
     return (
@@ -156,7 +176,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def land_partner_drops(lines: DataFrame, root: str, stamp: str, rates: DataFrame | None = None) -> dict[str, str]:
     """Land parsed partner rows (with their extra columns) and the quarantined lines, with a
     reason, as two stamped snapshots beside each other.  With a rate card the rows are priced and
-    land in bronze."""
+    land in bronze.  A snapshot that the stamp has already is kept."""
     parsed, layer = parse_partner_lines(lines, keep_extra=True), "landing_parsed"
     if rates is not None:
         parsed, layer = price(parsed, rates), "bronze"
@@ -164,7 +184,5 @@ def land_partner_drops(lines: DataFrame, root: str, stamp: str, rates: DataFrame
         "reason",
         F.format_string("expected %d fields, found %d", F.col("expected_fields"), F.col("found_fields")),
     )
-    return {
-        "parsed": S.write_snapshot(parsed, root, layer, "partner_rows", stamp),
-        "quarantine": S.write_snapshot(quarantined, root, layer, "partner_quarantine", stamp),
-    }
+    land = lambda rows, name: S.finished_snapshot(lines.sparkSession, root, layer, name, stamp) or S.write_snapshot(rows, root, layer, name, stamp)
+    return {"parsed": land(parsed, "partner_rows"), "quarantine": land(quarantined, "partner_quarantine")}

@@ -4,8 +4,9 @@ Drops land whole, as parquet files under a landing folder, in whatever order the
 arrive (late drops included).  Every job is a Structured Streaming query with a
 checkpoint folder, so a stopped job restarts where it stopped:
 
-* ``ingest_stream`` prices rows and appends them to bronze through the file sink,
-  whose commit log makes each micro-batch land exactly once.
+* ``BronzeStream`` prices rows and appends them to bronze.  The names of the files that it
+  has taken in are committed together with their rows, so each file lands exactly once, also
+  under a new checkpoint folder.
 * ``PlatformKpiStream`` and ``FileQualityStream`` fold each micro-batch into a keyed
   keep-first table (:mod:`campaignlens.plans.merge`) and add what changed there to
   stored counters.  A merge recognises rows that it has, not batch numbers, so files
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators.bronze import to_bronze
 from campaignlens.operators.gold import table_from_segments
+from campaignlens.plans import storage as S
 from campaignlens.plans.merge import CurrentGold, FirstRowTable, RunningCounts
 from campaignlens.sources.tables import AD_RECORDS_SCHEMA
 
@@ -37,17 +39,39 @@ def _trigger(writer, every: str | None):
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
 
-def ingest_stream(spark: SparkSession, landing: str, rates: DataFrame, bronze: str, checkpoint: str,
-                  files_per_trigger: int | None = None, every: str | None = None):
-    """Start the ingest query: price each landed row and append it to ``bronze`` (parquet)."""
-    priced = to_bronze(landing_stream(spark, landing, files_per_trigger), rates)
-    writer = (
-        priced.writeStream.format("parquet")
-        .option("path", bronze)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, every).start()
+def _with_file(stream: DataFrame) -> DataFrame:
+    """Add the path of the landed file that a row comes from."""
+    return stream.select("*", F.col("_metadata.file_path").alias("landed_file"))
+
+
+class BronzeStream:
+    """Bronze rows of landed files, each file once.  Every micro-batch adds one version: its rows and
+    the names of all files so far, which readers and later batches see in one step."""
+
+    def __init__(self, spark: SparkSession, rates: DataFrame, path: str):
+        self.spark, self.rates, self.path = spark, rates, path.rstrip("/")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        done = S.versions(self.spark, self.path)
+        known = self.spark.read.parquet(f"{done[max(done)]}/files") if done else self.spark.createDataFrame([], "landed_file string")
+        fresh = batch.join(known, "landed_file", "left_anti")
+        names = cut_lineage(fresh.select("landed_file").distinct())
+        if names.isEmpty():
+            return
+        version = S.begin_version(self.path, max(done, default=0) + 1)
+        to_bronze(fresh, self.rates).write.parquet(f"{version}/rows")
+        known.union(names).write.parquet(f"{version}/files")
+        S.commit_version(self.spark, version)
+
+    def start(self, stream: DataFrame, checkpoint: str, every: str | None = None):
+        """``stream`` reads files, as :func:`landing_stream` does."""
+        writer = _with_file(stream).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return _trigger(writer, every).start()
+
+    def table_now(self) -> DataFrame | None:
+        """All rows taken in so far; None before the first batch."""
+        done = S.versions(self.spark, self.path)
+        return self.spark.read.parquet(*[f"{version}/rows" for version in done.values()]) if done else None
 
 
 class PlatformKpiStream:
@@ -95,8 +119,7 @@ class FileQualityStream:
 
     def start(self, stream: DataFrame, checkpoint: str, every: str | None = None):
         """``stream`` reads files, as :func:`landing_stream` does: a landed file is counted once."""
-        named = stream.select("*", F.col("_metadata.file_path").alias("landed_file"))
-        writer = named.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = _with_file(stream).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return _trigger(writer, every).start()
 
     def table_now(self) -> DataFrame | None:

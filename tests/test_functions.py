@@ -15,7 +15,7 @@ def test_title_case_matches_python(spark):
     # Made-up place and platform spellings, including non-ASCII and odd separators.
     samples = [
         "USA", "guinea-bissau", "cote d'ivoire", "3rd st", "LinkedIn", " LinkedIn", "straße", "İstanbul",
-        "日本abc", "", "x", "ǆungla", "o'NEIL-smith jr.", "ŁÓDŹ", "été 2024", "ßtraße", "a1b2c3", "ﬁnland",
+        "日本abc", "", "x", "ǆungla", "o'NEIL-smith jr.", "ŁÓDŹ", "été 2024", "ßtraße", "a1b2c3", "ﬁnland", "ŉa", "ᾳβ", "ǰ x", "և",
     ]
     df = spark.createDataFrame([(s,) for s in samples] + [(None,)], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", title_case("s").alias("t")).collect()}

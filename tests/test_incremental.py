@@ -10,7 +10,7 @@ from campaignlens.operators.bronze import to_bronze
 from campaignlens.operators.silver import SILVER_COLUMNS, to_silver
 from campaignlens.plans import storage as S
 from campaignlens.plans.layers import gold_tables
-from campaignlens.plans.merge import CurrentGold
+from campaignlens.plans.merge import CurrentGold, DropLog
 from campaignlens.sources.tables import read_ad_records, read_platform_rates
 
 
@@ -61,3 +61,12 @@ def test_gold_tables_read_silver_once(spark, small_dir):
     for name, table in gold_tables(silver).items():
         plan = table._jdf.queryExecution().optimizedPlan().toString()
         assert "Relation" not in plan, name  # only the stored segments are read
+
+
+def test_drop_log_after_a_stopped_first_write(spark):
+    log = DropLog(spark, path := f"{S.fresh_store(spark)}/log")
+    fs, folder = S._fs(spark, f"{path}/_temporary")
+    fs.mkdirs(folder)
+    assert log.merged().count() == 0
+    log.record(spark.createDataFrame([("a",), ("a",)], "export_file string"))
+    assert log.merged().count() == 1

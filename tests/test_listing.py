@@ -86,3 +86,23 @@ def test_snapshot_inventory(spark):
     rows = [("raw/", 0, T0), ("raw/a.csv", 5, T0 + timedelta(days=1)), ("gold/x/y.csv", 7, T0)]
     got = {r["folder"]: tuple(r)[1:5] for r in L.snapshot_inventory(_frame(spark, rows)).collect()}
     assert got == {"raw": (2, 1, 1, 5), "gold": (1, 1, 0, 7)}
+
+
+def test_snapshots_before_the_newest_finished_run_are_replaced(spark):
+    gold = ("platform", "age_group", "gender", "location", "device", "day_of_week", "category", "ad_type")
+
+    def run(stamp, at, tables=9):
+        names = [f"{g}_performance" for g in gold] + ["executive_summary"]
+        yield f"bronze/raw_campaigns_{stamp}.csv", 5, T0 + timedelta(hours=at)
+        yield f"silver/clean_campaigns_{stamp}.csv", 5, T0 + timedelta(hours=at, minutes=1)
+        yield from ((f"gold/{t}/{t}_{stamp}.csv", 5, T0 + timedelta(hours=at, minutes=2)) for t in names[:tables])
+        yield f"gold/_SUCCESS_{stamp}", 0, T0 + timedelta(hours=at, minutes=3)
+
+    old, base, broken = "20260101_000000", "20260102_000000", "20260103_000000"
+    rows = [*run(old, 0), *run(base, 24), *run(broken, 48, tables=4), ("raw/ad_export_20260101_000000.csv", 5, T0), ("gold/notes.txt", 1, T0)]
+    got = {r["object_key"]: r["keep"] for r in L.kept_snapshots(_frame(spark, rows)).collect()}
+    assert len(got) == 12 + 12 + 7
+    assert all(keep == (old not in key) for key, keep in got.items())
+    kept = [r for r in rows if got.get(r[0], True)]
+    assert all(r["keep"] for r in L.kept_snapshots(_frame(spark, kept)).collect())
+    assert all(r["keep"] for r in L.kept_snapshots(_frame(spark, list(run(broken, 48, tables=4)))).collect())

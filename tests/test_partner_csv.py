@@ -43,7 +43,7 @@ def test_parse_binds_by_name_and_types_fields(spark):
 
 def test_extra_columns_can_be_kept(spark):
     rows = P.parse_partner_lines(_lines(spark), keep_extra=True).collect()
-    notes = {r["line_no"]: r["extra_fields"]["campaign_note"] for r in rows}
+    notes = {r["line_no"]: dict(r["extra_fields"])["campaign_note"] for r in rows}
     assert notes[2] == 'say "hi"' and notes[6] == "note"
 
 

@@ -12,7 +12,7 @@ from campaignlens.operators.cleaning import export_file_quality
 from campaignlens.operators.silver import to_silver
 from campaignlens.plans import storage as S
 from campaignlens.sources.tables import read_ad_records, read_platform_rates
-from campaignlens.streaming.drops import FileQualityStream, PlatformKpiStream, landing_stream
+from campaignlens.streaming.drops import BronzeStream, FileQualityStream, PlatformKpiStream, landing_stream
 
 
 def _rows(df):
@@ -55,3 +55,27 @@ def test_stream_recovers_from_a_stopped_state_write(spark, small_dir, monkeypatc
     bronze = to_bronze(read_ad_records(spark, small_dir), rates)
     expected = G.platform_performance(to_silver(bronze)) if job_class is PlatformKpiStream else export_file_quality(bronze)
     assert _rows(job.table_now()) == _rows(expected)
+
+
+def test_bronze_takes_each_file_once(spark, small_dir, monkeypatch):
+    """Also after a stop between rows and commit, one file a batch, and under a new checkpoint folder."""
+    root, rates = S.fresh_store(spark), read_platform_rates(spark, small_dir)
+    job, commit, calls = BronzeStream(spark, rates, f"{root}/bronze"), S.commit_version, []
+
+    def stopping(spark, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        commit(spark, path)
+
+    monkeypatch.setattr(S, "commit_version", stopping)
+    assert job.table_now() is None
+    for wave, rows in _land_in_waves(spark, small_dir):
+        rows.repartition(2).write.parquet(f"{root}/landing/wave_{wave}")
+        start = lambda: job.start(landing_stream(spark, f"{root}/landing", files_per_trigger=2), f"{root}/checkpoint_{wave}").awaitTermination()
+        try:
+            start()
+        except Exception:
+            start()
+    assert len(calls) >= 3
+    assert _rows(job.table_now()) == _rows(to_bronze(read_ad_records(spark, small_dir), rates))
