@@ -22,6 +22,7 @@ from campaignlens.operators import insights as I
 from campaignlens.operators import partners as PA
 from campaignlens.operators import profile as P
 from campaignlens.operators import quality as Q
+from campaignlens.operators import replay as RP
 from campaignlens.sources import listing as L
 from campaignlens.sources import partner_csv as CSV
 from campaignlens.sources.tables import read_export_lines, read_gold_history, read_object_listing
@@ -430,6 +431,11 @@ def reprice_layers(spark, data_dir):
     return sides[0].join(sides[1], "ad_platform", "full").select("ad_platform", *columns)
 
 
+def replay_platform_advice(spark, data_dir):
+    landings = read_object_listing(spark, data_dir).select(F.col("object_key").alias("export_file"), F.col("modified_at").alias("as_of"))
+    return RP.replay_platform_advice(bronze_rows(spark, data_dir), landings)
+
+
 def _served(spark, data_dir, table):
     """Build and serve the one gold table that a SELECT reads, apart from the tables that refreshes serve;
     returns the database name."""

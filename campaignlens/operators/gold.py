@@ -117,13 +117,14 @@ def segment_table(silver: DataFrame, table: str) -> DataFrame:
     return rollup(silver, key, measures)
 
 
-def with_budget_advice(platforms: DataFrame) -> DataFrame:
+def with_budget_advice(platforms: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Add the recommendation and each platform's share of the summed rounded average ROI (1 dp).
 
     The total is a window over the aggregated platform rows (one row per platform
     spelling), so only those rows meet in one task; the total is summed in exact cents.
+    ``per`` names columns that tell several platform tables apart.
     """
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*per)
     total_cents = F.sum(F.rint(F.col("avg_roi") * 100.0).cast("long")).over(everything)
     total = total_cents / 100.0
     share = F.when((total_cents != 0) & F.col("avg_roi").isNotNull(), r1(F.col("avg_roi") / total * 100.0))

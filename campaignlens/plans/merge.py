@@ -7,7 +7,8 @@ and its silver columns when it is.  A merge adds one folder with the rows that b
 first (``_sign`` 1) and those they replaced (-1), and rewrites nothing: a reader takes
 the first of a key's rows in all folders.  So a merge that is stopped leaves the table
 as it was, and merging a drop twice adds nothing.  Now and then the first rows are
-stored anew as one folder, from which readers then start.
+stored anew as one folder, from which readers then start.  That folder is split into
+buckets by a hash of the key, so a later merge opens only the buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.plans import storage as S
 
 COMPACT_AFTER = 16  # merges between two times that the first rows are stored anew
+BUCKET_ROWS = 1_000_000  # first rows of one bucket, about
+MOST_BUCKETS = 1 << 14  # folders that a table is split into; beyond this the buckets grow
 
 
 def _same_key(left: DataFrame, right: DataFrame) -> Column:
@@ -37,6 +40,11 @@ def _same_key(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
+def _bucket(buckets: Column) -> Column:
+    """The bucket of a row's key, of ``buckets``."""
+    return F.pmod(F.xxhash64(*CAMPAIGN_KEY), buckets).cast("int")
+
+
 def with_silver_columns(firsts: DataFrame) -> DataFrame:
     """Add ``_valid`` and the silver columns (standardised text, KPIs, labels) to first rows;
     invalid rows keep their bronze text and get null KPIs and labels."""
@@ -59,27 +67,39 @@ def with_silver_columns(firsts: DataFrame) -> DataFrame:
 class FirstRowTable:
     """The keyed keep-first table at ``path``, with one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
-        self.spark, self.path, self.compact_after = spark, path.rstrip("/"), compact_after
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER, bucket_rows: int = BUCKET_ROWS):
+        self.spark, self.path, self.compact_after, self.bucket_rows = spark, path.rstrip("/"), compact_after, bucket_rows
 
     def changes_after(self, number: int) -> tuple[int, DataFrame | None]:
         """Rows that came and went in the merges after ``number``, and the number of the last merge."""
         merges = {n: path for n, path in S.versions(self.spark, f"{self.path}/changes").items() if n > number}
         return max(merges, default=number), self.spark.read.parquet(*merges.values()) if merges else None
 
-    def _stored(self) -> DataFrame | None:
-        """Rows that are or were a key's first."""
+    def stored(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """Rows that are or were a key's first; with ``keys`` only those in buckets that can hold them, and
+        the merges since the buckets were made."""
         compact = S.versions(self.spark, f"{self.path}/compact")
         _, changes = self.changes_after(max(compact, default=0))
         rows = None if changes is None else changes.where("_sign = 1").drop("_sign")
         if not compact:
             return rows
         base = self.spark.read.parquet(compact[max(compact)])
+        if keys is not None and (any_row := base.select("_buckets").first()):
+            own = [r[0] for r in keys.select(_bucket(F.lit(any_row[0]))).distinct().collect()]  # one number per bucket at most
+            base = base.where(F.col("_bucket").isin(own))
+        base = base.drop("_buckets", "_bucket")
         return base if rows is None else base.unionByName(rows)
 
+    def compact(self, number: int) -> None:
+        """Store the first row of every key anew, in buckets, as of merge ``number``."""
+        rows = cut_lineage(self.read())
+        buckets = F.lit(min(MOST_BUCKETS, rows.count() // self.bucket_rows + 1))
+        placed = rows.withColumn("_buckets", buckets).withColumn("_bucket", _bucket(buckets))
+        placed.repartition("_bucket").write.partitionBy("_buckets", "_bucket").parquet(S.begin_version(f"{self.path}/compact", number))
+
     def read(self) -> DataFrame:
         """The first row of every key, with ``_valid``."""
-        stored = self._stored()
+        stored = self.stored()
         if stored is None:
             raise FileNotFoundError(f"nothing was merged into {self.path} yet")
         return dedup_keep_first(stored)
@@ -89,15 +109,14 @@ class FirstRowTable:
         return self.read().where(F.col("_valid")).drop("_valid")
 
     def merge(self, bronze_batch: DataFrame) -> None:
-        """Fold a batch of bronze rows (whole drops) into the table.  Of the stored rows only those
-        with a key of the batch are shuffled, and only changed keys are written."""
-        batch = with_silver_columns(dedup_keep_first(bronze_batch.select(*BRONZE_COLUMNS)))
-        stored = self._stored()
+        """Fold a batch of bronze rows (whole drops) into the table.  Of the stored rows only the
+        buckets of the batch's keys are read, and only changed keys are written."""
+        batch = cut_lineage(with_silver_columns(dedup_keep_first(bronze_batch.select(*BRONZE_COLUMNS))))
+        keys = batch.select(*CAMPAIGN_KEY)
+        stored = self.stored(keys)
         if stored is None:
             changes = batch.withColumn("_sign", F.lit(1))
         else:
-            batch = cut_lineage(batch)
-            keys = batch.select(*CAMPAIGN_KEY)
             before = cut_lineage(dedup_keep_first(stored.join(keys, _same_key(stored, keys), "left_semi")))
             known = before.select(*CAMPAIGN_KEY, F.struct(*ORDER_COLUMNS).alias("_known"))
             first = F.col("_known").isNull() | (F.struct(*[batch[c] for c in ORDER_COLUMNS]) < F.col("_known"))
@@ -109,7 +128,7 @@ class FirstRowTable:
         last, _ = self.changes_after(0)
         S.write_version(changes, f"{self.path}/changes", last + 1)
         if last + 1 - max(S.versions(self.spark, f"{self.path}/compact"), default=0) >= self.compact_after:
-            S.write_version(self.read(), f"{self.path}/compact", last + 1)
+            self.compact(last + 1)
 
 
 class RunningCounts:

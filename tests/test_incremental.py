@@ -10,7 +10,7 @@ from campaignlens.operators.bronze import to_bronze
 from campaignlens.operators.silver import SILVER_COLUMNS, to_silver
 from campaignlens.plans import storage as S
 from campaignlens.plans.layers import gold_tables
-from campaignlens.plans.merge import CurrentGold, DropLog
+from campaignlens.plans.merge import CurrentGold, DropLog, FirstRowTable
 from campaignlens.sources.tables import read_ad_records, read_platform_rates
 
 
@@ -70,3 +70,16 @@ def test_drop_log_after_a_stopped_first_write(spark):
     assert log.merged().count() == 0
     log.record(spark.createDataFrame([("a",), ("a",)], "export_file string"))
     assert log.merged().count() == 1
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, small_dir):
+    bronze = to_bronze(read_ad_records(spark, small_dir), read_platform_rates(spark, small_dir))
+    table = FirstRowTable(spark, S.fresh_store(spark), compact_after=1, bucket_rows=100)
+    table.merge(bronze)
+    batch = bronze.where("line_no = 2")
+    read = table.stored(batch.select("user_id", "ad_id"))
+    assert "_bucket" in read._jdf.queryExecution().executedPlan().toString().partition("PartitionFilters: [")[2].partition("]")[0]
+    assert 0 < read.count() < table.stored().count() / 4
+    before = _rows(table.read())
+    table.merge(batch)
+    assert _rows(table.read()) == before
