@@ -118,43 +118,37 @@ def validation_rule_failures(deduped: DataFrame, rules=VALIDATION_RULES) -> Data
     )
 
 
-def _positions(bronze: DataFrame) -> DataFrame:
-    """Bronze rows collapsed per place in the drops: identical copies become one row with ``_copies``."""
-    order = drop_order(bronze)
-    rest = [c for c in bronze.columns if c not in order]
-    return bronze.groupBy(*order).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in rest]
-    )
+# What a broken validation rule is called in the quarantine.
+REASONS = {
+    "age_min": "age",
+    "age_max": "age",
+    "impressions_positive": "impressions",
+    "clicks_within_impressions": "clicks",
+    "spend_not_negative": "spend",
+}
 
 
 def rejected_rows(bronze: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Every bronze row that does not reach silver, with all bronze columns and a ``reason``:
-    'duplicate', or the first broken rule as 'age', 'impressions', 'clicks' or 'spend'."""
+    'duplicate', or the first broken rule as 'age', 'impressions', 'clicks' or 'spend'.
+
+    A row is told by its place in the drops.  Only places that hold a key's first row and were loaded more
+    than once need their identical copies counted: one copy is the first row and the others are duplicates.
+    """
+    order = list(drop_order(bronze))
     firsts = first_rows(bronze) if firsts is None else firsts
-    reasons = {
-        "age_min": "age",
-        "age_max": "age",
-        "impressions_positive": "impressions",
-        "clicks_within_impressions": "clicks",
-        "spend_not_negative": "spend",
-    }
-    rule = first_failed_rule()
-    mapped = None
-    for name, reason in reasons.items():
-        mapped = F.when(rule == name, reason) if mapped is None else mapped.when(rule == name, reason)
-    kept_at = firsts.select(*drop_order(bronze), mapped.alias("_first_reason"), F.lit(True).alias("_is_first"))
-    joined = _positions(bronze).join(kept_at, list(drop_order(bronze)), "left")
-    dup_count = F.when(F.col("_is_first"), F.col("_copies") - 1).otherwise(F.col("_copies"))
-    reasons_col = F.concat(
-        F.when(F.col("_is_first") & F.col("_first_reason").isNotNull(), F.array(F.col("_first_reason"))).otherwise(
-            F.array().cast("array<string>")
-        ),
-        F.array_repeat(F.lit("duplicate"), dup_count.cast("int")),
-    )
-    return (
-        joined.withColumn("reason", F.explode(reasons_col))
-        .select(*bronze.columns, "reason")
+    names = F.create_map(*[F.lit(text) for pair in REASONS.items() for text in pair])
+    kept_at = firsts.select(*order, names[first_failed_rule()].alias("_reason"), F.lit(True).alias("_first"))
+    loaded_again = bronze.groupBy(*order).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    places = kept_at.join(loaded_again, order, "left")
+    once = bronze.join(places, order, "left").where("_copies is null").withColumn(
+        "reason", F.when(F.col("_first"), F.col("_reason")).otherwise("duplicate")
     )
+    rest = [F.any_value(c).alias(c) for c in bronze.columns if c not in order]
+    copied = bronze.join(places.where("_copies is not null"), order).groupBy(*order, "_reason", "_copies").agg(*rest)
+    reasons = F.concat(F.array_compact(F.array("_reason")), F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int")))
+    columns = [*bronze.columns, "reason"]
+    return once.where("reason is not null").select(*columns).union(copied.withColumn("reason", F.explode(reasons)).select(*columns))
 
 
 def export_file_quality(bronze: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
