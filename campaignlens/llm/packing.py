@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.numbering import number_within
-from campaignlens.llm.tokenizer import Encoder, read_vocabulary
+from campaignlens.llm.tokenizer import read_encoder
 
 CAPACITY = 2048
 END_ID = 1
 SLACK = 0.04  # share of a sequence that whole pieces of one length may leave empty
-MOST_PIECES = 32  # pieces of one sequence; shorter pieces than capacity/32 share class 32
 
 _PIECES = "array<struct<start long, length long, ids_crc32 long, doc_tokens long, ids binary>>"
 
@@ -33,7 +32,7 @@ def cuts(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
     if not length:
         return ()
     fit = capacity // length
-    if fit >= MOST_PIECES or capacity - fit * length <= SLACK * capacity:
+    if capacity - fit * length <= SLACK * capacity:
         return (length,)
     piece = capacity // (fit + 1)
     return (piece, *cuts(length - piece, capacity))
@@ -42,7 +41,7 @@ def cuts(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut them: one row per piece with its
     ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, and ``ids`` if asked for."""
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_vocabulary(tokenizer_file)))
+    encoder = docs.sparkSession.sparkContext.broadcast(read_encoder(tokenizer_file))
     end = np.array([end_id], "<u4").tobytes()
 
     @F.arrow_udf(_PIECES)
@@ -79,11 +78,11 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id:
     of :func:`pieces` with ``sequence_id`` and ``offset``, the piece's place in its sequence.  A null
     or empty text is packed as its end token; repeated rows are packed each; no rows give none.
     """
-    fit = F.least(F.floor(F.lit(capacity) / F.col("length")), F.lit(MOST_PIECES)).cast("int")
+    fit = F.floor(F.lit(capacity) / F.col("length")).cast("int")
     classed = pieces(docs, tokenizer_file, capacity, end_id, with_ids).withColumn("fit", fit)
     placed = number_within(classed, "fit", ["doc_id", "start", "length", "ids_crc32"], "place")
     numbered = placed.withColumn("bin", F.floor(F.col("place") / F.col("fit")))
-    sequence = F.col("bin") * (MOST_PIECES + 1) + F.col("fit")
+    sequence = F.col("bin") * (capacity + 1) + F.col("fit")
     before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return (
         numbered.withColumn("sequence_id", sequence.cast("long"))
@@ -95,7 +94,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id:
 def sequences(packed: DataFrame) -> DataFrame:
     """The token ids of each sequence, from :func:`pack` with ``with_ids``: ``sequence_id``, ``ids``
     (little-endian unsigned 32-bit, without padding) and ``doc_starts``, where each piece begins."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))  # at most MOST_PIECES pieces
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))  # of one token each at the shortest
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",
         F.aggregate("parts", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"),

@@ -41,11 +41,21 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return ids
 
 
+def read_encoder(path: str) -> Encoder:
+    """The encoder of a vocabulary file, with its special tokens."""
+    with open(path, encoding="utf-8") as file:
+        special = {t["content"]: t["id"] for t in json.load(file).get("added_tokens", [])}
+    return Encoder(read_vocabulary(path), special)
+
+
 class Encoder:
-    """Encodes texts under a vocabulary; broadcast it, and each task process builds its tables once."""
+    """Encodes texts under a vocabulary; broadcast it, and each task process builds its tables once.
 
-    def __init__(self, vocabulary: dict[bytes, int]):
-        self.vocabulary = vocabulary
+    A text that spells out a special token gets that token's id, as in the tokenizers library.
+    """
+
+    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int]):
+        self.vocabulary, self.special = vocabulary, special
 
     @cached_property
     def encode(self) -> Callable[[str], bytes]:
@@ -69,7 +79,15 @@ class Encoder:
             raw = found.tobytes()
             after_space.update(zip(words, map(raw.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), len(raw)]))))
 
+        special = {token: np.array([i], "<u4").tobytes() for token, i in self.special.items()}
+        cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+
         def of(text: str) -> bytes:
+            if cut and cut.search(text):
+                return b"".join(special.get(part) or plain(part) for part in cut.split(text) if part)
+            return plain(text)
+
+        def plain(text: str) -> bytes:
             if _SPACE_RUN.search(text):
                 return ids(text).tobytes()
             first, *rest = text.split(" ")

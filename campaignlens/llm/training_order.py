@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.functions.lineage import cut_lineage
-from campaignlens.llm.tokenizer import Encoder, read_vocabulary
+from campaignlens.llm.tokenizer import read_encoder
 
 LENGTH = 2048
 END_ID = 1
@@ -77,10 +77,10 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, key: int, le
     is known.  A null or empty text gives its end token alone; no rows give no files.  Spark's file
     writer commits the output, so a lost executor leaves nothing half-written.
     """
-    vocabulary = read_vocabulary(tokenizer_file)
-    kind = "<u2" if len(vocabulary) < 1 << 16 else "<u4"
+    tokens = read_encoder(tokenizer_file)
+    kind = "<u2" if max(*tokens.vocabulary.values(), *tokens.special.values()) < 1 << 16 else "<u4"
     size = length * np.dtype(kind).itemsize
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    encoder = docs.sparkSession.sparkContext.broadcast(tokens)
 
     def cut(batches):
         part, done = TaskContext.get().partitionId(), 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from campaignlens.llm import backoff_lm, chat, decontaminate, language, line_rules, packing, sharding, simhash, training_order
 from campaignlens.llm.components import components
-from campaignlens.llm.tokenizer import Encoder, read_vocabulary
+from campaignlens.llm.tokenizer import read_encoder
 
 DOCS = "doc_id long, text string, word string, n long"  # with columns whose names the operators use inside
 _draw = random.Random(5)
@@ -174,14 +174,13 @@ def test_tokens_match_the_tokenizers_library(tokenizer_file):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
-    encode = Encoder(read_vocabulary(tokenizer_file)).encode
-    for text in [*(t or "" for t in TEXTS[:20]), "a  b ", " x\n\ny", " ", "we'll go 12.5%", "日本 語 🎉", "<|endoftext|> x"]:
+    encode = read_encoder(tokenizer_file).encode
+    for text in [*(t or "" for t in TEXTS[:20]), "a  b ", " x\n\ny", " ", "we'll go 12.5%", "日本 語 🎉", "<|endoftext|> x", "a <|endoftext|><|endoftext|>b <|endoftext |>"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_packing_round_trip(docs, tokenizer_file):
-    encode = Encoder(read_vocabulary(tokenizer_file)).encode
+    encode = read_encoder(tokenizer_file).encode
     packed = packing.pack(docs, tokenizer_file, with_ids=True)
     rows, whole = packed.collect(), {r["sequence_id"]: r["ids"] for r in packing.sequences(packed).collect()}
     own = defaultdict(list)
@@ -195,13 +194,22 @@ def test_packing_round_trip(docs, tokenizer_file):
             assert b"".join(ids for _, ids in sorted(own[i])) == encode(text or "") + b"\1\0\0\0"
 
 
+def test_short_documents_pack_with_little_padding(spark, tokenizer_file):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 9 > 0, F.repeat(F.lit(" the"), (F.col("id") % 13 + 3).cast("int"))).alias("text"))
+    packed = packing.pack(docs, tokenizer_file)
+    tokens, used = packed.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert used * packing.CAPACITY < 1.15 * tokens  # each of the few classes leaves one sequence unfinished
+    ends = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert ends.where("n <> end or n > 2048").isEmpty()
+
+
 def test_training_order_round_trip(spark, docs, tokenizer_file, tmp_path):
     for total in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.slots(np.arange(total), total, 9).tolist()) == list(range(total))
     folder = str(tmp_path / "shards")
     total = training_order.write_shards(docs, folder, tokenizer_file, key=9, length=64, shard_sequences=100)
     rows = training_order.read_shards(spark, folder, length=64, shard_sequences=100).collect()
-    encode = Encoder(read_vocabulary(tokenizer_file)).encode
+    encode = read_encoder(tokenizer_file).encode
     tokens = Counter(i for t in [*TEXTS, TEXTS[9], "No id here"] for i in (*np.frombuffer(encode(t or ""), "<u4").tolist(), 1))
     stored = Counter(i for r in rows for i in np.frombuffer(r["ids"], "<u2").tolist())
     assert sorted(r["slot"] for r in rows) == list(range(total)) and not tokens - stored and {*(stored - tokens)} <= {1}
