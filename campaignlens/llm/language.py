@@ -24,8 +24,8 @@ from campaignlens.llm.texts import utf8
 
 ORDER = 4
 DOCS_PER_LANGUAGE = 1500  # labelled documents that the trees are learned from, about
-MOST_GRAMS = 400_000  # distinct context-byte runs that reach the driver, the most frequent
-TABLE_BYTES = 32_000_000  # size of the cost table, which bounds the number of contexts
+MOST_GRAMS = 200_000  # distinct context-byte runs of each language that reach the driver, the most frequent
+TABLE_BYTES = 16_000_000  # size of the cost table for each language, which bounds the number of contexts
 UNKNOWN = "und"
 
 _BYTES_AT_ONCE = 1 << 20
@@ -80,13 +80,15 @@ def build_trees(languages: list[str], language: np.ndarray, grams: np.ndarray, c
     # Contexts as their bytes with a leading 1, so that lengths differ; the most frequent ones fit the table.
     named = [(1 << 8 * k) | past & ((1 << 8 * k) - 1) for k in range(ORDER + 1)]
     names, where = np.unique(np.concatenate(named), return_inverse=True)
-    weight = np.bincount(where, np.tile(counts, ORDER + 1))
-    if not len(names):
-        names, weight = np.array([1]), np.array([0])
-    most = max(1, table_bytes // (4 * width * len(languages)))
-    if len(names) > most:
-        names = names[weight > np.partition(weight, -most)[-most]] if most > 1 else names[:1]
-        names = np.unique(np.concatenate([[1], names]))
+    if len(names) > (most := max(1, table_bytes // (4 * width))):
+        # Every language in turn puts in its next most frequent context, however small it is.
+        rank = np.full(len(names), len(names))
+        for own in range(len(languages)):
+            uses = np.bincount(where, np.tile(counts * (language == own), ORDER + 1), len(names))
+            order = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
+            rank[order] = np.minimum(rank[order], np.arange(len(order)))
+        names = names[np.argsort(rank, kind="stable")[:most]]
+    names = np.unique(np.concatenate([[1], names]))
 
     def find(wanted: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
@@ -122,7 +124,8 @@ def build_trees(languages: list[str], language: np.ndarray, grams: np.ndarray, c
 
 def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> ContextTrees:
     """Learn from ``text`` and ``lang`` of about ``docs_per_language`` documents of each language,
-    chosen by a hash of ``doc_id``.  Rows without a text or language teach nothing."""
+    chosen by a hash of ``doc_id``.  Rows without a text or language teach nothing, and repeated rows
+    teach twice.  All bounds are per language, so a small one keeps its tree beside large ones."""
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
@@ -130,7 +133,7 @@ def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Co
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, docs_per_language / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     counted = usable.where(drawn).select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
-    rows = most_frequent(cut_lineage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), MOST_GRAMS).toArrow()
+    rows = most_frequent(cut_lineage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), MOST_GRAMS, "lang").toArrow()
     languages = sorted(sizes)
     index = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
     return build_trees(languages, index.astype(np.int64), rows["gram"].to_numpy(), rows["n"].to_numpy())
@@ -138,7 +141,8 @@ def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Co
 
 def predicted(text: Column, trees: ContextTrees, context) -> Column:
     """``lang_pred`` and ``score``, its share of the probability (0 to 1), for whole texts.
-    A text that is null or has no letter is ``und`` with score 0."""
+    A text that is null or has no letter is ``und`` with score 0.  Of languages with equal code lengths the
+    first by name is taken; a text of any length is read whole."""
     model = context.broadcast(trees)
 
     @F.arrow_udf("struct<lang_pred string, score double>")
