@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.llm.texts import utf8
 
 LABELLED_DOCS = 8000  # labelled documents that the model is fitted on, about
@@ -127,12 +128,13 @@ def fit_network(features: np.ndarray, labels: np.ndarray, steps: int = 1500, see
 
 def learn(labelled: DataFrame, labelled_docs: int = LABELLED_DOCS) -> QualityModel:
     """Fit to columns ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad) of about ``labelled_docs``
-    documents, chosen by a hash of ``doc_id``.  Rows without a label teach nothing; without any
-    label every text scores one half."""
+    documents, chosen by a hash of ``doc_id`` and stored once.  Rows without a label teach nothing, rows
+    that repeat teach twice, and a null text is an empty one; without any label every text scores one half."""
     context = labelled.sparkSession.sparkContext
     usable = labelled.where("quality is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality")
     share = min(1.0, labelled_docs / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text", "quality")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) < share * (1 << 53)
+    sample = cut_lineage(usable.where(drawn).select("text", "quality"))
     frequent = (
         sample.select(F.explode(F.split("text", "[ \\t-\\r]+")).alias("word")).where("word <> ''")
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
@@ -159,7 +161,8 @@ def learn(labelled: DataFrame, labelled_docs: int = LABELLED_DOCS) -> QualityMod
 
 
 def quality(text: Column, model: QualityModel, context) -> Column:
-    """Probability (0 to 1) that a whole text is good; null and empty texts get that of no words."""
+    """Probability (0 to 1) that a whole text is good.  Null and empty texts get that of no words; equal
+    texts get equal scores, and a text of any length is pooled whole."""
     shared = context.broadcast(model)
 
     @F.arrow_udf("double")
