@@ -19,6 +19,9 @@ WINDOW = 5
 
 _SPACE = "[ \\t-\\r]"
 _SYMBOL = "[#*$%&|<>]"
+# Marks that end sentences, those of Armenian, Ethiopic, Burmese, Khmer and Tibetan included.  Thai and Lao have
+# none, so any of their letters (U+0E00 to U+0EFF) will do.
+_SENTENCE = r"[.!?:;…。！？।؟։።፧။។།\x{0E00}-\x{0EFF}]"
 # Notices that sites repeat on every page.
 _BOILERPLATE = (
     r"(?i)\b(all rights reserved|(licensed|released) under|privacy policy|terms of (use|service)"
@@ -44,7 +47,7 @@ def line_fails(line: Column) -> Column:
 
     def judged(words: Column) -> Column:
         marked = _let(_count(line, "[#*$%&|<>!»›•]"), lambda marks: (marks * 2 >= words) | (marks * 5 >= words) & (_count(line, "[|»›•]") * 5 >= words))
-        unfinished = (words >= 4) & ~line.rlike(r"[.!?:;…。！？।؟]")
+        unfinished = (words >= 4) & ~line.rlike(_SENTENCE)
         return marked | unfinished | (words <= 20) & line.rlike(_BOILERPLATE)
 
     return (trimmed != "") & _let(words, judged)
@@ -82,7 +85,8 @@ def verdict(text: Column) -> Column:
     """Figures and verdict for a whole text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, and ``cleaned``, the text without failing lines.
 
-    A null text is treated as an empty one and fails for having too few words.
+    A null text is treated as an empty one and fails for having too few words.  Every text is judged by
+    itself and whole, so repeated rows get the same verdict.
     """
     text = F.coalesce(text, F.lit(""))
     figure = lambda value, name: value.cast("long").alias(name)
