@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stored stage after the other.
 
 Each stage takes (spark, docs, data_dir) and works on all rows that the one before it kept.  All but
-the last return the columns of ``docs``.
+the last return the columns of ``docs``: ``doc_id``, ``text`` and any others.  Null texts count as empty, which the
+quality rules reject; repeated rows are copies of each other; no documents give no sequences.
 """
 
 from __future__ import annotations
@@ -25,18 +26,20 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Drop documents that fail the quality rules, and failing lines from the others."""
     # Rows leave by explode, since Spark would compute the verdict again for a filter on it.
     kept = F.filter(F.array(line_rules.verdict(docs["text"])), lambda verdict: verdict["kept"])
-    judged = docs.select("*", F.explode(kept).alias("_verdict"))
-    changed = {"text": F.col("_verdict.cleaned"), "n_chars": F.length("_verdict.cleaned").cast(docs.schema["n_chars"].dataType)}
-    return judged.withColumns(changed).select(*docs.columns)
+    judged = docs.select(F.struct("*").alias("doc"), F.explode(kept).alias("verdict"))
+    changed = {"text": F.col("verdict.cleaned")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("verdict.cleaned").cast(docs.schema["n_chars"].dataType)
+    return judged.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
-    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = cut_lineage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "doc.text"))
+    kept = groups.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
