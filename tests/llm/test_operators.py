@@ -120,6 +120,18 @@ def test_benchmark_item_without_id_counts_as_hit(spark):
     assert (found["n_words"], found["n_hit"], found["items"]) == (14, 12, [])
 
 
+def test_many_equal_items_and_empty_tables(spark, docs):
+    """A short answer that many items share is listed once for each item, not for each time a text has it."""
+    benchmark = spark.createDataFrame([(f"q{i:03}", "Yes.") for i in range(500)], "item_id string, text string")
+    rows = spark.createDataFrame([(1, "yes, " * 2000)], "doc_id long, text string")
+    windows = decontaminate.automaton([tuple(r) for r in benchmark.collect()])
+    assert len(windows.sizes) == 1
+    found = rows.select(decontaminate.contamination(rows, benchmark).alias("c")).first()["c"]
+    assert (found["n_words"], found["n_hit"], len(found["items"]), len(found["spans"])) == (2000, 2000, 500, 1)
+    assert docs.select(decontaminate.contamination(docs, benchmark.limit(0))["n_hit"].alias("n")).agg(F.sum("n")).first()[0] == 0
+    assert docs.limit(0).select(decontaminate.contamination(docs.limit(0), benchmark)).count() == 0
+
+
 def test_language_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "cdefg", "cc": "xyzéü"}
     texts = [(i, lang, " ".join("".join(_draw.choices(own, k=5)) for _ in range(60))) for i in range(60) for lang, own in letters.items()]
