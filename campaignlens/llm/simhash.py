@@ -2,9 +2,10 @@
 
 A fingerprint is mapped to the bit counts of its two-bit segments.  Two fingerprints that differ
 in d bits have count vectors at Manhattan distance d at most, so that distance is a lower bound.
-The segments form 2k groups of axes; within k differing bits at least k groups are unchanged, so
-close fingerprints share a grid cell in one of the projections on k groups.  Members of a cell are
-compared by Manhattan distance, then by their exact bit distance.
+The segments form groups of axes; k differing bits leave all but k groups unchanged, so close
+fingerprints share a grid cell in one of the projections on the other groups.  Members of a cell are
+compared by Manhattan distance, then by their exact bit distance.  More fingerprints get more groups:
+cells become finer, so that few meet by chance.
 
 Counts are kept in unary (0, 01, 11), which turns Manhattan distance into a bit count.  A cell
 with many members is dealt out in blocks, and each block reports a spanning forest of its links
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, chain, combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from campaignlens.llm.texts import utf8
 
 SEED = 42
 BLOCK = 4096  # members of a cell that one group compares with as many others
+SEGMENTS = 32
+PAIRS_PER_MEMBER = 50  # comparisons that take as long as listing a fingerprint in one more cell, about
 _SHINGLES_AT_ONCE = 1 << 16
 _LOW_BITS = 0x5555555555555555
 
@@ -68,10 +72,22 @@ def segment_counts(fingerprint: Column) -> Column:
     return some.bitwiseOR(F.shiftleft(both, 1))
 
 
-def projections(max_bits: int) -> list[int]:
-    """Bit masks of every choice of ``max_bits`` out of twice as many groups of segments."""
-    groups = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(np.arange(32), 2 * max_bits)]
-    masks = (sum(chosen) for chosen in combinations(groups, max_bits))
+def segment_groups(fingerprints: int, max_bits: int) -> int:
+    """The number of groups that takes the least work for so many distinct fingerprints: each lies in one
+    cell per projection, and shares it with others by chance."""
+
+    def work(groups: int) -> float:
+        unchanged = SEGMENTS * (groups - max_bits) // groups
+        by_chance = fingerprints * (3 / 8) ** unchanged  # two random bits have the same count in 3 of 8 cases
+        return comb(groups, max_bits) * (1 + by_chance / PAIRS_PER_MEMBER)
+
+    return min(range(max(1, 2 * max_bits), SEGMENTS + 1), key=work)
+
+
+def projections(groups: int, max_bits: int) -> list[int]:
+    """Bit masks of every choice of all but ``max_bits`` groups of segments."""
+    parts = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(np.arange(SEGMENTS), groups)]
+    masks = (sum(chosen) for chosen in combinations(parts, groups - max_bits))
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
@@ -119,13 +135,14 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Re
             yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
 
 
-def links(prints: DataFrame, max_bits: int = 3, block: int = BLOCK) -> DataFrame:
+def links(prints: DataFrame, max_bits: int = 3, block: int = BLOCK, groups: int = 6) -> DataFrame:
     """Links (a, b) between distinct values of column ``fingerprint`` that differ in ``max_bits``
-    bits or fewer.  Not every pair is listed, but all that are close end in one component."""
+    bits or fewer.  Not every pair is listed, but all that are close end in one component.  The number of
+    ``groups`` of segments, more than ``max_bits``, changes the work and not the result."""
     cells = prints.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts")).select(
         "fingerprint",
         "counts",
-        F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in projections(max_bits)])).alias("plane", "at"),
+        F.posexplode(F.array(*[F.col("counts").bitwiseAND(F.lit(m)) for m in projections(groups, max_bits)])).alias("plane", "at"),
     )
     shared = cells.groupBy("plane", "at").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / block).cast("int")
@@ -151,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     marked = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    member_of = components(links(prints, max_bits))
+    distinct = marked.agg(F.approx_count_distinct("fingerprint")).first()[0]
+    member_of = components(links(prints, max_bits, groups=segment_groups(distinct, max_bits)))
     grouped = prints.join(member_of, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )

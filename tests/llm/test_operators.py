@@ -64,8 +64,16 @@ def test_fingerprint_matches_the_definition():
         assert simhash.simhash(text.encode()) & (1 << 64) - 1 == expected
 
 
-@pytest.mark.parametrize("block", [4096, 8])
-def test_links_join_what_all_pairs_join(spark, block):
+def test_more_fingerprints_get_finer_cells():
+    groups = [simhash.segment_groups(10**n, 3) for n in (0, 5, 7, 9, 11)]
+    assert groups[:3] == [6, 6, 6] and groups[3] < groups[4] and groups == sorted(groups)
+    for n in groups:  # any three changed segments leave a projection unchanged
+        masks = simhash.projections(n, 3)
+        assert all(any(not mask & changed for mask in masks) for changed in (3 | 3 << a | 3 << b for a in range(0, 64, 2) for b in range(0, a, 2)))
+
+
+@pytest.mark.parametrize("block, groups", [(4096, 6), (8, 6), (4096, 10)])
+def test_links_join_what_all_pairs_join(spark, block, groups):
     draw = random.Random(3)
     prints = {draw.getrandbits(64) for _ in range(150)}
     for _ in range(500):  # dense groups and chains
@@ -75,7 +83,7 @@ def test_links_join_what_all_pairs_join(spark, block):
         prints.add(x)
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if (a ^ b & (1 << 64) - 1).bit_count() <= 3 or ((a ^ b) & (1 << 64) - 1).bit_count() <= 3]
-    found = components(simhash.links(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), 3, block))
+    found = components(simhash.links(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), 3, block, groups))
     assert {r["node"]: r["component"] for r in found.collect()} == _components(near)
 
 
@@ -166,6 +174,24 @@ def test_shards(docs):
         slots[r["shard"]].append(r["slot"])
         assert r["grown_shard"] in (r["shard"], 5)
     assert len(rows) == docs.count() and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    text = {i: (t or "").encode() for i, t in enumerate(TEXTS)}
+    assert all((r["size"], r["text_crc32"]) == (len(text[r["doc_id"]]) + 8, zlib.crc32(text[r["doc_id"]])) for r in rows if r["doc_id"] is not None)
+    assert sharding.assign_shards(docs.limit(0), 5).count() == 0
+
+
+def test_changed_weights_move_documents_within_their_part_of_the_tree(spark):
+    tree = [[[1.0, 3.0], [2.0]], [[2.0, 2.0], [1.0, 1.0]], [[4.0]]]
+    heavier = [tree[0], [[2.0, 2.0], [1.0, 5.0]], tree[2]]
+    df = spark.range(40_000)
+    for name, weights in (("before", tree), ("after", heavier), ("grown", [*tree, [[4.0]]])):
+        df = sharding.with_shard(df, "id", weights, name)
+    rows = df.collect()
+    for name, weights in (("before", [1, 3, 2, 2, 2, 1, 1, 4]), ("after", [1, 3, 2, 2, 2, 1, 5, 4]), ("grown", [1, 3, 2, 2, 2, 1, 1, 4, 4])):
+        found = Counter(r[name] for r in rows)
+        assert all(found[i] / len(rows) == pytest.approx(w / sum(weights), abs=0.01) for i, w in enumerate(weights))
+    assert all(r["after"] in (3, 4, 5, 6) for r in rows if r["after"] != r["before"])  # the shards of the second region
+    assert all(r["after"] in (5, 6) for r in rows if r["after"] != r["before"] and r["before"] in (3, 4, 5, 6))
+    assert all(r["grown"] in (r["before"], 8) for r in rows)
 
 
 def test_chat_log_folds_and_reads_back(spark):
