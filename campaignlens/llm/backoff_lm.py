@@ -29,7 +29,7 @@ from campaignlens.functions.lineage import cut_lineage
 from campaignlens.llm.texts import utf8
 
 ORDER = 3  # 3 at most: the two lowest bits of a hash hold the number of words
-FEWEST_USES = 4  # of an n-gram that becomes a state
+FEWEST_USES = 2  # of an n-gram that becomes a state
 DISCOUNT = 0.75
 SMOOTHING = 0.1
 BLOCK_WORDS = 500_000  # words of one block, about; a longer text is a block of its own
@@ -143,9 +143,9 @@ class Block:
         self.at = np.split(where, np.cumsum([len(level) for level in self.levels])[:-1])
         self.length = (self.grams & np.uint64(3)).astype(np.int8)
 
-    def contexts(self, uses: np.ndarray) -> np.ndarray:
+    def contexts(self, uses: np.ndarray, fewest_uses: int) -> np.ndarray:
         """n-grams that a longer state can begin with."""
-        return np.flatnonzero((uses >= FEWEST_USES) & (self.length < ORDER))
+        return np.flatnonzero((uses >= fewest_uses) & (self.length < ORDER))
 
     def followed(self, uses: np.ndarray, counted_here: np.ndarray) -> np.ndarray:
         """Discounted uses of the states that begin with each n-gram, of those counted here."""
@@ -185,7 +185,7 @@ def _messages(block: int, grams: np.ndarray, amounts: np.ndarray, numbers: range
     })
 
 
-def _replies(messages: pa.Table, kind: int) -> pa.Table:
+def _replies(messages: pa.Table, kind: int, fewest_uses: int) -> pa.Table:
     """Sums over all blocks for the n-grams of each message, in their order.  Uses are negative for the
     first block that has the n-gram, and 0 for n-grams that are no states."""
     messages = messages.sort_by("block")
@@ -196,7 +196,7 @@ def _replies(messages: pa.Table, kind: int) -> pa.Table:
     if kind == _USES:
         single = grams & np.uint64(3) == 1
         words = int((sums[single] > 0).sum())
-        sums = np.where(single | (sums >= FEWEST_USES), sums, 0).astype(np.int64)
+        sums = np.where(single | (sums >= fewest_uses), sums, 0).astype(np.int64)
     back = sums[where]
     if kind == _USES:
         back[first] *= -1
@@ -217,8 +217,11 @@ def _put_together(rows: pa.Table) -> tuple[Block, list[np.ndarray]]:
     return block, [np.concatenate(parts) for parts in told if parts]
 
 
-def score_texts(docs: DataFrame, trained: Column, block_words: int = BLOCK_WORDS, range_words: int = RANGE_WORDS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, trained: Column, block_words: int = BLOCK_WORDS, range_words: int = RANGE_WORDS, fewest_uses: int = FEWEST_USES
+) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) under a model of the rows where ``trained`` is true.
+    Words are states however rare; longer n-grams need ``fewest_uses`` in training.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (by
     word frequency alone) and ``score``, the log10 probability of the text.  A null or empty text is its
@@ -240,7 +243,7 @@ def score_texts(docs: DataFrame, trained: Column, block_words: int = BLOCK_WORDS
 
     def ask_followed(rows: pa.Table, numbers: range) -> pa.Table:
         block, (uses,) = _put_together(rows)
-        followed, asked = block.followed(abs(uses), uses < 0), block.contexts(abs(uses))
+        followed, asked = block.followed(abs(uses), uses < 0), block.contexts(abs(uses), fewest_uses)
         lowest, highest = np.uint64(_edge(numbers.start, ranges)), np.uint64(_edge(numbers.stop, ranges) - 1)
         asked = asked[(block.grams[asked] >= lowest) & (block.grams[asked] <= highest)]
         return pa.Table.from_batches([_messages(rows["block"][0].as_py(), block.grams[asked], followed[asked], numbers, ranges)])
@@ -248,7 +251,7 @@ def score_texts(docs: DataFrame, trained: Column, block_words: int = BLOCK_WORDS
     within = lambda ask, numbers: lambda rows: ask(rows, numbers)
 
     def answered(messages: DataFrame, kind: int) -> DataFrame:
-        return _stored(messages.groupBy("range").applyInArrow(lambda m: _replies(m, kind), _REPLY))
+        return _stored(messages.groupBy("range").applyInArrow(lambda m: _replies(m, kind, fewest_uses), _REPLY))
 
     rounds = lambda size: [range(i, min(i + size, ranges)) for i in range(0, ranges, size)]
     bodies = blocks.select("block", "body")
@@ -262,7 +265,7 @@ def score_texts(docs: DataFrame, trained: Column, block_words: int = BLOCK_WORDS
     def read(rows: pa.Table) -> pa.Table:
         block, (uses, told) = _put_together(rows)
         uses, followed = abs(uses), np.zeros(len(uses))
-        followed[block.contexts(uses)] = told
+        followed[block.contexts(uses, fewest_uses)] = told
         n_tokens, n_known, base, score = block.scores(uses, followed, total, distinct)
         names = rows["doc_ids"].combine_chunks().flatten()
         return pa.table({

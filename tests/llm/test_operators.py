@@ -256,7 +256,7 @@ def test_training_order_round_trip(spark, docs, tokenizer_file, tmp_path):
     assert training_order.write_shards(docs.limit(0), str(tmp_path / "none"), tokenizer_file, key=9) == 0
 
 
-def _plain_model(texts, order=3):
+def _plain_model(texts, fewest_uses, order=3):
     """The chance of a word after others by the definition, from dictionaries of all n-grams."""
     uses, followers = Counter(), defaultdict(list)
     for text in texts:
@@ -264,7 +264,7 @@ def _plain_model(texts, order=3):
         for n in range(1, order + 1):
             uses.update(tuple(words[i : i + n]) for i in range(n == 1, len(words) - n + 1))
     for gram, n in uses.items():
-        if len(gram) > 1 and n >= backoff_lm.FEWEST_USES:
+        if len(gram) > 1 and n >= fewest_uses:
             followers[gram[:-1]].append(n - 0.75)
     total, distinct = (f(n for g, n in uses.items() if len(g) == 1) for f in (sum, lambda ns: len(list(ns))))
 
@@ -272,19 +272,19 @@ def _plain_model(texts, order=3):
         if not before:
             return (uses[word,] + 0.1) / (total + 0.1 * (distinct + 1))
         n, context = uses[(*before, word)], uses[before] or 1
-        own = (n - 0.75) / context if n >= backoff_lm.FEWEST_USES else 0
+        own = (n - 0.75) / context if n >= fewest_uses else 0
         return own + max(1 - sum(followers[before]) / context, 1e-9) * chance(before[1:], word)
 
     return uses, total, chance
 
 
-@pytest.mark.parametrize("block_words, range_words", [(500_000, 1_500_000), (300, 500)])
-def test_language_model(spark, block_words, range_words):
+@pytest.mark.parametrize("block_words, range_words, fewest_uses", [(500_000, 1_500_000, 2), (300, 500, 2), (300, 500, 4)])
+def test_language_model(spark, block_words, range_words, fewest_uses):
     texts = [*TEXTS, TEXTS[9], "No id here", "one", "never seen words", *TEXTS[20:30]]
     trained = [i < len(TEXTS) + 2 for i in range(len(texts))]
     rows = spark.createDataFrame(list(zip(range(len(texts)), texts, trained)), "doc_id long, text string, trained boolean")
-    scored = backoff_lm.score_texts(rows, F.col("trained"), block_words, range_words).collect()
-    uses, total, chance = _plain_model(t for t, own in zip(texts, trained) if own)
+    scored = backoff_lm.score_texts(rows, F.col("trained"), block_words, range_words, fewest_uses).collect()
+    uses, total, chance = _plain_model((t for t, own in zip(texts, trained) if own), fewest_uses)
     assert sorted(r["doc_id"] for r in scored) == list(range(len(texts)))
     for r in scored:
         words = ["", *(texts[r["doc_id"]] or "").lower().split(), ""]
@@ -295,7 +295,7 @@ def test_language_model(spark, block_words, range_words):
     assert sum(r["score"] for r in scored) > sum(r["base_score"] for r in scored)
     # After any context the chances of all words, and of an unseen one, sum to one.
     vocabulary = [*(g[0] for g in uses if len(g) == 1), "unseen"]
-    for context in [(), ("",), *[g for g, n in uses.items() if len(g) == 2 and n >= backoff_lm.FEWEST_USES][-50:]]:
+    for context in [(), ("",), *[g for g, n in uses.items() if len(g) == 2 and n >= fewest_uses][-50:]]:
         assert sum(chance(context, w) for w in vocabulary) == pytest.approx(1, abs=1e-3)
 
 
