@@ -13,7 +13,6 @@ words can reach.  The same way leads to the backoff weights.  Then the block's t
 from __future__ import annotations
 
 import pickle
-import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -65,11 +64,12 @@ def _values(stored: bytes, kind: str) -> np.ndarray:
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
-    return zlib.compress(pickle.dumps([(_bytewise(a), a.dtype.str) for a in arrays], 5), 1)
+    plain = pickle.dumps([(_bytewise(a), a.dtype.str) for a in arrays], 5)
+    return len(plain).to_bytes(8) + pa.Codec("zstd", 3).compress(plain, asbytes=True)
 
 
 def _unpacked(body: bytes) -> list[np.ndarray]:
-    return [_values(*stored) for stored in pickle.loads(zlib.decompress(body))]
+    return [_values(*stored) for stored in pickle.loads(pa.decompress(memoryview(body)[8:], int.from_bytes(body[:8]), "zstd", asbytes=True))]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
@@ -186,8 +186,8 @@ def _messages(block: int, grams: np.ndarray, amounts: np.ndarray, numbers: range
 
 
 def _replies(messages: pa.Table, kind: int, fewest_uses: int) -> pa.Table:
-    """Sums over all blocks for the n-grams of each message, in their order.  Uses are negative for the
-    first block that has the n-gram, and 0 for n-grams that are no states."""
+    """Sums over all blocks for the n-grams of each message, in their order.  Uses are 0 for n-grams
+    that are no states; their lowest bit, put behind them, marks the first block that has the n-gram."""
     messages = messages.sort_by("block")
     sent = [np.cumsum(_values(m, "u8"), dtype=np.uint64) for m in messages["grams"].to_pylist()]
     amounts = np.concatenate([_values(m, "u4" if kind == _USES else "f8") for m in messages["amounts"].to_pylist()])
@@ -199,7 +199,8 @@ def _replies(messages: pa.Table, kind: int, fewest_uses: int) -> pa.Table:
         sums = np.where(single | (sums >= fewest_uses), sums, 0).astype(np.int64)
     back = sums[where]
     if kind == _USES:
-        back[first] *= -1
+        back *= 2
+        back[first] += back[first] > 0
     bodies = [_packed(part) for part in np.split(back, np.cumsum([len(s) for s in sent])[:-1])]
     return pa.table({
         "block": messages["block"], "kind": pa.array([kind] * len(sent), pa.int32()), "range": messages["range"],
@@ -243,7 +244,7 @@ def score_texts(
 
     def ask_followed(rows: pa.Table, numbers: range) -> pa.Table:
         block, (uses,) = _put_together(rows)
-        followed, asked = block.followed(abs(uses), uses < 0), block.contexts(abs(uses), fewest_uses)
+        followed, asked = block.followed(uses >> 1, uses & 1 > 0), block.contexts(uses >> 1, fewest_uses)
         lowest, highest = np.uint64(_edge(numbers.start, ranges)), np.uint64(_edge(numbers.stop, ranges) - 1)
         asked = asked[(block.grams[asked] >= lowest) & (block.grams[asked] <= highest)]
         return pa.Table.from_batches([_messages(rows["block"][0].as_py(), block.grams[asked], followed[asked], numbers, ranges)])
@@ -264,7 +265,7 @@ def score_texts(
 
     def read(rows: pa.Table) -> pa.Table:
         block, (uses, told) = _put_together(rows)
-        uses, followed = abs(uses), np.zeros(len(uses))
+        uses, followed = uses >> 1, np.zeros(len(uses))
         followed[block.contexts(uses, fewest_uses)] = told
         n_tokens, n_known, base, score = block.scores(uses, followed, total, distinct)
         names = rows["doc_ids"].combine_chunks().flatten()
