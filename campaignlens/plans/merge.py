@@ -26,6 +26,7 @@ from campaignlens.operators.counters import COUNTER_KEYS, count_changes, segment
 from campaignlens.operators.gold import table_from_segments
 from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.plans import storage as S
+from campaignlens.plans.exclusions import exclude, excluded, without_excluded
 
 COMPACT_AFTER = 16  # merges between two times that the first rows are stored anew
 BUCKET_ROWS = 1_000_000  # first rows of one bucket, about
@@ -75,6 +76,10 @@ class FirstRowTable:
         merges = {n: path for n, path in S.versions(self.spark, f"{self.path}/changes").items() if n > number}
         return max(merges, default=number), self.spark.read.parquet(*merges.values()) if merges else None
 
+    def last_merge(self) -> int:
+        """The number of the last merge, whose folder may be gone since the first rows were stored anew."""
+        return max([*S.versions(self.spark, f"{self.path}/changes"), *S.versions(self.spark, f"{self.path}/compact")], default=0)
+
     def stored(self, keys: DataFrame | None = None) -> DataFrame | None:
         """Rows that are or were a key's first; with ``keys`` only those in buckets that can hold them, and
         the merges since the buckets were made."""
@@ -93,16 +98,20 @@ class FirstRowTable:
     def compact(self, number: int) -> None:
         """Store the first row of every key anew, in buckets, as of merge ``number``."""
         rows = cut_lineage(self.read())
-        buckets = F.lit(min(MOST_BUCKETS, rows.count() // self.bucket_rows + 1))
+        held = rows.count()
+        buckets = F.lit(min(MOST_BUCKETS, held // self.bucket_rows + 1))
         placed = rows.withColumn("_buckets", buckets).withColumn("_bucket", _bucket(buckets))
-        placed.repartition("_bucket").write.partitionBy("_buckets", "_bucket").parquet(S.begin_version(f"{self.path}/compact", number))
+        writer = placed.repartition("_bucket").write
+        if held:  # without rows there would be no bucket, and so no file that tells the columns
+            writer = writer.partitionBy("_buckets", "_bucket")
+        writer.parquet(S.begin_version(f"{self.path}/compact", number))
 
     def read(self) -> DataFrame:
-        """The first row of every key, with ``_valid``."""
+        """The first row of every key but those of erased users, with ``_valid``."""
         stored = self.stored()
         if stored is None:
             raise FileNotFoundError(f"nothing was merged into {self.path} yet")
-        return dedup_keep_first(stored)
+        return dedup_keep_first(without_excluded(stored, self.path))
 
     def silver(self) -> DataFrame:
         """Current silver rows: keys whose first row is valid."""
@@ -110,8 +119,9 @@ class FirstRowTable:
 
     def merge(self, bronze_batch: DataFrame) -> None:
         """Fold a batch of bronze rows (whole drops) into the table.  Of the stored rows only the
-        buckets of the batch's keys are read, and only changed keys are written."""
-        batch = cut_lineage(with_silver_columns(dedup_keep_first(bronze_batch.select(*BRONZE_COLUMNS))))
+        buckets of the batch's keys are read, and only changed keys are written.  Erased users stay out."""
+        allowed = without_excluded(bronze_batch.select(*BRONZE_COLUMNS), self.path)
+        batch = cut_lineage(with_silver_columns(dedup_keep_first(allowed)))
         keys = batch.select(*CAMPAIGN_KEY)
         stored = self.stored(keys)
         if stored is None:
@@ -125,11 +135,34 @@ class FirstRowTable:
             taken = gained.select(*CAMPAIGN_KEY)
             lost = before.join(taken, _same_key(before, taken), "left_semi")
             changes = gained.withColumn("_sign", F.lit(1)).unionByName(lost.withColumn("_sign", F.lit(-1)))
-        last, _ = self.changes_after(0)
+        last = self.last_merge()
         S.write_version(changes, f"{self.path}/changes", last + 1)
         if last + 1 - max(S.versions(self.spark, f"{self.path}/compact"), default=0) >= self.compact_after:
             self.compact(last + 1)
 
+    def erase_users(self, users: DataFrame) -> list[str]:
+        """Erase the rows of ``users`` (column ``user_id``, compared exactly) and keep them out of later merges.
+
+        Their first rows are taken back in a merge of its own, which counts kept from this table follow, and
+        all others are stored anew.  Can be started again after a stop.  Returns the folders that still
+        hold erased rows; they can go once all such counts are up to date.
+        """
+        exclude(self.spark, self.path, "user_id", users)
+        last, stored = self.last_merge(), self.stored()
+        if stored is None:
+            return []
+        erased = excluded(self.spark, self.path, "user_id")
+        lost = dedup_keep_first(stored.join(erased, stored["user_id"] == erased["user_id"], "left_semi"))
+        _, changes = self.changes_after(max(S.versions(self.spark, f"{self.path}/compact"), default=0))
+        if changes is not None:  # a stopped erasure may have taken some back already
+            back = changes.where("_sign = -1").select(*CAMPAIGN_KEY, *ORDER_COLUMNS)
+            same = [lost[c] == back[c] for c in ORDER_COLUMNS]
+            lost = lost.join(back, [_same_key(lost, back), *same], "left_anti")
+        S.write_version(lost.withColumn("_sign", F.lit(-1)), f"{self.path}/changes", last + 1)
+        self.compact(last + 1)
+        older = [path for n, path in S.versions(self.spark, f"{self.path}/compact").items() if n <= last]
+        return [*S.versions(self.spark, f"{self.path}/changes").values(), *older]
+
 
 class RunningCounts:
     """Sums over a first-row table, kept current from its changes alone.
@@ -177,6 +210,13 @@ class CurrentGold:
         segments = self.segments()
         return {} if segments is None else {name: table_from_segments(segments, name) for name in GOLD_TABLES}
 
+    def erase_users(self, users: DataFrame) -> list[str]:
+        """Erase ``users`` from the first rows and from all nine tables, for good.  Returns folders of earlier
+        processes that nothing reads any more but that still hold erased rows; delete them."""
+        superseded = self.table.erase_users(users)
+        self.counts.update()
+        return S.remove_own(self.table.spark, superseded)
+
 
 class DropLog:
     """Which drops a merge has folded in, so a restarted merge skips them."""

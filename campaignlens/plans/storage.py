@@ -157,7 +157,9 @@ def write_version(df: DataFrame, folder: str, number: int) -> None:
 
 def begin_version(folder: str, number: int) -> str:
     """Path for version ``number`` of something that takes several writes; :func:`commit_version` ends it."""
-    return f"{folder}/{number:012d}_{uuid.uuid4().hex[:12]}"
+    path = f"{folder}/{number:012d}_{uuid.uuid4().hex[:12]}"
+    _written.add(path)
+    return path
 
 
 def commit_version(spark: SparkSession, path: str) -> None:
@@ -168,7 +170,7 @@ def commit_version(spark: SparkSession, path: str) -> None:
 
 def versions(spark: SparkSession, folder: str) -> dict[int, str]:
     """Number and path of every complete version in ``folder``, in order."""
-    paths = sorted(status.getPath().toString() for status in _children(spark, folder))
+    paths = sorted(f"{folder}/{status.getPath().getName()}" for status in _children(spark, folder))
     return {int(path.rpartition("/")[2].partition("_")[0]): path for path in paths if exists(spark, path + "/_SUCCESS")}
 
 

@@ -83,3 +83,45 @@ def test_a_small_batch_reads_only_its_buckets(spark, small_dir):
     before = _rows(table.read())
     table.merge(batch)
     assert _rows(table.read()) == before
+
+
+def test_erased_users_leave_the_table_and_stay_out(spark, small_dir):
+    bronze = to_bronze(read_ad_records(spark, small_dir), read_platform_rates(spark, small_dir))
+    users = to_silver(bronze).select("user_id").where("user_id is not null").distinct().orderBy("user_id").limit(3)
+    users = spark.createDataFrame(users.collect(), "user_id string")
+    names = [r[0] for r in users.collect()]
+    rest = to_silver(bronze.where(F.col("user_id").isNull() | ~F.col("user_id").isin(names)))
+    gold = CurrentGold(spark, S.fresh_store(spark))
+    assert gold.erase_users(users.where("false")) == []  # nothing was merged yet
+
+    def as_rebuilt():
+        assert _rows(gold.table.silver().select(*SILVER_COLUMNS)) == _rows(rest)
+        now, rebuilt = gold.tables(), gold_tables(rest)
+        return all(_rows(now[name]) == _rows(rebuilt[name]) for name in GOLD_TABLES)
+
+    early, late = bronze.where("line_no <= 20"), bronze.where("line_no > 20")
+    gold.table.merge(late)
+    gold.counts.update()
+    gold.table.merge(early)
+    # Stop an erasure after it took the rows back, then start it again.
+    compact, gold.table.compact = gold.table.compact, lambda number: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        gold.erase_users(users)
+    gold.table.compact = compact
+    assert gold.erase_users(users) == [] and as_rebuilt()
+    for folder in ("changes", "compact"):  # no file holds them any more
+        for path in S.versions(spark, f"{gold.table.path}/{folder}").values():
+            assert spark.read.parquet(path).where(F.col("user_id").isin(names)).isEmpty()
+    gold.table.merge(bronze)
+    gold.counts.update()
+    assert as_rebuilt()
+
+
+def test_everyone_erased(spark, small_dir):
+    bronze = to_bronze(read_ad_records(spark, small_dir), read_platform_rates(spark, small_dir)).where("user_id is not null")
+    gold = CurrentGold(spark, S.fresh_store(spark))
+    gold.table.merge(bronze)
+    gold.erase_users(bronze.select("user_id"))
+    assert gold.table.read().isEmpty() and gold.tables()["platform_performance"].isEmpty()
+    gold.table.merge(bronze)
+    assert gold.table.read().isEmpty()
