@@ -15,36 +15,29 @@ from campaignlens.functions.lineage import cut_lineage
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order of the rows.
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """The rows in ranges of ``order``, with ``_pid``, the number of a row's range, and ``_row``, its place there.
 
-    The input is checkpointed first: range partitioning samples it, and the offsets
-    and the numbering read it again, so it is computed once.
+    They are stored in this form.  Ranges come from a sample of the rows, and one that is drawn again for the
+    offsets would cut elsewhere than the one for the numbering.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        cut_lineage(df)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    )
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return cut_lineage(ranged.withColumns({"_pid": F.spark_partition_id(), "_row": row}))
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, which must be a total order of the rows."""
+    ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-        .drop("_pid", "_local", "_offset")
+        ranged.join(F.broadcast(_offsets(sizes, "_rows")), "_pid")
+        .withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("long"))
+        .drop("_pid", "_row", "_offset")
     )
 
 
-def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(df).repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-
-
 def _offsets(per_partition: DataFrame, value: str) -> DataFrame:
     """Exclusive prefix over partitions of a per-partition value (one row per partition)."""
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +53,7 @@ def running_sum(df: DataFrame, order: list[Column], value: str, name: str, parti
     return (
         local.join(F.broadcast(_offsets(totals, "_total")), "_pid")
         .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_pid", "_local", "_offset")
+        .drop("_pid", "_row", "_local", "_offset")
     )
 
 
@@ -75,5 +68,5 @@ def carry_forward(df: DataFrame, order: list[Column], value: str, name: str, par
     return (
         local.join(F.broadcast(carried), "_pid")
         .withColumn(name, F.coalesce("_local", "_carried"))
-        .drop("_pid", "_local", "_carried")
+        .drop("_pid", "_row", "_local", "_carried")
     )

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from campaignlens.functions import budget_recommendation, r2, round_ratio_half_even, title_case, with_position
+from campaignlens.functions.ordering import running_sum
 from campaignlens.operators import gold as G
 
 
@@ -85,6 +86,14 @@ def test_with_position_is_a_dense_total_order(spark):
     assert all(by_key[k] == 5000 - k for k in by_key)
 
 
+def test_positions_have_no_gaps_when_ranges_come_from_a_sample(spark):
+    df = spark.range(60_000, numPartitions=4).select((F.col("id") * 7919 % 60_000).alias("k"), F.col("id").alias("other"))
+    placed = with_position(df, [F.col("k")], partitions=7)
+    assert placed.where("position != k + 1").count() == 0
+    sums = running_sum(df.withColumn("one", F.lit(1)), [F.col("k")], "one", "upto", partitions=7)
+    assert sums.where("upto != k + 1").count() == 0
+
+
 def test_decimal_mean_rounds_half_to_even_exactly(spark):
     from decimal import Decimal
 
