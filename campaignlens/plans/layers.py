@@ -7,7 +7,9 @@ counts are those of the files that silver has committed, so tasks that ran twice
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,12 +25,12 @@ from campaignlens.config import (
     SOURCE_COLUMN,
 )
 from campaignlens.functions import sum2, sum_int
-from campaignlens.functions.lineage import cut_lineage
+from campaignlens.functions.lineage import checkpoint_dir, cut_lineage
 from campaignlens.operators import gold as G
 from campaignlens.operators.bronze import BRONZE_COLUMNS, price, to_bronze
-from campaignlens.operators.cleaning import rejected_rows
+from campaignlens.operators.cleaning import with_reasons
 from campaignlens.operators.insights import rank_platforms_by_roi, silver_summary
-from campaignlens.operators.silver import to_silver
+from campaignlens.operators.silver import silver_from_firsts
 from campaignlens.plans import storage as S
 from campaignlens.plans.exclusions import without_excluded
 from campaignlens.sources.partner_csv import land_partner_drops
@@ -96,6 +98,24 @@ def cleaning_counts(silver: DataFrame, rejected: DataFrame) -> dict[str, int]:
     }
 
 
+@contextmanager
+def cleaned(bronze: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """Silver and the quarantined rows of ``bronze``, by snapshot name, to be written within the ``with`` block.
+
+    Both come from one pass that brings each key's rows together.  Its result is stored beside the
+    checkpoints until the block ends: a compressed copy is much smaller than a second shuffle.
+    """
+    spark, judged = bronze.sparkSession, with_reasons(bronze)
+    path = S.begin_version(f"{checkpoint_dir(spark)}/judged", 0)
+    try:
+        judged.write.parquet(path)
+        stored = spark.read.schema(judged.schema).parquet(path)
+        passed = stored.where("reason is null").drop("reason")
+        yield {SILVER_NAME: silver_from_firsts(passed), REJECTED_NAME: stored.where("reason is not null")}
+    finally:
+        S.remove_own(spark, [path])
+
+
 def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet", run: str | None = None) -> StageReport:
     """Clean a bronze snapshot (of ``run``, else the newest complete one) and land
     ``silver/clean_campaigns_<stamp>`` with the quarantined rows beside it
@@ -104,11 +124,11 @@ def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str
     landed = {name: S.finished_snapshot(spark, root, "silver", name, stamp) for name in (SILVER_NAME, REJECTED_NAME)}
     if all(landed.values()):
         raise FileExistsError(f"{root}/silver is complete for {stamp}")
-    # Silver and the quarantined rows are independent jobs over the same bronze snapshot.
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # Silver and the quarantined rows are independent jobs over the same judged rows.
+    with cleaned(bronze) as made, ThreadPoolExecutor(max_workers=2) as pool:
         jobs = {
             name: pool.submit(S.write_snapshot, rows, root, "silver", name, stamp, fmt)
-            for name, rows in ((SILVER_NAME, to_silver(bronze)), (REJECTED_NAME, rejected_rows(bronze)))
+            for name, rows in made.items()
             if not landed[name]
         }
         paths = landed | {name: job.result() for name, job in jobs.items()}

@@ -30,6 +30,11 @@ def test_keep_first_limits_groups_before_the_shuffle(spark, small_dir):
     assert plan.count("WindowGroupLimit") == 2 and limit > shuffle  # children are printed below
 
 
+@pytest.mark.parametrize("name", ["rejected_rows_quarantine"])
+def test_whole_rows_are_shuffled_once(spark, small_dir, name):
+    assert _plan(getattr(E, name)(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_gold_scan_reads_only_needed_columns(spark, small_dir):
     df = E.gold_device_performance(spark, small_dir)
     formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
