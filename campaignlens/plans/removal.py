@@ -13,11 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens.config import BRONZE_NAME, GOLD_TABLES, REJECTED_NAME, SILVER_NAME
-from campaignlens.operators.cleaning import rejected_rows
-from campaignlens.operators.silver import to_silver
 from campaignlens.plans import storage as S
 from campaignlens.plans.exclusions import exclude, excluded, without_excluded
-from campaignlens.plans.layers import rebuild_stale_gold
+from campaignlens.plans.layers import cleaned, rebuild_stale_gold
 from campaignlens.plans.serving import serve_gold_tables
 
 # Layer as reported, folder and snapshot name.
@@ -101,9 +99,11 @@ def withdraw_drops(spark: SparkSession, root: str, drops: DataFrame, fmt: str =
             continue
         kept = without_excluded(bronze, root)
         # Silver was made from the newest bronze of its time.
-        for own in (s for s in silvers if max((b for b in bronzes if b <= s), default=None) == stamp):
-            replace("silver", to_silver(kept), own)
-            replace("quarantine", rejected_rows(kept), own)
+        if made_from_it := [s for s in silvers if max((b for b in bronzes if b <= s), default=None) == stamp]:
+            with cleaned(kept) as made:
+                for own in made_from_it:
+                    replace("silver", made[SILVER_NAME], own)
+                    replace("quarantine", made[REJECTED_NAME], own)
         rebuild_stale_gold(spark, root, fmt)
         replace("bronze", kept, stamp)
     return _finish(spark, root, [(label, *n) for label, n in layers.items()], fmt, database)
