@@ -54,7 +54,7 @@ class BronzeStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = S.versions(self.spark, self.path)
         known = self.spark.read.parquet(f"{done[max(done)]}/files") if done else self.spark.createDataFrame([], "landed_file string")
-        fresh = batch.join(known, "landed_file", "left_anti")
+        fresh = batch.join(F.broadcast(known), "landed_file", "left_anti")  # names of files, which are few beside their rows
         names = cut_lineage(fresh.select("landed_file").distinct())
         if names.isEmpty():
             return
