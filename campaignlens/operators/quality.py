@@ -24,9 +24,9 @@ _COMPARED = [c for c in AD_COLUMN_NAMES if c not in CAMPAIGN_KEY]
 
 def cross_file_duplicates(raw: DataFrame) -> DataFrame:
     """(user_id, ad_id) pairs found in two or more drops, with their first drop and whether
-    any two of their rows differ.  Rows are first collapsed per (key, drop, content) so the
-    per-key aggregate sees each distinct version once."""
-    keyed = raw.where(F.col("user_id").isNotNull() & F.col("ad_id").isNotNull())
+    any two of their rows differ.  Rows meet by key once; there they are first collapsed per
+    (key, drop, content), so the per-key aggregate sees each distinct version once."""
+    keyed = raw.where(F.col("user_id").isNotNull() & F.col("ad_id").isNotNull()).repartition(*CAMPAIGN_KEY)
     versions = keyed.groupBy(*CAMPAIGN_KEY, "export_file", *_COMPARED).agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_line")
     )
