@@ -12,7 +12,9 @@ from campaignlens.functions import r2
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Groups of rows equal in all 14 ad columns (null equals null) with more than one member."""
-    pairs = raw.groupBy(*AD_COLUMN_NAMES, "export_file").agg(F.count(F.lit(1)).alias("_n"))
+    # Few rows repeat, so grouping before they meet would hold and sort nearly all of them for nothing.
+    met = raw.select(*AD_COLUMN_NAMES, "export_file").repartition(*AD_COLUMN_NAMES)
+    pairs = met.groupBy(*AD_COLUMN_NAMES, "export_file").agg(F.count(F.lit(1)).alias("_n"))
     groups = pairs.groupBy(*AD_COLUMN_NAMES).agg(
         F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("drops")
     )

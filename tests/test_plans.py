@@ -30,7 +30,7 @@ def test_keep_first_limits_groups_before_the_shuffle(spark, small_dir):
     assert plan.count("WindowGroupLimit") == 2 and limit > shuffle  # children are printed below
 
 
-@pytest.mark.parametrize("name", ["rejected_rows_quarantine", "cross_file_duplicates"])
+@pytest.mark.parametrize("name", ["rejected_rows_quarantine", "cross_file_duplicates", "exact_duplicate_rows"])
 def test_whole_rows_are_shuffled_once(spark, small_dir, name):
     assert _plan(getattr(E, name)(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
