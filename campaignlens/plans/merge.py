@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignlens.config import CAMPAIGN_KEY, GOLD_TABLES, KPI_COLUMNS, LABEL_COLUMNS, ORDER_COLUMNS
 from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators.bronze import BRONZE_COLUMNS
-from campaignlens.operators.cleaning import dedup_keep_first, is_valid, normalize_columns
+from campaignlens.operators.cleaning import RULE_COLUMNS, dedup_keep_first, is_valid, normalize_columns
 from campaignlens.operators.counters import COUNTER_KEYS, count_changes, segments_from_counters
 from campaignlens.operators.gold import table_from_segments
 from campaignlens.operators.kpis import add_kpis, add_labels
@@ -66,10 +66,14 @@ def with_silver_columns(firsts: DataFrame) -> DataFrame:
 
 
 class FirstRowTable:
-    """The keyed keep-first table at ``path``, with one writer at a time."""
+    """The keyed keep-first table at ``path``, with one writer at a time.  Without ``silver_columns`` it keeps
+    only where a key's first row is and whether that row is valid, for counts that need no more."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER, bucket_rows: int = BUCKET_ROWS):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER, bucket_rows: int = BUCKET_ROWS,
+                 silver_columns: bool = True):
         self.spark, self.path, self.compact_after, self.bucket_rows = spark, path.rstrip("/"), compact_after, bucket_rows
+        self.silver_columns = silver_columns
+        self.columns = BRONZE_COLUMNS if silver_columns else (*CAMPAIGN_KEY, *ORDER_COLUMNS, *RULE_COLUMNS)
 
     def changes_after(self, number: int) -> tuple[int, DataFrame | None]:
         """Rows that came and went in the merges after ``number``, and the number of the last merge."""
@@ -120,26 +124,43 @@ class FirstRowTable:
     def merge(self, bronze_batch: DataFrame) -> None:
         """Fold a batch of bronze rows (whole drops) into the table.  Of the stored rows only the
         buckets of the batch's keys are read, and only changed keys are written.  Erased users stay out."""
-        allowed = without_excluded(bronze_batch.select(*BRONZE_COLUMNS), self.path)
-        batch = cut_lineage(with_silver_columns(dedup_keep_first(allowed)))
-        keys = batch.select(*CAMPAIGN_KEY)
-        stored = self.stored(keys)
-        if stored is None:
-            changes = batch.withColumn("_sign", F.lit(1))
-        else:
-            before = cut_lineage(dedup_keep_first(stored.join(keys, _same_key(stored, keys), "left_semi")))
-            known = before.select(*CAMPAIGN_KEY, F.struct(*ORDER_COLUMNS).alias("_known"))
-            first = F.col("_known").isNull() | (F.struct(*[batch[c] for c in ORDER_COLUMNS]) < F.col("_known"))
-            gained = batch.join(known, _same_key(batch, known), "left").where(first).select(*[batch[c] for c in batch.columns])
-            gained = cut_lineage(gained)
-            taken = gained.select(*CAMPAIGN_KEY)
-            lost = before.join(taken, _same_key(before, taken), "left_semi")
-            changes = gained.withColumn("_sign", F.lit(1)).unionByName(lost.withColumn("_sign", F.lit(-1)))
+        allowed = without_excluded(bronze_batch.select(*self.columns), self.path)
+        stored = self.stored(allowed.select(*CAMPAIGN_KEY))
         last = self.last_merge()
-        S.write_version(changes, f"{self.path}/changes", last + 1)
+        with S.stored_copy(self._gained(allowed, stored)) as gained:
+            changes = self._described(gained.drop("_known")).withColumn("_sign", F.lit(1))
+            if stored is None:
+                S.write_version(changes, f"{self.path}/changes", last + 1)
+            else:
+                replaced = gained.where("_known is not null").select(*CAMPAIGN_KEY, "_known.*")
+                with S.stored_copy(replaced) as replaced:
+                    same = [stored[c] == replaced[c] for c in ORDER_COLUMNS]
+                    lost = stored.join(replaced, [_same_key(stored, replaced), *same], "left_semi")
+                    S.write_version(changes.unionByName(lost.withColumn("_sign", F.lit(-1))), f"{self.path}/changes", last + 1)
         if last + 1 - max(S.versions(self.spark, f"{self.path}/compact"), default=0) >= self.compact_after:
             self.compact(last + 1)
 
+    def _described(self, firsts: DataFrame) -> DataFrame:
+        """First rows as the table keeps them."""
+        if self.silver_columns:
+            return with_silver_columns(firsts)
+        return firsts.select(*CAMPAIGN_KEY, *ORDER_COLUMNS, is_valid().alias("_valid"))
+
+    @staticmethod
+    def _gained(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Rows of ``batch`` that become their key's first, with ``_known``, the place of the row they replace.
+        Of the stored rows only key and place go to meet the batch."""
+        place = F.struct(*ORDER_COLUMNS)
+        rows = batch.withColumn("_new", F.lit(True))
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*CAMPAIGN_KEY, *ORDER_COLUMNS, F.lit(False).alias("_new")), allowMissingColumns=True)
+        # Stored rows come first within a key.  Both windows follow one order, so rows are sorted once.
+        known = F.min(F.when(~F.col("_new"), place)).over(Window.partitionBy(*CAMPAIGN_KEY).orderBy("_new", *ORDER_COLUMNS))
+        rank = F.row_number().over(Window.partitionBy(*CAMPAIGN_KEY, "_new").orderBy(*ORDER_COLUMNS))
+        ranked = rows.repartition(*CAMPAIGN_KEY).withColumn("_known", known).withColumn("_rank", rank)
+        first = F.col("_new") & (F.col("_rank") == 1) & (F.col("_known").isNull() | (place < F.col("_known")))
+        return ranked.where(first).drop("_new", "_rank")
+
     def erase_users(self, users: DataFrame) -> list[str]:
         """Erase the rows of ``users`` (column ``user_id``, compared exactly) and keep them out of later merges.
 

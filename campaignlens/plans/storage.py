@@ -15,6 +15,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +170,19 @@ def commit_version(spark: SparkSession, path: str) -> None:
     fs.create(marker, False).close()
 
 
+@contextmanager
+def stored_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as computed once and stored beside the checkpoints until the ``with`` block ends.  The copy is
+    compressed, so it is much smaller than a checkpoint or a second shuffle, and Spark knows its size."""
+    spark = df.sparkSession
+    path = begin_version(f"{checkpoint_dir(spark)}/copies", 0)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own(spark, [path])
+
+
 def versions(spark: SparkSession, folder: str) -> dict[int, str]:
     """Number and path of every complete version in ``folder``, in order."""
     paths = sorted(f"{folder}/{status.getPath().getName()}" for status in _children(spark, folder))

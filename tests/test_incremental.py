@@ -125,3 +125,13 @@ def test_everyone_erased(spark, small_dir):
     assert gold.table.read().isEmpty() and gold.tables()["platform_performance"].isEmpty()
     gold.table.merge(bronze)
     assert gold.table.read().isEmpty()
+
+
+def test_a_merge_shuffles_whole_rows_of_the_batch_alone_and_once(spark, small_dir):
+    bronze = to_bronze(read_ad_records(spark, small_dir), read_platform_rates(spark, small_dir))
+    table = FirstRowTable(spark, S.fresh_store(spark))
+    table.merge(bronze.where("line_no > 3"))
+    plan = table._gained(bronze.where("line_no <= 3"), table.stored())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "_sign" in line)
+    assert "impressions" not in scan
