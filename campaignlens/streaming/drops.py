@@ -106,11 +106,10 @@ class FileQualityStream:
 
     def __init__(self, spark: SparkSession, rates: DataFrame, root: str):
         self.spark, self.rates, self.received = spark, rates, f"{root.rstrip('/')}/received"
-        self.table = FirstRowTable(spark, f"{root.rstrip('/')}/firsts")
+        self.table = FirstRowTable(spark, f"{root.rstrip('/')}/firsts", silver_columns=False)
         self.counts = RunningCounts(self.table, f"{root.rstrip('/')}/outcomes", ("export_file",), _outcomes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(batch)
         # A file that comes again is listed again with the same count, and readers take it once.
         landed = batch.groupBy("landed_file", "export_file").agg(F.count(F.lit(1)).alias("rows"))
         landed.write.mode("append").parquet(self.received)

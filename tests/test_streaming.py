@@ -79,3 +79,9 @@ def test_bronze_takes_each_file_once(spark, small_dir, monkeypatch):
             start()
     assert len(calls) >= 3
     assert _rows(job.table_now()) == _rows(to_bronze(read_ad_records(spark, small_dir), rates))
+
+
+def test_file_quality_keeps_only_what_it_counts(spark, small_dir):
+    job = FileQualityStream(spark, read_platform_rates(spark, small_dir), S.fresh_store(spark))
+    job.process(read_ad_records(spark, small_dir).withColumn("landed_file", F.col("export_file")), 0)
+    assert set(job.table.stored().columns) == {"user_id", "ad_id", "export_file", "line_no", "_valid"}
