@@ -257,7 +257,7 @@ class DropLog:
 def upsert_silver(table: FirstRowTable, log: DropLog, bronze_batch: DataFrame) -> bool:
     """Merge the batch's drops that the log has not seen and record them after the merge; whether
     there were any."""
-    fresh = bronze_batch.join(log.merged(), "export_file", "left_anti")
+    fresh = bronze_batch.join(F.broadcast(log.merged()), "export_file", "left_anti")  # names of drops, few beside their rows
     if fresh.isEmpty():
         return False
     table.merge(fresh)

@@ -10,7 +10,7 @@ from campaignlens.operators.bronze import to_bronze
 from campaignlens.operators.silver import SILVER_COLUMNS, to_silver
 from campaignlens.plans import storage as S
 from campaignlens.plans.layers import gold_tables
-from campaignlens.plans.merge import CurrentGold, DropLog, FirstRowTable
+from campaignlens.plans.merge import CurrentGold, DropLog, FirstRowTable, upsert_silver
 from campaignlens.sources.tables import read_ad_records, read_platform_rates
 
 
@@ -135,3 +135,12 @@ def test_a_merge_shuffles_whole_rows_of_the_batch_alone_and_once(spark, small_di
     assert plan.count("Exchange hashpartitioning") == 1
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "_sign" in line)
     assert "impressions" not in scan
+
+
+def test_merged_drops_are_left_out_without_a_shuffle(spark, small_dir, monkeypatch):
+    bronze = to_bronze(read_ad_records(spark, small_dir), read_platform_rates(spark, small_dir))
+    root, merged = S.fresh_store(spark), []
+    table, log = FirstRowTable(spark, f"{root}/table"), DropLog(spark, f"{root}/log")
+    monkeypatch.setattr(table, "merge", merged.append)
+    assert upsert_silver(table, log, bronze) and not upsert_silver(table, log, bronze)
+    assert "Exchange hashpartitioning" not in merged[0]._jdf.queryExecution().executedPlan().toString()
