@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.config import (
     BRONZE_NAME,
+    CAMPAIGN_KEY,
     GOLD_TABLES,
     OWN_SOURCE,
     PARTNER_SOURCE,
@@ -25,14 +26,15 @@ from campaignlens.config import (
     SOURCE_COLUMN,
 )
 from campaignlens.functions import sum2, sum_int
-from campaignlens.functions.lineage import checkpoint_dir, cut_lineage
+from campaignlens.functions.lineage import cut_lineage
 from campaignlens.operators import gold as G
 from campaignlens.operators.bronze import BRONZE_COLUMNS, price, to_bronze
-from campaignlens.operators.cleaning import with_reasons
+from campaignlens.operators.cleaning import broken_rule, with_reasons
 from campaignlens.operators.insights import rank_platforms_by_roi, silver_summary
 from campaignlens.operators.silver import silver_from_firsts
 from campaignlens.plans import storage as S
 from campaignlens.plans.exclusions import without_excluded
+from campaignlens.plans.repeats import RepeatedKeys
 from campaignlens.sources.partner_csv import land_partner_drops
 
 
@@ -102,18 +104,14 @@ def cleaning_counts(silver: DataFrame, rejected: DataFrame) -> dict[str, int]:
 def cleaned(bronze: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """Silver and the quarantined rows of ``bronze``, by snapshot name, to be written within the ``with`` block.
 
-    Both come from one pass that brings each key's rows together.  Its result is stored beside the
-    checkpoints until the block ends: a compressed copy is much smaller than a second shuffle.
+    Only rows whose key may occur again are brought together.  They are stored beside the checkpoints until
+    the block ends: a compressed copy is much smaller than a second shuffle.
     """
-    spark, judged = bronze.sparkSession, with_reasons(bronze)
-    path = S.begin_version(f"{checkpoint_dir(spark)}/judged", 0)
-    try:
-        judged.write.parquet(path)
-        stored = spark.read.schema(judged.schema).parquet(path)
-        passed = stored.where("reason is null").drop("reason")
-        yield {SILVER_NAME: silver_from_firsts(passed), REJECTED_NAME: stored.where("reason is not null")}
-    finally:
-        S.remove_own(spark, [path])
+    alone, several = RepeatedKeys(bronze, CAMPAIGN_KEY).split(bronze)
+    with S.stored_copy(with_reasons(several)) as judged:
+        judged = alone.withColumn("reason", broken_rule()).unionByName(judged)
+        passed = judged.where("reason is null").drop("reason")
+        yield {SILVER_NAME: silver_from_firsts(passed), REJECTED_NAME: judged.where("reason is not null")}
 
 
 def refine_bronze_to_silver(spark: SparkSession, root: str, stamp: str, fmt: str = "parquet", run: str | None = None) -> StageReport:

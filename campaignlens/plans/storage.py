@@ -36,6 +36,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Snapshots are written once and read a few times, so size counts more than the time to pack them.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 def run_stamp(now: datetime | None = None) -> str:
     """One UTC stamp for every snapshot of a run."""
@@ -118,8 +121,8 @@ def replace_snapshot(df: DataFrame, root: str, layer: str, name: str, stamp: str
     retry = max(_attempts(df.sparkSession, root, layer, name, stamp), default=-1) + 1
     path = snapshot_path(root, layer, name, stamp) + (f".retry{retry}" if retry else "")
     writer = df.write.mode("errorifexists").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+    if fmt in ("csv", "parquet"):
+        writer = writer.options(**(CSV_OPTIONS if fmt == "csv" else PARQUET_OPTIONS))
     _written.add(path)
     writer.save(path)
     return path
@@ -154,7 +157,7 @@ def read_snapshot(spark: SparkSession, path: str, schema=None, fmt: str = "parqu
 def write_version(df: DataFrame, folder: str, number: int) -> None:
     """Store ``df`` as version ``number`` of a table in ``folder``.  It is written beside the others, and
     readers see it once the write has committed; one that was stopped stays unseen."""
-    df.write.parquet(begin_version(folder, number))
+    df.write.options(**PARQUET_OPTIONS).parquet(begin_version(folder, number))
 
 
 def begin_version(folder: str, number: int) -> str:
@@ -177,7 +180,7 @@ def stored_copy(df: DataFrame) -> Iterator[DataFrame]:
     spark = df.sparkSession
     path = begin_version(f"{checkpoint_dir(spark)}/copies", 0)
     try:
-        df.write.parquet(path)
+        df.write.options(**PARQUET_OPTIONS).parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
         remove_own(spark, [path])
