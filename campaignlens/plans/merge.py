@@ -27,6 +27,7 @@ from campaignlens.operators.gold import table_from_segments
 from campaignlens.operators.kpis import add_kpis, add_labels
 from campaignlens.plans import storage as S
 from campaignlens.plans.exclusions import exclude, excluded, without_excluded
+from campaignlens.plans.repeats import RepeatedKeys
 
 COMPACT_AFTER = 16  # merges between two times that the first rows are stored anew
 BUCKET_ROWS = 1_000_000  # first rows of one bucket, about
@@ -127,15 +128,19 @@ class FirstRowTable:
         allowed = without_excluded(bronze_batch.select(*self.columns), self.path)
         stored = self.stored(allowed.select(*CAMPAIGN_KEY))
         last = self.last_merge()
-        with S.stored_copy(self._gained(allowed, stored)) as gained:
-            changes = self._described(gained.drop("_known")).withColumn("_sign", F.lit(1))
+        keys = allowed.select(*CAMPAIGN_KEY)
+        repeated = RepeatedKeys(keys if stored is None else keys.union(stored.select(*CAMPAIGN_KEY)), CAMPAIGN_KEY)
+        alone, several = repeated.split(allowed)
+        rivals = None if stored is None else repeated.split(stored)[1]
+        with S.stored_copy(self._gained(several, rivals)) as gained:
+            changes = self._described(alone.unionByName(gained.drop("_known"))).withColumn("_sign", F.lit(1))
             if stored is None:
                 S.write_version(changes, f"{self.path}/changes", last + 1)
             else:
                 replaced = gained.where("_known is not null").select(*CAMPAIGN_KEY, "_known.*")
                 with S.stored_copy(replaced) as replaced:
-                    same = [stored[c] == replaced[c] for c in ORDER_COLUMNS]
-                    lost = stored.join(replaced, [_same_key(stored, replaced), *same], "left_semi")
+                    same = [rivals[c] == replaced[c] for c in ORDER_COLUMNS]
+                    lost = rivals.join(replaced, [_same_key(rivals, replaced), *same], "left_semi")
                     S.write_version(changes.unionByName(lost.withColumn("_sign", F.lit(-1))), f"{self.path}/changes", last + 1)
         if last + 1 - max(S.versions(self.spark, f"{self.path}/compact"), default=0) >= self.compact_after:
             self.compact(last + 1)

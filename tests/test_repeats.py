@@ -11,6 +11,7 @@ from campaignlens.config import CAMPAIGN_KEY
 from campaignlens.operators.bronze import to_bronze
 from campaignlens.plans import storage as S
 from campaignlens.plans.layers import cleaned
+from campaignlens.plans.merge import FirstRowTable
 from campaignlens.plans.repeats import RepeatedKeys
 
 
@@ -63,3 +64,11 @@ def test_cleaning_leaves_single_rows_where_they_are(bronze, brought_together):
         duplicates = made["rejected_campaigns"].where("reason = 'duplicate'").count()
     assert silver + rejected == 440 and duplicates == 20
     assert 40 <= brought_together[0] < 80
+
+
+def test_merging_leaves_single_rows_where_they_are(spark, bronze, brought_together):
+    table = FirstRowTable(spark, S.fresh_store(spark))
+    table.merge(bronze.where("line_no >= 200"))
+    table.merge(bronze.where("line_no < 200"))
+    assert table.read().count() == 420 and table.read().where("line_no >= 420").isEmpty()
+    assert brought_together[0] < 20 and brought_together[1] < 40
